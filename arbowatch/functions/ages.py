@@ -1,9 +1,12 @@
-"""Decoding of the four-character age code (unit digit plus three digits)."""
+"""Decoding of the four-character age code (SQL expression builders).
+
+The code is a unit digit (1 hours, 2 days, 3 months, 4 years) followed by
+three digits of value.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from arbowatch.functions import literal
 
 # Divisor turning the value into years, per unit digit: hours, days,
 # months, years.
@@ -18,32 +21,31 @@ AGE_BAND_LABELS = (
 )
 
 
-def age_unit(code: Column) -> Column:
+def age_unit(code: str) -> str:
     """First character of the age code."""
-    return F.substring(code, 1, 1)
+    return f"substring({code}, 1, 1)"
 
 
-def age_value(code: Column) -> Column:
+def age_value(code: str) -> str:
     """Characters 2-4 as a number; surrounding blanks ignored, null if malformed."""
-    return F.trim(F.substring(code, 2, 3)).try_cast("double")
+    return f"try_cast(trim(substring({code}, 2, 3)) AS DOUBLE)"
 
 
-def age_years(code: Column, divisors=AGE_UNIT_DIVISORS) -> Column:
+def age_years(code: str, divisors=AGE_UNIT_DIVISORS) -> str:
     """Age in fractional years; null for an unknown unit or malformed value."""
-    unit, value = age_unit(code), age_value(code)
-    out = None
-    for u, div in divisors:
-        branch = value / F.lit(div) if div != 1.0 else value
-        out = F.when(unit == u, branch) if out is None else out.when(unit == u, branch)
-    return out.otherwise(F.lit(None).cast("double"))
+    value = age_value(code)
+    branches = " ".join(
+        f"WHEN {literal(u)} THEN {value}" + ("" if div == 1.0 else f" / {div!r}D") for u, div in divisors
+    )
+    return f"(CASE {age_unit(code)} {branches} ELSE CAST(NULL AS DOUBLE) END)"
 
 
-def age_whole_years(code: Column) -> Column:
+def age_whole_years(code: str) -> str:
     """The value when the unit is years, else null."""
-    return F.when(age_unit(code) == "4", age_value(code)).otherwise(F.lit(None).cast("double"))
+    return f"(CASE WHEN {age_unit(code)} = '4' THEN {age_value(code)} ELSE CAST(NULL AS DOUBLE) END)"
 
 
-def bin_upper_closed(x: Column, uppers, labels) -> Column:
+def bin_upper_closed(x: str, uppers, labels) -> str:
     """Label of the right-closed interval holding ``x``; null or NaN gives null.
 
     ``uppers`` are the inclusive upper bounds in ascending order; ``labels``
@@ -51,17 +53,15 @@ def bin_upper_closed(x: Column, uppers, labels) -> Column:
     """
     if len(labels) != len(uppers) + 1:
         raise ValueError("labels must have one entry more than bounds")
-    out = F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-    for bound, label in zip(uppers, labels):
-        out = out.when(x <= F.lit(float(bound)), F.lit(label))
-    return out.otherwise(F.lit(labels[-1]))
+    branches = " ".join(f"WHEN {x} <= {float(b)!r}D THEN {literal(label)}" for b, label in zip(uppers, labels))
+    return f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN CAST(NULL AS STRING) {branches} ELSE {literal(labels[-1])} END)"
 
 
-def age_band(years: Column, uppers=AGE_BAND_UPPER, labels=AGE_BAND_LABELS) -> Column:
+def age_band(years: str, uppers=AGE_BAND_UPPER, labels=AGE_BAND_LABELS) -> str:
     """Standard age band of an age in years (first band up to and including 1)."""
     return bin_upper_closed(years, uppers, labels)
 
 
-def age_band_whole(years: Column, labels=AGE_BAND_LABELS) -> Column:
+def age_band_whole(years: str, labels=AGE_BAND_LABELS) -> str:
     """Age band of the whole-year variant, whose first bound is 0."""
     return bin_upper_closed(years, (0,) + AGE_BAND_UPPER[1:], labels)

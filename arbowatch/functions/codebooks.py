@@ -6,8 +6,7 @@ An unlisted code, or null, decodes to null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from arbowatch.functions import literal
 
 # Pregnancy (gestational age).
 PREGNANCY = (
@@ -48,14 +47,17 @@ PREGNANT_LABELS = ("1ºTrimestre", "2ºTrimestre", "3ºTrimestre", "Idade gestac
 DEATH_LABELS = ("Óbito pelo agravo notificado", "Óbito por outras causas")
 
 
-def decode(code: Column, codebook) -> Column:
+def decode(code: str, codebook) -> str:
     """Label of ``code`` in ``codebook``; null when unlisted or null."""
-    pairs = []
-    for k, v in codebook:
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), code)
+    branches = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in codebook)
+    return f"(CASE {code} {branches} ELSE CAST(NULL AS STRING) END)"
 
 
-def is_valid_code(code: Column, codebook) -> Column:
+def is_valid_code(code: str, codebook) -> str:
     """True when ``code`` is listed in ``codebook`` (null for a null code)."""
-    return code.isin(*[k for k, _ in codebook])
+    return f"({code} IN ({', '.join(literal(k) for k, _ in codebook)}))"
+
+
+def in_labels(label: str, labels) -> str:
+    """True when ``label`` is one of ``labels``, never null."""
+    return f"coalesce({label} IN ({', '.join(literal(v) for v in labels)}), FALSE)"

@@ -1,9 +1,8 @@
-"""Date parsing and the epidemiological calendar."""
+"""Date parsing and the epidemiological calendar (SQL expression builders)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from arbowatch.functions import literal
 
 # Layouts accepted for dates held as text: year-month-day with dashes or
 # slashes (one- or two-digit month and day), or eight digits yyyymmdd.
@@ -16,36 +15,36 @@ MONTH_NAMES_PT = (
 )
 
 
-def parse_date(text: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+def parse_date(text: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
     """Lenient parse of a text date; null when no layout yields a real date."""
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    return "coalesce(" + ", ".join(f"try_to_date({text}, {literal(f)})" for f in formats) + ")"
 
 
-def week_wednesday(d: Column) -> Column:
+def week_wednesday(d: str) -> str:
     """The Wednesday of the Sunday-to-Saturday week that contains ``d``."""
-    return F.date_add(d, F.lit(4) - F.dayofweek(d))
+    return f"date_add({d}, 4 - dayofweek({d}))"
 
 
-def epi_week(d: Column) -> Column:
+def epi_week(d: str) -> str:
     """Epidemiological week 1-53.
 
     Weeks run Sunday to Saturday and week 1 is the first week with at least
     four days in the year, so the week number is that of the week's
     Wednesday: ``(dayofyear(wednesday) - 1) div 7 + 1``.
     """
-    return (F.floor((F.dayofyear(week_wednesday(d)) - 1) / 7) + 1).cast("int")
+    return f"CAST((dayofyear({week_wednesday(d)}) - 1) div 7 + 1 AS INT)"
 
 
-def epi_year(d: Column) -> Column:
+def epi_year(d: str) -> str:
     """Year the epidemiological week of ``d`` belongs to (its Wednesday's)."""
-    return F.year(week_wednesday(d)).cast("int")
+    return f"CAST(year({week_wednesday(d)}) AS INT)"
 
 
-def month_name(d: Column, names: tuple[str, ...] = MONTH_NAMES_PT) -> Column:
+def month_name(d: str, names: tuple[str, ...] = MONTH_NAMES_PT) -> str:
     """Full month name of ``d`` from ``names`` (January first)."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.month(d))
+    return f"element_at(array({', '.join(literal(n) for n in names)}), month({d}))"
 
 
-def days_between(later: Column, earlier: Column) -> Column:
+def days_between(later: str, earlier: str) -> str:
     """Signed number of days from ``earlier`` to ``later``."""
-    return F.datediff(later, earlier)
+    return f"datediff({later}, {earlier})"

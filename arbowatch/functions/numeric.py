@@ -1,59 +1,59 @@
-"""Rounding, rates and formatting.
+"""Rounding, rates and formatting (SQL expression builders).
 
 Rounding follows the convention of the R analyses this library reproduces:
 half-to-even, judged on the binary value of the double.  Spark's ``round``
 rounds half up and ``bround`` decides ties on a decimal view of the value, so
 0.15 (stored as 0.1499999...) would come out differently.  The expression
-below compares the distances to the two neighbouring candidates directly.
+compares the distances to the two neighbouring candidates directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def round_half_even(x: str, digits: int) -> str:
+    """``x`` rounded to ``digits`` decimals, ties to even, on the binary value.
 
-def round_half_even(x: Column, digits: int) -> Column:
-    """Round ``x`` to ``digits`` decimals, ties to even, on the binary value.
-
-    Null stays null.  With ``p = 10**digits``: ``lo = floor(x*p)/p`` and
-    ``hi = ceil(x*p)/p``; the nearer one wins and an exact tie goes to the
-    candidate whose scaled integer is even.
+    With ``p = 10**digits``: ``lo = floor(x*p)/p`` and ``hi = ceil(x*p)/p``;
+    the nearer one wins and an exact tie goes to the even scaled integer.
+    Null stays null.
     """
-    p = float(10**digits)
-    x = x.cast("double")
-    scaled = x * F.lit(p)
-    i = F.floor(scaled)
-    lo = i.cast("double") / F.lit(p)
-    hi = F.ceil(scaled).cast("double") / F.lit(p)
-    pick_lo = ((x - lo) < (hi - x)) | (((x - lo) == (hi - x)) & (F.pmod(i, F.lit(2)) == 0))
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(pick_lo, lo).otherwise(hi)
-
-
-def rate_per(cases: Column, population: Column, per: int = 100_000) -> Column:
+    p = f"{float(10**digits)!r}D"
+    v = f"CAST(({x}) AS DOUBLE)"
+    i = f"floor({v} * {p})"
+    lo = f"(CAST({i} AS DOUBLE) / {p})"
+    hi = f"(CAST(ceil({v} * {p}) AS DOUBLE) / {p})"
+    return (
+        f"(CASE WHEN {v} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN ({v} - {lo}) < ({hi} - {v}) OR (({v} - {lo}) = ({hi} - {v}) AND pmod({i}, 2) = 0) "
+        f"THEN {lo} ELSE {hi} END)"
+    )
+
+
+def rate_per(cases: str, population: str, per: int = 100_000) -> str:
     """``cases / population * per`` in double; null on a null or zero divisor."""
-    return F.try_divide(cases.cast("double"), population.cast("double")) * F.lit(float(per))
+    return f"(try_divide(CAST(({cases}) AS DOUBLE), CAST(({population}) AS DOUBLE)) * {float(per)!r}D)"
 
 
-def share_percent(part: Column, whole: Column) -> Column:
+def share_percent(part: str, whole: str) -> str:
     """``100 * part / whole`` in double; null when ``whole`` is zero or null."""
-    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+    return f"try_divide(CAST(({part}) AS DOUBLE) * 100.0D, CAST(({whole}) AS DOUBLE))"
 
 
-def clamp_low(x: Column, floor_value: float = 0.0) -> Column:
-    """Floor ``x`` at ``floor_value``; null stays null (unlike ``greatest``)."""
-    return F.when(x < F.lit(floor_value), F.lit(floor_value)).otherwise(x)
+def clamp_low(x: str, floor_value: float = 0.0) -> str:
+    """``x`` floored at ``floor_value``; null stays null (unlike ``greatest``)."""
+    return f"(CASE WHEN ({x}) < {float(floor_value)!r}D THEN {float(floor_value)!r}D ELSE ({x}) END)"
 
 
-def percent_text(percent: Column, digits: int = 1) -> Column:
-    """Percentage as text such as ``62.5%``, rounded half-to-even first."""
-    return F.format_string(f"%.{digits}f%%", round_half_even(percent, digits))
+def percent_text(percent: str, digits: int = 1) -> str:
+    """A percentage as text such as ``62.5%``, rounded half-to-even first."""
+    return f"format_string('%.{digits}f%%', {round_half_even(percent, digits)})"
 
 
-def number_text(x: Column) -> Column:
-    """A number as text: whole values without a fraction (``3766528``)."""
-    d = x.cast("double")
-    whole = (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e15))
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(
-        whole, d.cast("long").cast("string")
-    ).otherwise(d.cast("string"))
+def number_text(x: str) -> str:
+    """A number as text, whole values without a fraction (``3766528``)."""
+    d = f"CAST(({x}) AS DOUBLE)"
+    return (
+        f"(CASE WHEN {d} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN {d} = floor({d}) AND abs({d}) < 9.0E15D THEN CAST(CAST({d} AS BIGINT) AS STRING) "
+        f"ELSE CAST({d} AS STRING) END)"
+    )

@@ -1,11 +1,11 @@
-"""Text normalisation for extracts and lookup keys."""
+"""Text normalisation for extracts and lookup keys (SQL expression builders)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, FloatType, StringType
 
+from arbowatch.functions import literal
+
 # White space removed from both ends of delimited-text values: blank, tab,
 # line feed, carriage return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
@@ -14,33 +14,36 @@ WHITESPACE = " \t\n\r\f\u000b"
 MISSING_TOKENS = ("", "NA")
 
 
-def strip_blanks(c: Column, chars: str = WHITESPACE) -> Column:
-    """Remove leading and trailing white space; inner white space is kept."""
-    return F.trim(c, F.lit(chars))
+def strip_blanks(x: str, chars: str = WHITESPACE) -> str:
+    """Leading and trailing white space removed; inner white space kept."""
+    return f"trim(BOTH {literal(chars)} FROM {x})"
 
 
-def null_if_missing(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """Turn the missing-value tokens (exact, case-sensitive) into null."""
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+def null_if_missing(x: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """The missing-value tokens (exact, case-sensitive) turned into null."""
+    out = x
+    for t in tokens:
+        out = f"nullif({out}, {literal(t)})"
+    return out
 
 
-def as_text(c: Column, dtype: DataType) -> Column:
-    """Render a typed value as text the way an all-text extract would hold it.
+def as_text(x: str, dtype: DataType) -> str:
+    """A typed value as the text an all-text extract would hold.
 
     Strings pass unchanged, dates become ``yyyy-mm-dd``, integers plain
     decimal text; whole floating values lose their ``.0`` so that a code
     that went through a spreadsheet still matches its text form.
     """
     if isinstance(dtype, StringType):
-        return c
-    if isinstance(dtype, DateType):
-        return c.cast("string")
+        return x
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
-        d = c.cast("double")
-        return F.when(d == F.floor(d), d.cast("long").cast("string")).otherwise(d.cast("string"))
-    return c.cast("string")
+        d = f"CAST({x} AS DOUBLE)"
+        return f"(CASE WHEN {d} = floor({d}) THEN CAST(CAST({d} AS BIGINT) AS STRING) ELSE CAST({d} AS STRING) END)"
+    if isinstance(dtype, DateType):
+        return f"CAST({x} AS STRING)"
+    return f"CAST({x} AS STRING)"
 
 
-def area_key(name: Column) -> Column:
+def area_key(name: str) -> str:
     """Upper-cased name used to match areas; accents and blanks are kept."""
-    return F.upper(name)
+    return f"upper({name})"

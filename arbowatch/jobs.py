@@ -22,10 +22,25 @@ from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited,
 from arbowatch.sources.tables import Inputs
 
 
+# Case-table plans already built in this process, per session and input
+# folder.  A plan holds no data: each query still reads the files when it
+# runs.  Building one costs a few hundred calls into the JVM and two small
+# lookup checks, which the reports of one session share.
+_PLANS: dict = {}
+
+
+def clear_plans() -> None:
+    """Forget the case-table plans built so far (after inputs are replaced)."""
+    _PLANS.clear()
+
+
 def _cases(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return case_plans.prepare_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities,
-                                    with_position=with_position)
+    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), with_position)
+    if key not in _PLANS:
+        inp = Inputs(spark, data_dir)
+        _PLANS[key] = case_plans.prepare_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities,
+                                               with_position=with_position)
+    return _PLANS[key]
 
 
 def _unified(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
@@ -387,8 +402,7 @@ def land_legacy_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_recent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delimited extracts trimmed and null-normalised, with a stable row number."""
     raw = Inputs(spark, data_dir).recent
-    positioned = with_source_position(raw).select(*raw.columns, SOURCE_FILE, SOURCE_ROW)
-    landed = land_delimited(positioned).withColumn(SOURCE_ROW, F.col(SOURCE_ROW).cast("long"))
+    landed = land_delimited(with_source_position(raw), keep=(SOURCE_FILE, SOURCE_ROW))
     path = _store(spark, data_dir, "landed_recent")
     store.write_partitioned(landed, path, ["extract_year"], replace_all=True)
     return store.read_partitioned(spark, path, raw.columns, {"extract_year": "string"})
@@ -405,9 +419,9 @@ def refresh_extract_year(spark: SparkSession, data_dir: str, year: int = 2024) -
     unified = _unified(spark, data_dir)
     if not store.exists(spark, path):
         store.write_partitioned(unified, path, ["extract_year"], replace_all=True)
-    store.write_partitioned(unified.where(F.col("extract_year") == F.lit(str(year))), path, ["extract_year"])
+    store.write_partitioned(unified.where(f"extract_year = '{int(year)}'"), path, ["extract_year"])
     landed = store.read_partitioned(spark, path, unified.columns, {"extract_year": "string"})
-    return landed.groupBy("extract_year").agg(F.count(F.lit(1)).alias("rows"))
+    return landed.groupBy("extract_year").agg(F.expr("count(1) AS rows"))
 
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbowatch.functions import quote
 from arbowatch.functions.numeric import clamp_low
 
 
@@ -14,15 +15,10 @@ def baseline_limits(counts: DataFrame, keys: list[str], value: str = "cases", k:
     Only the rows present count: a week without a row is not a zero.  The sd
     of a single value is null and so are its limits.
     """
-    stats = counts.groupBy(*keys).agg(
-        F.avg(F.col(value).cast("double")).alias("mean"),
-        F.stddev_samp(F.col(value).cast("double")).alias("sd"),
-    )
-    return stats.withColumns(
-        {
-            "upper": F.col("mean") + F.lit(k) * F.col("sd"),
-            "lower": clamp_low(F.col("mean") - F.lit(k) * F.col("sd"), 0.0),
-        }
+    v = f"CAST({quote(value)} AS DOUBLE)"
+    stats = counts.groupBy(*keys).agg(F.expr(f"avg({v}) AS mean"), F.expr(f"stddev_samp({v}) AS sd"))
+    return stats.selectExpr(
+        "*", f"mean + {float(k)!r}D * sd AS upper", f"{clamp_low(f'mean - {float(k)!r}D * sd', 0.0)} AS lower"
     )
 
 
@@ -42,12 +38,13 @@ def control_chart(
     matched null-safely, so a null key (an unknown area) is a group too.
     """
     first, last = baseline_years
-    base = baseline_limits(counts.where(F.col(year_col).between(first, last)), keys, value, k)
-    now = counts.where(F.col(year_col) == current_year).select(
-        *[F.col(c).alias(f"__cur_{c}") for c in keys], F.col(value).cast("long").alias("current")
+    y = quote(year_col)
+    base = baseline_limits(counts.where(f"{y} BETWEEN {int(first)} AND {int(last)}"), keys, value, k)
+    now = counts.where(f"{y} = {int(current_year)}").selectExpr(
+        *[f"{quote(c)} AS {quote('__cur_' + c)}" for c in keys], f"CAST({quote(value)} AS BIGINT) AS current"
     )
-    cond: Column = None
+    cond = None
     for c in keys:
-        part = base[c].eqNullSafe(now[f"__cur_{c}"])
+        part = base[c].eqNullSafe(now["__cur_" + c])
         cond = part if cond is None else cond & part
     return base.join(now, cond, "left").select(*keys, "mean", "sd", "upper", "lower", "current")

@@ -9,54 +9,48 @@ false, an absent pair has no row, and a margin is flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbowatch.functions import literal, quote
+
+
+def count_by(df: DataFrame, *keys: str, count_name: str = "cases") -> DataFrame:
+    """Rows per observed key combination; null keys are their own groups.
+
+    Keys are column names or ``expression AS name`` text.
+    """
+    return df.selectExpr(*keys).groupBy(*[_name(k) for k in keys]).agg(F.expr(f"count(1) AS {quote(count_name)}"))
 
-def pair_counts(df: DataFrame, row: Column, col: Column, count_name: str = "cases") -> DataFrame:
-    """Cases per observed (row_value, col_value) pair; nulls are groups."""
-    return df.groupBy(row.alias("row_value"), col.alias("col_value")).agg(
-        F.count(F.lit(1)).alias(count_name)
-    )
 
+def _name(key: str) -> str:
+    return key.rsplit(" AS ", 1)[1].strip("`") if " AS " in key else key.strip("`")
 
-def crosstab_long(df: DataFrame, row: Column, col: Column, count_name: str = "cases") -> DataFrame:
+
+def crosstab_long(df: DataFrame, row: str, col: str, count_name: str = "cases") -> DataFrame:
     """Long form of a two-way count table with row and column totals.
 
-    Output columns: ``row_value``, ``col_value``, ``row_total``,
-    ``col_total`` and the count.  ``col_total`` marks a row value's total
-    over all columns, ``row_total`` a column value's total over all rows,
-    and both mark the grand total, which is present (0) even for no input.
+    ``row`` and ``col`` are column names or expressions.  Output columns:
+    ``row_value``, ``col_value``, ``row_total``, ``col_total`` and the
+    count.  ``col_total`` marks a row value's total over all columns,
+    ``row_total`` a column value's total over all rows, and both mark the
+    grand total, which is present (0) even for no input.
     """
-    pairs = pair_counts(df, row, col, count_name)
+    c = quote(count_name)
+    pairs = count_by(df, f"CAST({row} AS STRING) AS row_value", f"CAST({col} AS STRING) AS col_value",
+                     count_name=count_name)
     cells_and_margins = pairs.groupingSets(
         [["row_value", "col_value"], ["row_value"], ["col_value"]], "row_value", "col_value"
     ).agg(
-        F.sum(count_name).cast("long").alias(count_name),
-        F.grouping("row_value").alias("__gr"),
-        F.grouping("col_value").alias("__gc"),
-    ).select(
-        "row_value", "col_value",
-        (F.col("__gr") == 1).alias("row_total"),
-        (F.col("__gc") == 1).alias("col_total"),
-        count_name,
-    )
-    grand = pairs.agg(F.coalesce(F.sum(count_name), F.lit(0)).cast("long").alias(count_name)).select(
-        F.lit(None).cast("string").alias("row_value"),
-        F.lit(None).cast("string").alias("col_value"),
-        F.lit(True).alias("row_total"),
-        F.lit(True).alias("col_total"),
-        count_name,
+        F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}"),
+        F.expr("grouping(row_value) AS __gr"),
+        F.expr("grouping(col_value) AS __gc"),
+    ).selectExpr("row_value", "col_value", "__gr = 1 AS row_total", "__gc = 1 AS col_total", c)
+    grand = pairs.agg(F.expr(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}")).selectExpr(
+        "CAST(NULL AS STRING) AS row_value", "CAST(NULL AS STRING) AS col_value",
+        "TRUE AS row_total", "TRUE AS col_total", c,
     )
-    return cells_and_margins.select(
-        F.col("row_value").cast("string"), F.col("col_value").cast("string"),
-        "row_total", "col_total", count_name,
-    ).unionByName(grand)
-
-
-def count_by(df: DataFrame, *keys, count_name: str = "cases") -> DataFrame:
-    """Rows per observed key combination; null keys are their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    return cells_and_margins.unionByName(grand)
 
 
 def pivot_counts(
@@ -76,9 +70,9 @@ def pivot_counts(
     """
     aggs = []
     for v, name in zip(values, names):
-        match = F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
-        total = F.sum(F.when(match, F.col(count_name)))
+        match = f"{quote(col)} IS NULL" if v is None else f"{quote(col)} = {literal(v)}"
+        total = f"sum(CASE WHEN {match} THEN {quote(count_name)} END)"
         if fill is not None:
-            total = F.coalesce(total, F.lit(fill))
-        aggs.append(total.cast("long").alias(name))
+            total = f"coalesce({total}, {int(fill)})"
+        aggs.append(F.expr(f"CAST({total} AS BIGINT) AS {quote(name)}"))
     return counts.groupBy(row).agg(*aggs)

@@ -10,8 +10,9 @@ travels to compute the offsets, so the work stays spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from arbowatch.functions import quote
 
 # Rows of source position per block; a block is numbered inside one task.
 DEFAULT_BLOCK_ROWS = 1_000_000
@@ -32,19 +33,17 @@ def sequential_ids(
     ``tiebreak_cols`` ordering rows that share a position (a row multiplied
     by a lookup).  The new column comes first.
     """
-    tiebreak_cols = tiebreak_cols or []
-    block = "__block"
-    framed = df.withColumn(block, F.struct(*[F.col(c) for c in block_cols],
-                                           F.floor(F.col(position_col) / F.lit(block_rows)).alias("b")))
-    sizes = framed.groupBy(block).agg(F.count(F.lit(1)).alias("__n"))
+    order = ", ".join(f"{quote(c)} ASC NULLS LAST" for c in [position_col] + list(tiebreak_cols or []))
+    block = "named_struct(" + ", ".join(f"'k{i}', {quote(c)}" for i, c in enumerate(block_cols)) + \
+        f", 'b', floor({quote(position_col)} / {int(block_rows)}))"
+    framed = df.selectExpr("*", f"{block} AS __block")
+    sizes = framed.groupBy("__block").count()
     # One row per block: a running sum over them gives each block's offset.
-    running = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(block, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(block).orderBy(
-        *[F.col(position_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak_cols]
-    )
-    numbered = framed.withColumn("__rn", F.row_number().over(within))
-    out = numbered.join(offsets, block, "left").withColumn(
-        id_col, (F.col("__offset") + F.col("__rn")).cast("long")
+    offsets = sizes.selectExpr(
+        "__block",
+        "coalesce(sum(`count`) OVER (ORDER BY __block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+        " AS __offset",
     )
-    return out.select(id_col, *df.columns)
+    numbered = framed.selectExpr("*", f"row_number() OVER (PARTITION BY __block ORDER BY {order}) AS __rn")
+    out = numbered.join(offsets, "__block", "left")
+    return out.selectExpr(f"CAST(__offset + __rn AS BIGINT) AS {quote(id_col)}", *[quote(c) for c in df.columns])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task.  Lookups of
@@ -25,19 +25,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, broadcast: bool = True) -> DataFrame:
     """Left join ``dim`` onto ``facts`` on ``fact_key = dim_key``.
 
     Keys compare as exact text.  A key absent from ``dim`` gives nulls; a key
     listed k times gives k rows.  ``dim`` columns should already carry their
-    role names so nothing clashes with ``facts``.
+    role names so nothing clashes with ``facts``; ``broadcast`` says whether
+    ``dim`` has been checked small enough to ship to every task.
     """
-    side = sized_broadcast(dim, max_broadcast_rows)
-    cond: Column = facts[fact_key] == side[dim_key]
-    return facts.join(side, cond, "left").drop(side[dim_key])
+    side = F.broadcast(dim) if broadcast else dim
+    return facts.join(side, facts[fact_key] == side[dim_key], "left").drop(side[dim_key])

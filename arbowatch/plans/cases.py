@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbowatch.functions import ages, codebooks, dates
+from arbowatch.functions import ages, codebooks, dates, literal
 from arbowatch.functions.text import area_key
 from arbowatch.operators.ids import sequential_ids
-from arbowatch.operators.joins import BROADCAST_MAX_ROWS, lookup
+from arbowatch.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, unify, with_source_position
 from arbowatch.sources.lookups import load_facilities, load_municipalities
 
@@ -44,23 +44,21 @@ def landed_extracts(legacy_raw: DataFrame, recent_raw: DataFrame, with_position:
     row index, which give each row a stable identity.
     """
     legacy = land_typed(legacy_raw)
-    recent = land_delimited(recent_raw)
-    if with_position:
-        legacy = legacy.withColumns(
-            {SOURCE_TAG: F.lit(LEGACY_TAG), SOURCE_FILE: F.col("extract_year"),
-             SOURCE_ROW: F.col("rec_no").cast("long")}
-        )
-        recent = land_delimited(with_source_position(recent_raw).select(
-            *recent_raw.columns, SOURCE_FILE, SOURCE_ROW)).withColumn(SOURCE_TAG, F.lit(RECENT_TAG))
-    out = unify(legacy, recent)
-    if with_position:
-        out = out.withColumn(SOURCE_ROW, F.col(SOURCE_ROW).cast("long"))
-    return out
+    if not with_position:
+        return unify(legacy, land_delimited(recent_raw))
+    legacy = legacy.selectExpr(
+        "*", f"{literal(LEGACY_TAG)} AS {SOURCE_TAG}", f"extract_year AS {SOURCE_FILE}",
+        f"CAST(rec_no AS BIGINT) AS {SOURCE_ROW}",
+    )
+    recent = land_delimited(with_source_position(recent_raw), keep=(SOURCE_FILE, SOURCE_ROW)).selectExpr(
+        "*", f"{literal(RECENT_TAG)} AS {SOURCE_TAG}"
+    )
+    return unify(legacy, recent)
 
 
 def state_cases(unified: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Rows notified in ``state``; the code compares as exact text, null is dropped."""
-    return unified.where(F.col("sg_uf_not") == F.lit(state))
+    return unified.where(F.expr(f"sg_uf_not = {literal(state)}"))
 
 
 def attach_lookups(
@@ -73,49 +71,53 @@ def attach_lookups(
 
     ``municipalities`` and ``facilities`` are the loaded lookups
     (``load_municipalities`` / ``load_facilities``).  A code listed k times
-    yields k rows; an unmatched or null code gives a null name.
+    yields k rows; an unmatched or null code gives a null name.  Each lookup
+    is broadcast only after its row count is checked against
+    ``max_broadcast_rows``.
     """
-    res = municipalities.select(F.col("code").alias("__res_code"), F.col("name").alias("residence"))
-    notif = municipalities.select(F.col("code").alias("__not_code"), F.col("name").alias("notifying_area"))
-    fac = facilities.select(F.col("facility_code").alias("__fac_code"), "facility_name")
-    out = lookup(cases, res, "id_mn_resi", "__res_code", max_broadcast_rows)
-    out = lookup(out, notif, "id_municip", "__not_code", max_broadcast_rows)
-    return lookup(out, fac, "id_unidade", "__fac_code", max_broadcast_rows)
+    small_m = has_at_most(municipalities, max_broadcast_rows)
+    small_f = has_at_most(facilities, max_broadcast_rows)
+    res = municipalities.selectExpr("code AS __res_code", "name AS residence")
+    notif = municipalities.selectExpr("code AS __not_code", "name AS notifying_area")
+    fac = facilities.selectExpr("facility_code AS __fac_code", "facility_name")
+    out = lookup(cases, res, "id_mn_resi", "__res_code", small_m)
+    out = lookup(out, notif, "id_municip", "__not_code", small_m)
+    return lookup(out, fac, "id_unidade", "__fac_code", small_f)
 
 
 def derive_fields(cases: DataFrame) -> DataFrame:
     """Ages, calendar fields, labels, closure timeliness and the area key."""
-    code = F.col("nu_idade_n")
     first = {
-        "age_unit": ages.age_unit(code),
-        "age_value": ages.age_value(code),
-        "age_years": ages.age_years(code),
-        "age_whole_years": ages.age_whole_years(code),
-        "onset_date": dates.parse_date(F.col("dt_sin_pri")),
-        "notified_date": dates.parse_date(F.col("dt_notific")),
-        "closure_date": dates.parse_date(F.col("dt_encerra")),
-        "area": area_key(F.col("residence")),
+        "age_unit": ages.age_unit("nu_idade_n"),
+        "age_value": ages.age_value("nu_idade_n"),
+        "age_years": ages.age_years("nu_idade_n"),
+        "age_whole_years": ages.age_whole_years("nu_idade_n"),
+        "onset_date": dates.parse_date("dt_sin_pri"),
+        "notified_date": dates.parse_date("dt_notific"),
+        "closure_date": dates.parse_date("dt_encerra"),
+        "area": area_key("residence"),
     }
     for field, book, label in codebooks.CASE_CODEBOOKS:
-        first[label] = codebooks.decode(F.col(field), book)
-    out = cases.withColumns(first)
-    onset, notified = F.col("onset_date"), F.col("notified_date")
-    days = dates.days_between(F.col("closure_date"), notified)
+        first[label] = codebooks.decode(field, book)
+    days = dates.days_between("closure_date", "notified_date")
     second = {
-        "age_band": ages.age_band(F.col("age_years")),
-        "age_band_whole": ages.age_band_whole(F.col("age_whole_years")),
-        "onset_month": dates.month_name(onset),
-        "onset_week": dates.epi_week(onset),
-        "notified_week": dates.epi_week(notified),
-        "onset_year": F.year(onset).cast("int"),
-        "notified_year": F.year(notified).cast("int"),
-        "onset_epi_year": dates.epi_year(onset),
+        "age_band": ages.age_band("age_years"),
+        "age_band_whole": ages.age_band_whole("age_whole_years"),
+        "onset_month": dates.month_name("onset_date"),
+        "onset_week": dates.epi_week("onset_date"),
+        "notified_week": dates.epi_week("notified_date"),
+        "onset_year": "CAST(year(onset_date) AS INT)",
+        "notified_year": "CAST(year(notified_date) AS INT)",
+        "onset_epi_year": dates.epi_year("onset_date"),
         "closure_days": days,
-        "closure_class": F.when(days.isNull(), F.lit(CLOSURE_UNKNOWN))
-        .when(days <= CLOSURE_LIMIT_DAYS, F.lit(CLOSURE_TIMELY))
-        .otherwise(F.lit(CLOSURE_LATE)),
+        "closure_class": (
+            f"CASE WHEN {days} IS NULL THEN {literal(CLOSURE_UNKNOWN)} "
+            f"WHEN {days} <= {CLOSURE_LIMIT_DAYS} THEN {literal(CLOSURE_TIMELY)} "
+            f"ELSE {literal(CLOSURE_LATE)} END"
+        ),
     }
-    return out.withColumns(second)
+    out = cases.selectExpr("*", *[f"{sql} AS {name}" for name, sql in first.items()])
+    return out.selectExpr("*", *[f"{sql} AS {name}" for name, sql in second.items()])
 
 
 def prepare_cases(

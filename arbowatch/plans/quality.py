@@ -6,9 +6,10 @@ aggregates), unpivoted afterwards; the denominator is always every case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbowatch.functions import literal, quote
 from arbowatch.functions.bands import (
     COMPLETENESS_FLOOR_GRADE,
     COMPLETENESS_GRADES,
@@ -16,7 +17,7 @@ from arbowatch.functions.bands import (
     CONSISTENCY_GRADES,
     grade,
 )
-from arbowatch.functions.codebooks import DEATH_LABELS, PREGNANT_LABELS
+from arbowatch.functions.codebooks import DEATH_LABELS, PREGNANT_LABELS, in_labels
 from arbowatch.functions.numeric import percent_text, round_half_even, share_percent
 from arbowatch.operators.crosstab import count_by
 
@@ -32,7 +33,7 @@ COMPLETENESS_FIELDS = (
     ("comp_Idade_Anos", "age_years", False),
     ("comp_DT_NOTIFIC", "notified_date", False),
 )
-# Consistency rules in report order.
+# Consistency rules in report order: rule name and flag column.
 CONSISTENCY_RULES = (
     ("consistencia_gestante", "flag_pregnant_male"),
     ("consistencia_obito", "flag_death_no_date"),
@@ -43,41 +44,35 @@ EARLIEST_PLAUSIBLE_ONSET_YEAR = 2015
 OUT_OF_PERIOD_YEARS = (1930, 2015)
 
 
-def is_complete(c: Column, text: bool, sentinels=UNKNOWN_SENTINELS) -> Column:
+def is_complete(c: str, text: bool, sentinels=UNKNOWN_SENTINELS) -> str:
     """Filled in: not null and, for text, neither empty nor a sentinel."""
     if not text:
-        return c.isNotNull()
-    return c.isNotNull() & (c != F.lit("")) & ~c.isin(*sentinels)
+        return f"{c} IS NOT NULL"
+    listed = ", ".join(literal(s) for s in sentinels)
+    return f"({c} IS NOT NULL AND {c} <> '' AND NOT {c} IN ({listed}))"
 
 
 def basic_completeness(cases: DataFrame) -> DataFrame:
     """Unrounded percentage of cases with age, sex and pregnancy filled in."""
-    n = F.count(F.lit(1))
     return cases.agg(
-        share_percent(F.count("age_years"), n).alias("comp_idade"),
-        share_percent(F.count("cs_sexo"), n).alias("comp_sexo"),
-        share_percent(F.count("gestation_label"), n).alias("comp_gestante"),
-    )
-
-
-def _completeness_long(agg: DataFrame, keys: list[str], fields) -> DataFrame:
-    stacked = F.stack(
-        F.lit(len(fields)), *[x for name, _, _ in fields for x in (F.lit(name), F.col(name))]
-    ).alias("variable", "raw")
-    rounded = round_half_even(F.col("raw"), 1)
-    return agg.select(*keys, stacked).select(
-        *keys, "variable", rounded.alias("completeness"),
-        grade(rounded, COMPLETENESS_GRADES, COMPLETENESS_FLOOR_GRADE, null_is_floor=True).alias("grade"),
+        F.expr(f"{share_percent('count(age_years)', 'count(1)')} AS comp_idade"),
+        F.expr(f"{share_percent('count(cs_sexo)', 'count(1)')} AS comp_sexo"),
+        F.expr(f"{share_percent('count(gestation_label)', 'count(1)')} AS comp_gestante"),
     )
 
 
 def completeness_scorecard(cases: DataFrame, fields=COMPLETENESS_FIELDS, group: list[str] | None = None) -> DataFrame:
     """Completeness (1 decimal, then graded) per field, optionally per group."""
     group = group or []
-    n = F.count(F.lit(1))
-    aggs = [share_percent(F.count_if(is_complete(F.col(c), text)), n).alias(name) for name, c, text in fields]
+    aggs = [F.expr(f"{share_percent(f'count_if({is_complete(c, text)})', 'count(1)')} AS {name}")
+            for name, c, text in fields]
     agg = cases.groupBy(*group).agg(*aggs) if group else cases.agg(*aggs)
-    return _completeness_long(agg, group, fields)
+    stack = ", ".join(f"'{name}', {name}" for name, _, _ in fields)
+    rounded = round_half_even("raw", 1)
+    return agg.selectExpr(*group, f"stack({len(fields)}, {stack}) AS (variable, raw)").selectExpr(
+        *group, "variable", f"{rounded} AS completeness",
+        f"{grade(rounded, COMPLETENESS_GRADES, COMPLETENESS_FLOOR_GRADE, null_is_floor=True)} AS grade",
+    )
 
 
 def completeness_by_year(cases: DataFrame) -> DataFrame:
@@ -85,64 +80,64 @@ def completeness_by_year(cases: DataFrame) -> DataFrame:
     return completeness_scorecard(cases, group=["notified_year"])
 
 
-def late_notification(cases_onset: Column, cases_notified: Column, limit: int = LATE_NOTIFICATION_DAYS) -> Column:
-    both = cases_onset.isNotNull() & cases_notified.isNotNull()
-    return F.when(both & (F.datediff(cases_notified, cases_onset) > limit), 1).otherwise(0)
+def late_notification(onset: str = "onset_date", notified: str = "notified_date",
+                      limit: int = LATE_NOTIFICATION_DAYS) -> str:
+    """1 when both dates exist and notification came more than ``limit`` days after onset."""
+    return (f"CASE WHEN {onset} IS NOT NULL AND {notified} IS NOT NULL "
+            f"AND datediff({notified}, {onset}) > {int(limit)} THEN 1 ELSE 0 END")
 
 
-def flags_as_written(cases: DataFrame) -> dict[str, Column]:
+def flags_as_written() -> dict[str, str]:
     """The three consistency rules exactly as the original analysis states them.
 
     The first two compare labels with codes (``Masculino`` and ``1``; ``2``
-    and ``3``) after decoding has replaced the codes, so they never fire.
+    and ``3``) after decoding has replaced the codes, so they never fire;
+    the first is null when both of its inputs are null.
     """
-    pregnant_male = ((F.col("cs_sexo") == F.lit("Masculino")) & (F.col("gestation_label") == F.lit("1"))).cast("int")
-    no_date = F.coalesce(F.col("dt_obito").isNull(), F.lit(False)) | F.coalesce(F.col("dt_obito") == F.lit(""), F.lit(False))
-    death = F.coalesce(F.col("outcome_label").isin("2", "3"), F.lit(False))
     return {
-        "flag_pregnant_male": pregnant_male,
-        "flag_death_no_date": F.when(death & no_date, 1).otherwise(0),
-        "flag_late_notification": late_notification(F.col("onset_date"), F.col("notified_date")),
+        "flag_pregnant_male": "CAST(cs_sexo = 'Masculino' AND gestation_label = '1' AS INT)",
+        "flag_death_no_date": (
+            "CASE WHEN coalesce(outcome_label IN ('2', '3'), FALSE) "
+            "AND (dt_obito IS NULL OR coalesce(dt_obito = '', FALSE)) THEN 1 ELSE 0 END"
+        ),
+        "flag_late_notification": late_notification(),
     }
 
 
-def flags_intended(cases: DataFrame) -> dict[str, Column]:
+def flags_intended() -> dict[str, str]:
     """The three consistency rules as meant: codes read through their labels."""
-    sex, label = F.col("cs_sexo"), F.col("gestation_label")
-    pregnant_male = (
-        F.when(sex.isNull() | label.isNull(), F.lit(None).cast("int"))
-        .when((sex == F.lit("M")) & label.isin(*PREGNANT_LABELS), 1)
-        .otherwise(0)
-    )
-    no_date = F.col("dt_obito").isNull() | (F.col("dt_obito") == F.lit(""))
-    death = F.coalesce(F.col("outcome_label").isin(*DEATH_LABELS), F.lit(False))
     return {
-        "flag_pregnant_male": pregnant_male,
-        "flag_death_no_date": F.when(death & no_date, 1).otherwise(0),
-        "flag_late_notification": late_notification(F.col("onset_date"), F.col("notified_date")),
+        "flag_pregnant_male": (
+            "CASE WHEN cs_sexo IS NULL OR gestation_label IS NULL THEN CAST(NULL AS INT) "
+            f"WHEN cs_sexo = 'M' AND {in_labels('gestation_label', PREGNANT_LABELS)} THEN 1 ELSE 0 END"
+        ),
+        "flag_death_no_date": (
+            f"CASE WHEN {in_labels('outcome_label', DEATH_LABELS)} "
+            "AND (dt_obito IS NULL OR dt_obito = '') THEN 1 ELSE 0 END"
+        ),
+        "flag_late_notification": late_notification(),
     }
 
 
 def consistency_flags(cases: DataFrame, intended: bool = False) -> DataFrame:
     """Three 0/1 flags per case."""
-    flags = (flags_intended if intended else flags_as_written)(cases)
-    return cases.select("nu_notific", "id_mn_resi", *[flags[k].cast("int").alias(k) for k in flags])
+    flags = flags_intended() if intended else flags_as_written()
+    return cases.selectExpr("nu_notific", "id_mn_resi", *[f"CAST({sql} AS INT) AS {k}" for k, sql in flags.items()])
 
 
 def consistency_scorecard(cases: DataFrame, intended: bool = False) -> DataFrame:
-    """Per rule 100 x (1 - flagged / cases), 1 decimal, then graded."""
-    flags = (flags_intended if intended else flags_as_written)(cases)
-    n = F.count(F.lit(1))
-    agg = cases.agg(
-        *[
-            (F.lit(100.0) * (F.lit(1.0) - F.try_divide(F.coalesce(F.sum(flags[col]), F.lit(0)).cast("double"), n.cast("double")))).alias(rule)
-            for rule, col in CONSISTENCY_RULES
-        ]
-    )
-    stacked = F.stack(F.lit(len(CONSISTENCY_RULES)), *[x for rule, _ in CONSISTENCY_RULES for x in (F.lit(rule), F.col(rule))])
-    rounded = round_half_even(F.col("raw"), 1)
-    return agg.select(stacked.alias("rule", "raw")).select(
-        "rule", rounded.alias("consistency"), grade(rounded, CONSISTENCY_GRADES, CONSISTENCY_FLOOR_GRADE).alias("grade")
+    """Per rule 100 x (1 - flagged / cases), 1 decimal, then graded; a null flag counts 0."""
+    flags = flags_intended() if intended else flags_as_written()
+    agg = cases.agg(*[
+        F.expr(f"100.0D * (1.0D - try_divide(CAST(coalesce(sum({flags[col]}), 0) AS DOUBLE), "
+               f"CAST(count(1) AS DOUBLE))) AS {rule}")
+        for rule, col in CONSISTENCY_RULES
+    ])
+    stack = ", ".join(f"'{rule}', {rule}" for rule, _ in CONSISTENCY_RULES)
+    rounded = round_half_even("raw", 1)
+    return agg.selectExpr(f"stack({len(CONSISTENCY_RULES)}, {stack}) AS (rule, raw)").selectExpr(
+        "rule", f"{rounded} AS consistency",
+        f"{grade(rounded, CONSISTENCY_GRADES, CONSISTENCY_FLOOR_GRADE)} AS grade",
     )
 
 
@@ -152,32 +147,28 @@ def implausible_count(cases: DataFrame, intended: bool = False) -> DataFrame:
     As written, any pregnancy label on a male counts (even ``Não se aplica``);
     the intended rule counts only the pregnant labels.
     """
-    male = F.col("cs_sexo") == F.lit("M")
     if intended:
-        pregnant = F.col("gestation_label").isin(*PREGNANT_LABELS)
+        pregnant = in_labels("gestation_label", PREGNANT_LABELS)
     else:
-        pregnant = F.col("gestation_label") != F.lit("NA")
-    rule = (F.col("age_years") < F.lit(0.0)) | (male & pregnant)
-    return cases.agg(F.count_if(F.coalesce(rule, F.lit(False))).alias("cases"))
+        pregnant = "gestation_label <> 'NA'"
+    rule = f"(age_years < 0.0D) OR (cs_sexo = 'M' AND {pregnant})"
+    return cases.agg(F.expr(f"count_if(coalesce({rule}, FALSE)) AS cases"))
 
 
 def out_of_period(cases: DataFrame, years=OUT_OF_PERIOD_YEARS) -> DataFrame:
     """Cases per onset year before the study period, and their total."""
-    kept = cases.where(F.col("onset_year").between(*years))
-    per_year = count_by(kept, "onset_year").select("onset_year", F.lit(False).alias("is_total"), "cases")
-    total = per_year.agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("cases")).select(
-        F.lit(None).cast("int").alias("onset_year"), F.lit(True).alias("is_total"), "cases"
+    kept = cases.where(f"onset_year BETWEEN {int(years[0])} AND {int(years[1])}")
+    per_year = count_by(kept, "onset_year").selectExpr("onset_year", "FALSE AS is_total", "cases")
+    total = per_year.agg(F.expr("CAST(coalesce(sum(cases), 0) AS BIGINT) AS cases")).selectExpr(
+        "CAST(NULL AS INT) AS onset_year", "TRUE AS is_total", "cases"
     )
     return per_year.unionByName(total)
 
 
-def date_anomaly_rule(min_year: int = EARLIEST_PLAUSIBLE_ONSET_YEAR) -> Column:
-    onset, notified = F.col("onset_date"), F.col("notified_date")
-    return (
-        onset.isNull() | notified.isNull()
-        | (F.col("onset_year") < F.lit(min_year))
-        | (onset > notified)
-    )
+def date_anomaly_rule(min_year: int = EARLIEST_PLAUSIBLE_ONSET_YEAR) -> str:
+    """Onset before ``min_year``, onset after notification, or either date missing."""
+    return (f"(onset_date IS NULL OR notified_date IS NULL OR onset_year < {int(min_year)} "
+            "OR onset_date > notified_date)")
 
 
 def date_anomalies(cases: DataFrame) -> DataFrame:
@@ -189,8 +180,8 @@ def date_anomalies(cases: DataFrame) -> DataFrame:
 
 def date_anomaly_rate(cases: DataFrame) -> DataFrame:
     """Number of date anomalies and their percentage of all cases (2 decimals)."""
-    agg = cases.agg(F.count_if(date_anomaly_rule()).alias("anomalies"), F.count(F.lit(1)).alias("n"))
-    return agg.select("anomalies", round_half_even(share_percent(F.col("anomalies"), F.col("n")), 2).alias("percent"))
+    agg = cases.agg(F.expr(f"count_if({date_anomaly_rule()}) AS anomalies"), F.expr("count(1) AS n"))
+    return agg.selectExpr("anomalies", f"{round_half_even(share_percent('anomalies', 'n'), 2)} AS percent")
 
 
 def closure_class(cases: DataFrame) -> DataFrame:
@@ -201,10 +192,12 @@ def closure_class(cases: DataFrame) -> DataFrame:
 def closure_table(cases: DataFrame) -> DataFrame:
     """Count and formatted percentage per closure class, with a ``Total`` row."""
     counts = count_by(cases, "closure_class", count_name="n")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
-    per_class = counts.select("closure_class", "n", percent_text(share_percent(F.col("n"), total)).alias("percent"))
-    total_row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")).select(
-        F.lit("Total").alias("closure_class"), "n", F.lit("100.0%").alias("percent")
+    total = counts.agg(F.expr("CAST(coalesce(sum(n), 0) AS BIGINT)")).scalar()
+    per_class = counts.withColumn("__total", total).selectExpr(
+        "closure_class", "n", f"{percent_text(share_percent('n', '__total'))} AS percent"
+    )
+    total_row = counts.agg(F.expr("CAST(coalesce(sum(n), 0) AS BIGINT) AS n")).selectExpr(
+        "'Total' AS closure_class", "n", "'100.0%' AS percent"
     )
     return per_class.unionByName(total_row)
 
@@ -212,7 +205,7 @@ def closure_table(cases: DataFrame) -> DataFrame:
 def closure_by_year(cases: DataFrame) -> DataFrame:
     """Closure classes per notification year with their unrounded share."""
     counts = count_by(cases, "notified_year", "closure_class", count_name="n")
-    per_year = counts.groupBy("notified_year").agg(F.sum("n").alias("year_n"))
-    return counts.join(per_year, counts["notified_year"].eqNullSafe(per_year["notified_year"]), "left").select(
-        counts["notified_year"], "closure_class", "n", share_percent(F.col("n"), F.col("year_n")).alias("share")
+    return counts.selectExpr(
+        "notified_year", "closure_class", "n",
+        f"{share_percent('n', 'sum(n) OVER (PARTITION BY notified_year)')} AS share",
     )

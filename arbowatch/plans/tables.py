@@ -16,37 +16,37 @@ from arbowatch.operators.frequency import frequency_table
 
 def total_notifications(cases: DataFrame) -> DataFrame:
     """One row: the number of cases."""
-    return cases.agg(F.count(F.lit(1)).alias("cases"))
+    return cases.agg(F.expr("count(1) AS cases"))
 
 
 def pregnancy_by_sex(cases: DataFrame) -> DataFrame:
     """Pregnancy label (rows) by sex code (columns), with both margins."""
-    return crosstab_long(cases, F.col("gestation_label"), F.col("cs_sexo"))
+    return crosstab_long(cases, "gestation_label", "cs_sexo")
 
 
 def age_band_by_sex(cases: DataFrame) -> DataFrame:
     """Age band (rows) by sex code (columns), with both margins."""
-    return crosstab_long(cases, F.col("age_band"), F.col("cs_sexo"))
+    return crosstab_long(cases, "age_band", "cs_sexo")
 
 
 def type_by_race(cases: DataFrame) -> DataFrame:
     """Notification type (rows) by race label (columns), with both margins."""
-    return crosstab_long(cases, F.col("tp_not"), F.col("race_label"))
+    return crosstab_long(cases, "tp_not", "race_label")
 
 
 def type_by_autochthony(cases: DataFrame) -> DataFrame:
     """Notification type (rows) by local-acquisition label (columns), with margins."""
-    return crosstab_long(cases, F.col("tp_not"), F.col("autochthony_label"))
+    return crosstab_long(cases, "tp_not", "autochthony_label")
 
 
 def criterion_by_classification(cases: DataFrame) -> DataFrame:
     """Confirmation criterion (rows) by final classification (columns), with margins."""
-    return crosstab_long(cases, F.col("criterion_label"), F.col("classification_label"))
+    return crosstab_long(cases, "criterion_label", "classification_label")
 
 
 def type_by_outcome(cases: DataFrame) -> DataFrame:
     """Notification type (rows) by outcome label (columns), with margins."""
-    return crosstab_long(cases, F.col("tp_not"), F.col("outcome_label"))
+    return crosstab_long(cases, "tp_not", "outcome_label")
 
 
 def week_by_year_all(cases: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def year_agreement(cases: DataFrame) -> DataFrame:
 
 def outcome_frequency(cases: DataFrame, column: str = "outcome_label") -> DataFrame:
     """Count and share of cases per value of ``column``, with a total row."""
-    return frequency_table(cases, F.col(column))
+    return frequency_table(cases, column)
 
 
 def age_band_by_year(cases: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ def notifying_area_ranking(cases: DataFrame) -> DataFrame:
 
 def residence_notifying_flow(cases: DataFrame) -> DataFrame:
     """Cases per (residence code, notifying code), flagging care at home."""
-    return count_by(cases, "id_mn_resi", "id_municip").select(
-        "id_mn_resi", "id_municip", (F.col("id_mn_resi") == F.col("id_municip")).alias("same_place"), "cases"
+    return count_by(cases, "id_mn_resi", "id_municip").selectExpr(
+        "id_mn_resi", "id_municip", "id_mn_resi = id_municip AS same_place", "cases"
     )
 
 
 def residents_elsewhere(cases: DataFrame) -> DataFrame:
     """Cases whose residence matched no municipality, by residence state and code."""
-    return count_by(cases.where(F.col("residence").isNull()), "sg_uf", "id_mn_resi")
+    return count_by(cases.where("residence IS NULL"), "sg_uf", "id_mn_resi")

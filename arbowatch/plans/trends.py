@@ -9,7 +9,7 @@ from arbowatch.functions.dates import epi_week
 from arbowatch.functions.numeric import rate_per, round_half_even
 from arbowatch.operators.control import baseline_limits, control_chart
 from arbowatch.operators.crosstab import count_by, pivot_counts
-from arbowatch.operators.rowstats import row_statistics
+from arbowatch.operators.rowstats import AMODAL, row_statistics
 
 FIRST_YEAR = 2016
 LAST_YEAR = 2024
@@ -19,59 +19,52 @@ YEAR_COLUMNS = tuple(f"y{y}" for y in STUDY_YEARS)
 
 # State population used as the denominator: (first year, last year, residents).
 STATE_POPULATION = ((2016, 2021, 3766528), (2022, 2024, 3974687))
+# Annual indicators in report order.
+INDICATORS = ("cases", "population", "incidence")
 
 
-def period_population(year, periods=STATE_POPULATION):
+def period_population(year: str, periods=STATE_POPULATION) -> str:
     """Population of the period holding ``year``; null outside every period."""
-    out = None
-    for first, last, pop in periods:
-        cond = year.between(first, last)
-        out = F.when(cond, F.lit(pop)) if out is None else out.when(cond, F.lit(pop))
-    return out.otherwise(F.lit(None)).cast("long")
+    branches = " ".join(f"WHEN {year} BETWEEN {a} AND {b} THEN {int(p)}" for a, b, p in periods)
+    return f"CAST(CASE {branches} END AS BIGINT)"
+
+
+def _years(col: str, years) -> str:
+    return f"{col} BETWEEN {int(min(years))} AND {int(max(years))}"
 
 
 def annual_series(cases: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Cases per onset year from ``first_year`` on, keyed by 1 January."""
-    kept = cases.where(F.col("onset_year") >= first_year)
-    return count_by(kept, F.trunc("onset_date", "year").alias("year_start"))
+    return count_by(cases.where(f"onset_year >= {int(first_year)}"), "trunc(onset_date, 'year') AS year_start")
 
 
 def annual_incidence(cases: DataFrame, years=STUDY_YEARS, periods=STATE_POPULATION) -> DataFrame:
     """Cases, population and incidence per 100,000 (1 decimal) per onset year."""
-    counts = count_by(cases.where(F.col("onset_year").between(min(years), max(years))), "onset_year")
-    pop = period_population(F.col("onset_year"), periods)
-    return counts.select(
-        "onset_year", "cases", pop.alias("population"),
-        round_half_even(rate_per(F.col("cases"), pop), 1).alias("incidence"),
+    counts = count_by(cases.where(_years("onset_year", years)), "onset_year")
+    pop = period_population("onset_year", periods)
+    return counts.selectExpr(
+        "onset_year", "cases", f"{pop} AS population",
+        f"{round_half_even(rate_per('cases', pop), 1)} AS incidence",
     )
 
 
 def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Annual indicators as rows with year columns plus summary statistics."""
-    long = annual.select(
-        "onset_year",
-        F.stack(
-            F.lit(3),
-            F.lit("cases"), F.col("cases").cast("double"),
-            F.lit("population"), F.col("population").cast("double"),
-            F.lit("incidence"), F.col("incidence").cast("double"),
-        ).alias("indicator", "value"),
-    )
-    indicators = annual.sparkSession.createDataFrame(
-        [("cases", 0), ("population", 1), ("incidence", 2)], "indicator string, position int"
-    )
+    stack = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in INDICATORS)
+    long = annual.selectExpr("onset_year", f"stack({len(INDICATORS)}, {stack}) AS (indicator, value)")
     stats = row_statistics(long, "indicator", "onset_year", "value", list(years), list(YEAR_COLUMNS))
     # Indicators keep their row even when no year has a value.
-    return indicators.join(stats, "indicator", "left").orderBy("position").drop("position").select(
-        "indicator", *YEAR_COLUMNS, "mean", "median",
-        F.coalesce(F.col("mode"), F.lit("Amodal")).alias("mode"), "sd", "cv",
-    )
+    order = ", ".join(f"'{name}'" for name in INDICATORS)
+    indicators = annual.sparkSession.range(1).selectExpr(f"explode(array({order})) AS indicator")
+    return indicators.join(stats, "indicator", "left").selectExpr(
+        "indicator", *YEAR_COLUMNS, "mean", "median", f"coalesce(mode, '{AMODAL}') AS mode", "sd", "cv",
+        f"array_position(array({order}), indicator) AS __pos",
+    ).orderBy("__pos").drop("__pos")
 
 
 def weekly_counts(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Cases per (onset year, onset week) within ``years``; empty weeks absent."""
-    kept = cases.where(F.col("onset_year").between(min(years), max(years)))
-    return count_by(kept, "onset_year", "onset_week")
+    return count_by(cases.where(_years("onset_year", years)), "onset_year", "onset_week")
 
 
 def week_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
@@ -96,13 +89,11 @@ def control_chart_weekly(cases: DataFrame, first_year: int = FIRST_YEAR, current
 
 def calendar_weeks(spark, first_year: int, last_year: int) -> DataFrame:
     """Every (calendar year, epidemiological week) pair some day of the year falls in."""
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("onset_year"))
-    days = years.select(
-        "onset_year",
-        F.explode(F.sequence(F.make_date("onset_year", F.lit(1), F.lit(1)),
-                             F.make_date("onset_year", F.lit(12), F.lit(31)))).alias("day"),
+    days = spark.range(first_year, last_year + 1).selectExpr(
+        "CAST(id AS INT) AS onset_year",
+        "explode(sequence(make_date(CAST(id AS INT), 1, 1), make_date(CAST(id AS INT), 12, 31))) AS day",
     )
-    return days.select("onset_year", epi_week(F.col("day")).alias("onset_week")).distinct()
+    return days.selectExpr("onset_year", f"{epi_week('day')} AS onset_week").distinct()
 
 
 def control_chart_filled(cases: DataFrame, first_year: int = FIRST_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
@@ -114,33 +105,31 @@ def control_chart_filled(cases: DataFrame, first_year: int = FIRST_YEAR, current
     """
     counts = weekly_counts(cases, range(first_year, current_year + 1))
     calendar = calendar_weeks(cases.sparkSession, first_year, current_year)
-    filled = calendar.join(counts, ["onset_year", "onset_week"], "left").withColumn(
-        "cases", F.coalesce(F.col("cases"), F.lit(0)).cast("long")
+    filled = calendar.join(counts, ["onset_year", "onset_week"], "left").selectExpr(
+        "onset_year", "onset_week", "CAST(coalesce(cases, 0) AS BIGINT) AS cases"
     )
     return control_chart(filled, ["onset_week"], "onset_year", (first_year, current_year - 1), current_year)
 
 
 def weekly_counts_epi_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Cases per (epidemiological year, week), the year being the week's own."""
-    kept = cases.where(F.col("onset_epi_year").between(min(years), max(years)))
-    return count_by(kept, F.col("onset_epi_year").alias("epi_year"), "onset_week")
+    return count_by(cases.where(_years("onset_epi_year", years)), "onset_epi_year AS epi_year", "onset_week")
 
 
 def monthly_onset_counts(cases: DataFrame) -> DataFrame:
     """Cases per (onset year, month) with the month's name; null onsets left out."""
-    kept = cases.where(F.col("onset_date").isNotNull())
-    return count_by(kept, "onset_year", F.month("onset_date").alias("month"), F.col("onset_month").alias("month_name"))
+    kept = cases.where("onset_date IS NOT NULL")
+    return count_by(kept, "onset_year", "CAST(month(onset_date) AS INT) AS month", "onset_month AS month_name")
 
 
 def notification_delay_stats(cases: DataFrame) -> DataFrame:
     """Days from onset to notification per notification year: n, mean, sd, median."""
-    delay = F.datediff("notified_date", "onset_date")
-    kept = cases.where(F.col("onset_date").isNotNull() & F.col("notified_date").isNotNull()).select(
-        "notified_year", delay.cast("double").alias("delay")
+    kept = cases.where("onset_date IS NOT NULL AND notified_date IS NOT NULL").selectExpr(
+        "notified_year", "CAST(datediff(notified_date, onset_date) AS DOUBLE) AS delay"
     )
     return kept.groupBy("notified_year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("delay").alias("mean_days"),
-        F.stddev_samp("delay").alias("sd_days"),
-        F.median("delay").cast("double").alias("median_days"),
+        F.expr("count(1) AS n"),
+        F.expr("avg(delay) AS mean_days"),
+        F.expr("stddev_samp(delay) AS sd_days"),
+        F.expr("CAST(median(delay) AS DOUBLE) AS median_days"),
     )

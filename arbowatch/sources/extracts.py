@@ -11,8 +11,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from arbowatch.functions import quote
 from arbowatch.functions.text import MISSING_TOKENS, WHITESPACE, as_text, null_if_missing, strip_blanks
 
 # Columns that carry the position of a landed row in its source file; they
@@ -23,24 +23,29 @@ SOURCE_ROW = "source_row"
 
 def land_typed(extract: DataFrame) -> DataFrame:
     """Every column as text: strings unchanged, dates ``yyyy-mm-dd``, numbers plain."""
-    return extract.select(
-        *[as_text(F.col(f.name), f.dataType).alias(f.name) for f in extract.schema.fields]
+    return extract.selectExpr(
+        *[f"{as_text(quote(f.name), f.dataType)} AS {quote(f.name)}" for f in extract.schema.fields]
     )
 
 
-def land_delimited(extract: DataFrame, chars: str = WHITESPACE, missing=MISSING_TOKENS) -> DataFrame:
+def land_delimited(extract: DataFrame, chars: str = WHITESPACE, missing=MISSING_TOKENS,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim every text value and turn empty or missing tokens into null.
 
-    Non-text columns (such as the extract year) become plain decimal text.
-    Nothing is parsed: a malformed date stays as its trimmed text.
+    Non-text columns (such as the extract year) become plain decimal text;
+    columns named in ``keep`` pass unchanged.  Nothing is parsed: a
+    malformed date stays as its trimmed text.
     """
-    cols = []
+    exprs = []
     for f in extract.schema.fields:
-        c = as_text(F.col(f.name), f.dataType)
-        if f.dataType.simpleString() == "string":
-            c = null_if_missing(strip_blanks(c, chars), missing)
-        cols.append(c.alias(f.name))
-    return extract.select(*cols)
+        name = quote(f.name)
+        if f.name in keep:
+            exprs.append(name)
+        elif f.dataType.simpleString() == "string":
+            exprs.append(f"{null_if_missing(strip_blanks(name, chars), missing)} AS {name}")
+        else:
+            exprs.append(f"{as_text(name, f.dataType)} AS {name}")
+    return extract.selectExpr(*exprs)
 
 
 def with_source_position(extract: DataFrame) -> DataFrame:
@@ -49,11 +54,10 @@ def with_source_position(extract: DataFrame) -> DataFrame:
     Both come from the file metadata of the scan, so they are the same on
     every read of an unchanged file and need no shuffle to compute.
     """
-    return extract.withColumns(
-        {
-            SOURCE_FILE: F.col("_metadata.file_name"),
-            SOURCE_ROW: F.col("_metadata.row_index"),
-        }
+    return extract.selectExpr(
+        *[quote(c) for c in extract.columns],
+        f"_metadata.file_name AS {SOURCE_FILE}",
+        f"_metadata.row_index AS {SOURCE_ROW}",
     )
 
 
@@ -64,5 +68,4 @@ def unify(*landed: DataFrame) -> DataFrame:
     lacks is null on its rows; values match by name, never by position;
     duplicates are kept.
     """
-    text = [df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]) for df in landed]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), text)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), landed)

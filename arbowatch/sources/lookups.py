@@ -8,18 +8,18 @@ sides of a join compare as text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from arbowatch.functions import quote
 from arbowatch.functions.text import area_key, as_text
 
 
-def _code_text(df: DataFrame, name: str):
-    return as_text(F.col(name), df.schema[name].dataType)
+def _code_text(df: DataFrame, name: str) -> str:
+    return as_text(quote(name), df.schema[name].dataType)
 
 
 def load_municipalities(raw: DataFrame, code: str = "id_mn_resi", name: str = "municipio") -> DataFrame:
     """Municipality lookup as (code, name); repeated codes are kept."""
-    return raw.select(_code_text(raw, code).alias("code"), F.col(name).alias("name"))
+    return raw.selectExpr(f"{_code_text(raw, code)} AS code", f"{quote(name)} AS name")
 
 
 def load_facilities(
@@ -30,27 +30,27 @@ def load_facilities(
     municipality: str = "id_municip",
 ) -> DataFrame:
     """Facility lookup as text keys with attributes; repeated codes are kept."""
-    return raw.select(
-        _code_text(raw, code).alias("facility_code"),
-        F.col(name).alias("facility_name"),
-        F.col(kind).alias("facility_type"),
-        _code_text(raw, municipality).alias("municipality_code"),
+    return raw.selectExpr(
+        f"{_code_text(raw, code)} AS facility_code",
+        f"{quote(name)} AS facility_name",
+        f"{quote(kind)} AS facility_type",
+        f"{_code_text(raw, municipality)} AS municipality_code",
     )
 
 
 def load_populations(raw: DataFrame, name: str = "nm_mun", population: str = "populacao") -> DataFrame:
     """Population per area, keyed by the upper-cased municipality name."""
-    return raw.select(area_key(F.col(name)).alias("area"), F.col(population).cast("long").alias("population"))
+    return raw.selectExpr(f"{area_key(quote(name))} AS area", f"CAST({quote(population)} AS BIGINT) AS population")
 
 
 def load_boundaries(raw: DataFrame, name: str = "nm_mun") -> DataFrame:
     """Outlines as attributes plus opaque geometry, with the area key added."""
-    return raw.select(
-        "cd_mun", F.col(name).alias("nm_mun"), area_key(F.col(name)).alias("area"),
+    return raw.selectExpr(
+        "cd_mun", f"{quote(name)} AS nm_mun", f"{area_key(quote(name))} AS area",
         "sigla_uf", "area_km2", "geometry",
     )
 
 
 def distinct_areas(boundaries: DataFrame) -> DataFrame:
-    """The distinct area keys of the boundary table."""
+    """The distinct area keys of the loaded boundary table."""
     return boundaries.select("area").distinct()

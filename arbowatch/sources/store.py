@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbowatch.functions import literal, quote
 from arbowatch.functions.text import as_text
 
 # Rows per output file; keeps files bounded when one partition (a year of
@@ -45,10 +46,10 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str], partiti
     out = []
     for c in columns:
         if c in partition_types:
-            out.append(as_text(F.col(c), df.schema[c].dataType).cast(partition_types[c]).alias(c))
+            out.append(f"CAST({as_text(quote(c), df.schema[c].dataType)} AS {partition_types[c]}) AS {quote(c)}")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            out.append(quote(c))
+    return df.selectExpr(*out)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,11 +70,11 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
     buckets are checkpointed before the overwrite so the write never reads
     the files it replaces.
     """
-    bucket = F.pmod(F.xxhash64(*[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in key]), F.lit(buckets))
-    incoming = changes.withColumn("bucket", bucket.cast("int"))
+    parts = ", ".join(f"coalesce(CAST({quote(k)} AS STRING), {literal(chr(0))})" for k in key)
+    incoming = changes.selectExpr("*", f"CAST(pmod(xxhash64({parts}), {int(buckets)}) AS INT) AS bucket")
     columns = changes.columns
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*columns, F.col("bucket").cast("int"))
+        current = spark.read.parquet(path).selectExpr(*[quote(c) for c in columns], "CAST(bucket AS INT) AS bucket")
         touched = incoming.select("bucket").distinct()
         cond = None
         for k in key:
