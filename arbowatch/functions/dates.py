@@ -41,8 +41,9 @@ def epi_year(d: str) -> str:
 
 
 def month_name(d: str, names: tuple[str, ...] = MONTH_NAMES_PT) -> str:
-    """Full month name of ``d`` from ``names`` (January first)."""
-    return f"element_at(array({', '.join(literal(n) for n in names)}), month({d}))"
+    """Full month name of ``d`` from ``names`` (January first); null for a null date."""
+    branches = " ".join(f"WHEN {i} THEN {literal(n)}" for i, n in enumerate(names, start=1))
+    return f"(CASE month({d}) {branches} END)"
 
 
 def days_between(later: str, earlier: str) -> str:

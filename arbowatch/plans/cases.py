@@ -190,3 +190,114 @@ def case_calendar(cases: DataFrame) -> DataFrame:
 def case_labels(cases: DataFrame) -> DataFrame:
     """The six coded fields beside their labels."""
     return cases.select(*CASE_LABEL_COLUMNS)
+
+
+# --- reference SQL -----------------------------------------------------------
+# DuckDB SQL stating the same case table over the raw input tables (views
+# named after them).  Tests run report SQL built on it and compare results.
+
+def _duck_clean(c: str) -> str:
+    blanks = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+    return f"nullif(nullif(trim({c}, {blanks}), ''), 'NA')"
+
+
+def _duck_date(c: str) -> str:
+    parsed = (f"CAST(coalesce(try_strptime({c}, '%Y-%m-%d'), try_strptime({c}, '%Y/%m/%d'), "
+              f"try_strptime({c}, '%Y%m%d')) AS DATE)")
+    return f"(CASE WHEN year({parsed}) >= 1 THEN {parsed} END)"
+
+
+def _duck_week(d: str) -> str:
+    return f"CAST((dayofyear({d} + CAST(3 - dayofweek({d}) AS INTEGER)) - 1) // 7 + 1 AS INTEGER)"
+
+
+def _duck_case(code: str, book) -> str:
+    return "(CASE " + code + " " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in book) + " END)"
+
+
+_LEGACY_TEXT = ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" for c in (
+        "rec_no", "extract_year", "nu_notific", "tp_not", "id_agravo", "dt_notific", "nu_ano", "sg_uf_not",
+        "id_municip", "id_unidade", "dt_sin_pri", "nu_idade_n", "cs_sexo", "cs_gestant", "cs_raca",
+        "cs_escol_n", "sg_uf", "id_mn_resi", "classi_fin", "criterio", "tpautocto", "evolucao", "dt_obito",
+        "dt_encerra", "dt_digita")
+)
+_RECENT_TEXT = "CAST(extract_year AS VARCHAR) AS extract_year, " + ", ".join(
+    f"{_duck_clean(c)} AS {c}" for c in (
+        "nu_notific", "tp_not", "id_agravo", "dt_notific", "sg_uf_not", "id_municip", "id_unidade", "nu_ano",
+        "id_mn_resi", "sg_uf", "cs_zona", "cs_sexo", "nu_idade_n", "cs_raca", "cs_gestant", "dt_sin_pri",
+        "dt_invest", "criterio", "classi_fin", "tpautocto", "evolucao", "dt_obito", "dt_encerra", "dt_digita",
+        "ds_obs")
+)
+_AGE_VALUE = "try_cast(trim(substring(u.nu_idade_n, 2, 3)) AS DOUBLE)"
+_AGE_YEARS = (f"(CASE substring(u.nu_idade_n, 1, 1) WHEN '1' THEN {_AGE_VALUE} / 8760.0 WHEN '2' THEN "
+              f"{_AGE_VALUE} / 365.0 WHEN '3' THEN {_AGE_VALUE} / 12.0 WHEN '4' THEN {_AGE_VALUE} END)")
+
+
+def _duck_band(x: str, uppers) -> str:
+    labels = ages.AGE_BAND_LABELS
+    whens = " ".join(f"WHEN {x} <= {b} THEN '{label}'" for b, label in zip(uppers, labels))
+    return f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN NULL {whens} ELSE '{labels[-1]}' END)"
+
+
+UNIFIED_SQL = f"""
+legacy AS (SELECT {_LEGACY_TEXT} FROM notif_legacy),
+recent AS (SELECT {_RECENT_TEXT} FROM notif_recent),
+unified AS (SELECT * FROM legacy UNION ALL BY NAME SELECT * FROM recent)
+"""
+
+CASES_SQL = "WITH " + UNIFIED_SQL + f""",
+joined AS (
+  SELECT u.*, m1.municipio AS residence, m2.municipio AS notifying_area, f.no_unidade AS facility_name,
+    substring(u.nu_idade_n, 1, 1) AS age_unit, {_AGE_VALUE} AS age_value, {_AGE_YEARS} AS age_years,
+    (CASE WHEN substring(u.nu_idade_n, 1, 1) = '4' THEN {_AGE_VALUE} END) AS age_whole_years,
+    {_duck_date('u.dt_sin_pri')} AS onset_date, {_duck_date('u.dt_notific')} AS notified_date,
+    {_duck_date('u.dt_encerra')} AS closure_date, upper(m1.municipio) AS area,
+    {_duck_case('u.cs_gestant', codebooks.PREGNANCY)} AS gestation_label,
+    {_duck_case('u.classi_fin', codebooks.CLASSIFICATION)} AS classification_label,
+    {_duck_case('u.criterio', codebooks.CRITERION)} AS criterion_label,
+    {_duck_case('u.cs_raca', codebooks.RACE)} AS race_label,
+    {_duck_case('u.tpautocto', codebooks.AUTOCHTHONY)} AS autochthony_label,
+    {_duck_case('u.evolucao', codebooks.OUTCOME)} AS outcome_label
+  FROM unified u
+  LEFT JOIN municipalities m1 ON CAST(m1.id_mn_resi AS VARCHAR) = u.id_mn_resi
+  LEFT JOIN municipalities m2 ON CAST(m2.id_mn_resi AS VARCHAR) = u.id_municip
+  LEFT JOIN facilities f ON CAST(f.id_unidade AS VARCHAR) = u.id_unidade
+  WHERE u.sg_uf_not = '25'
+),
+cases AS (
+  SELECT *,
+    {_duck_band('age_years', ages.AGE_BAND_UPPER)} AS age_band,
+    {_duck_band('age_whole_years', (0,) + ages.AGE_BAND_UPPER[1:])} AS age_band_whole,
+    list_extract([{', '.join(repr(m) for m in dates.MONTH_NAMES_PT)}], month(onset_date)) AS onset_month,
+    {_duck_week('onset_date')} AS onset_week, {_duck_week('notified_date')} AS notified_week,
+    CAST(year(onset_date) AS INTEGER) AS onset_year, CAST(year(notified_date) AS INTEGER) AS notified_year,
+    CAST(year(onset_date + CAST(3 - dayofweek(onset_date) AS INTEGER)) AS INTEGER) AS onset_epi_year,
+    CAST(closure_date - notified_date AS INTEGER) AS closure_days,
+    CASE WHEN closure_date IS NULL OR notified_date IS NULL THEN '{CLOSURE_UNKNOWN}'
+         WHEN closure_date - notified_date <= {CLOSURE_LIMIT_DAYS} THEN '{CLOSURE_TIMELY}'
+         ELSE '{CLOSURE_LATE}' END AS closure_class
+  FROM joined
+)
+"""
+
+
+def duck_round(x: str, digits: int) -> str:
+    """DuckDB text of the half-to-even rounding used by the library."""
+    p = f"{float(10 ** digits)!r}"
+    lo, hi = f"(floor(({x}) * {p}) / {p})", f"(ceil(({x}) * {p}) / {p})"
+    return (f"(CASE WHEN ({x}) IS NULL THEN NULL WHEN ({x}) - {lo} < {hi} - ({x}) OR (({x}) - {lo} = {hi} - ({x}) "
+            f"AND CAST(floor(({x}) * {p}) AS BIGINT) % 2 = 0) THEN {lo} ELSE {hi} END)")
+
+
+CASE_AGES_SQL = CASES_SQL + "SELECT " + ", ".join(CASE_AGE_COLUMNS) + " FROM cases"
+CASE_CALENDAR_SQL = CASES_SQL + "SELECT " + ", ".join(CASE_CALENDAR_COLUMNS) + " FROM cases"
+CASE_LABELS_SQL = CASES_SQL + "SELECT " + ", ".join(CASE_LABEL_COLUMNS) + " FROM cases"
+UNIFY_EXTRACTS_SQL = "WITH " + UNIFIED_SQL + "SELECT * FROM unified"
+LAND_LEGACY_EXTRACTS_SQL = "WITH " + UNIFIED_SQL + "SELECT * FROM legacy"
+LAND_RECENT_EXTRACTS_SQL = (
+    "WITH " + UNIFIED_SQL + "SELECT nu_notific, extract_year, tp_not, id_agravo, dt_notific, sg_uf_not, id_municip, "
+    "id_unidade, nu_ano, id_mn_resi, sg_uf, cs_zona, cs_sexo, nu_idade_n, cs_raca, cs_gestant, dt_sin_pri, dt_invest, "
+    "criterio, classi_fin, tpautocto, evolucao, dt_obito, dt_encerra, dt_digita, ds_obs FROM recent"
+)
+REFRESH_EXTRACT_YEAR_SQL = "WITH " + UNIFIED_SQL + "SELECT extract_year, count(*) AS rows FROM unified GROUP BY 1"

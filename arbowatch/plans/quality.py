@@ -20,6 +20,7 @@ from arbowatch.functions.bands import (
 from arbowatch.functions.codebooks import DEATH_LABELS, PREGNANT_LABELS, in_labels
 from arbowatch.functions.numeric import percent_text, round_half_even, share_percent
 from arbowatch.operators.crosstab import count_by
+from arbowatch.plans.cases import CASES_SQL, duck_round
 
 # Value that marks a field as unknown for completeness.
 UNKNOWN_SENTINELS = ("Ignorado",)
@@ -209,3 +210,89 @@ def closure_by_year(cases: DataFrame) -> DataFrame:
         "notified_year", "closure_class", "n",
         f"{share_percent('n', 'sum(n) OVER (PARTITION BY notified_year)')} AS share",
     )
+
+
+# --- reference SQL (DuckDB, over the raw input tables) ----------------------
+
+def _duck_grade(x: str, thresholds, floor_grade: str, null_grade: str | None) -> str:
+    whens = " ".join(f"WHEN {x} >= {m} THEN '{g}'" for m, g in thresholds)
+    on_null = f"'{null_grade}'" if null_grade else "NULL"
+    return f"CASE WHEN {x} IS NULL THEN {on_null} {whens} ELSE '{floor_grade}' END"
+
+
+def _complete(c: str, text: bool) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '' AND {c} <> 'Ignorado')" if text else f"({c} IS NOT NULL)"
+
+
+def _completeness_sql(group: list[str]) -> str:
+    keys = ", ".join(group)
+    sel = (keys + ", ") if group else ""
+    shares = ", ".join(f"100.0 * count_if({_complete(c, t)}) / count(*) AS {n}" for n, c, t in COMPLETENESS_FIELDS)
+    names = ", ".join(n for n, _, _ in COMPLETENESS_FIELDS)
+    r = duck_round("raw", 1)
+    return CASES_SQL + f""", agg AS (SELECT {sel}{shares} FROM cases {'GROUP BY ' + keys if group else ''}),
+long AS (UNPIVOT agg ON {names} INTO NAME variable VALUE raw)
+SELECT {sel}variable, {r} AS completeness,
+  {_duck_grade(r, COMPLETENESS_GRADES, COMPLETENESS_FLOOR_GRADE, COMPLETENESS_FLOOR_GRADE)} AS grade FROM long"""
+
+
+_LATE = "CASE WHEN onset_date IS NOT NULL AND notified_date IS NOT NULL AND notified_date - onset_date > 60 THEN 1 ELSE 0 END"
+_FLAGS_WRITTEN = {
+    "flag_pregnant_male": "CAST(cs_sexo = 'Masculino' AND gestation_label = '1' AS INTEGER)",
+    "flag_death_no_date": "CASE WHEN coalesce(outcome_label IN ('2', '3'), FALSE) AND (dt_obito IS NULL OR dt_obito = '') THEN 1 ELSE 0 END",
+    "flag_late_notification": _LATE,
+}
+_PREG = ", ".join(f"'{v}'" for v in PREGNANT_LABELS)
+_DEATH = ", ".join(f"'{v}'" for v in DEATH_LABELS)
+_FLAGS_INTENDED = {
+    "flag_pregnant_male": f"CASE WHEN cs_sexo IS NULL OR gestation_label IS NULL THEN NULL WHEN cs_sexo = 'M' AND gestation_label IN ({_PREG}) THEN 1 ELSE 0 END",
+    "flag_death_no_date": f"CASE WHEN coalesce(outcome_label IN ({_DEATH}), FALSE) AND (dt_obito IS NULL OR dt_obito = '') THEN 1 ELSE 0 END",
+    "flag_late_notification": _LATE,
+}
+
+
+def _flags_sql(flags: dict) -> str:
+    return CASES_SQL + "SELECT nu_notific, id_mn_resi, " + ", ".join(
+        f"CAST({sql} AS INTEGER) AS {k}" for k, sql in flags.items()) + " FROM cases"
+
+
+def _scorecard_sql(flags: dict) -> str:
+    aggs = ", ".join(
+        f"100.0 * (1.0 - CAST(coalesce(sum({flags[col]}), 0) AS DOUBLE) / nullif(count(*), 0)) AS {rule}"
+        for rule, col in CONSISTENCY_RULES)
+    names = ", ".join(rule for rule, _ in CONSISTENCY_RULES)
+    r = duck_round("raw", 1)
+    return CASES_SQL + f""", agg AS (SELECT {aggs} FROM cases),
+long AS (UNPIVOT agg ON {names} INTO NAME rule VALUE raw)
+SELECT rule, {r} AS consistency, {_duck_grade(r, CONSISTENCY_GRADES, CONSISTENCY_FLOOR_GRADE, None)} AS grade FROM long"""
+
+
+BASIC_COMPLETENESS_SQL = CASES_SQL + """SELECT 100.0 * count(age_years) / count(*) AS comp_idade,
+  100.0 * count(cs_sexo) / count(*) AS comp_sexo, 100.0 * count(gestation_label) / count(*) AS comp_gestante FROM cases"""
+COMPLETENESS_SCORECARD_SQL = _completeness_sql([])
+COMPLETENESS_BY_YEAR_SQL = _completeness_sql(["notified_year"])
+CONSISTENCY_FLAGS_SQL = _flags_sql(_FLAGS_WRITTEN)
+CONSISTENCY_FLAGS_INTENDED_SQL = _flags_sql(_FLAGS_INTENDED)
+CONSISTENCY_SCORECARD_SQL = _scorecard_sql(_FLAGS_WRITTEN)
+CONSISTENCY_SCORECARD_INTENDED_SQL = _scorecard_sql(_FLAGS_INTENDED)
+IMPLAUSIBLE_COUNT_SQL = CASES_SQL + (
+    "SELECT count(*) AS cases FROM cases WHERE age_years < 0 OR (cs_sexo = 'M' AND gestation_label <> 'NA')")
+IMPLAUSIBLE_COUNT_INTENDED_SQL = CASES_SQL + (
+    f"SELECT count(*) AS cases FROM cases WHERE age_years < 0 OR (cs_sexo = 'M' AND gestation_label IN ({_PREG}))")
+OUT_OF_PERIOD_SQL = CASES_SQL + """, per AS (SELECT onset_year, count(*) AS cases FROM cases
+  WHERE onset_year BETWEEN 1930 AND 2015 GROUP BY 1)
+SELECT onset_year, FALSE AS is_total, cases FROM per
+UNION ALL SELECT NULL, TRUE, CAST(coalesce(sum(cases), 0) AS BIGINT) FROM per"""
+_ANOMALY = "(onset_date IS NULL OR notified_date IS NULL OR onset_year < 2015 OR onset_date > notified_date)"
+DATE_ANOMALIES_SQL = CASES_SQL + (
+    f"SELECT nu_notific, id_mn_resi, dt_sin_pri, dt_notific, onset_date, notified_date FROM cases WHERE {_ANOMALY}")
+DATE_ANOMALY_RATE_SQL = CASES_SQL + f"""SELECT count_if({_ANOMALY}) AS anomalies,
+  {duck_round(f'100.0 * count_if({_ANOMALY}) / nullif(count(*), 0)', 2)} AS percent FROM cases"""
+CLOSURE_CLASS_SQL = CASES_SQL + (
+    "SELECT nu_notific, id_mn_resi, notified_date, closure_date, closure_days, closure_class FROM cases")
+CLOSURE_TABLE_SQL = CASES_SQL + f""", counts AS (SELECT closure_class, count(*) AS n FROM cases GROUP BY 1),
+tot AS (SELECT coalesce(sum(n), 0)::BIGINT AS total FROM counts)
+SELECT closure_class, n, printf('%.1f%%', {duck_round('100.0 * n / total', 1)}) AS percent FROM counts, tot
+UNION ALL SELECT 'Total', total, '100.0%' FROM tot"""
+CLOSURE_BY_YEAR_SQL = CASES_SQL + """, counts AS (SELECT notified_year, closure_class, count(*) AS n FROM cases GROUP BY ALL)
+SELECT notified_year, closure_class, n, 100.0 * n / sum(n) OVER (PARTITION BY notified_year) AS share FROM counts"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arbowatch.operators.crosstab import count_by, crosstab_long
 from arbowatch.operators.frequency import frequency_table
+from arbowatch.plans.cases import CASES_SQL, duck_round
 
 
 def total_notifications(cases: DataFrame) -> DataFrame:
@@ -96,3 +97,44 @@ def residence_notifying_flow(cases: DataFrame) -> DataFrame:
 def residents_elsewhere(cases: DataFrame) -> DataFrame:
     """Cases whose residence matched no municipality, by residence state and code."""
     return count_by(cases.where("residence IS NULL"), "sg_uf", "id_mn_resi")
+
+
+# --- reference SQL (DuckDB, over the raw input tables) ----------------------
+
+
+def _crosstab_sql(row: str, col: str) -> str:
+    return CASES_SQL + f""", pairs AS (
+  SELECT CAST({row} AS VARCHAR) AS row_value, CAST({col} AS VARCHAR) AS col_value, count(*) AS cases
+  FROM cases GROUP BY ALL)
+SELECT row_value, col_value, FALSE AS row_total, FALSE AS col_total, cases FROM pairs
+UNION ALL SELECT row_value, NULL, FALSE, TRUE, sum(cases)::BIGINT FROM pairs GROUP BY row_value
+UNION ALL SELECT NULL, col_value, TRUE, FALSE, sum(cases)::BIGINT FROM pairs GROUP BY col_value
+UNION ALL SELECT NULL, NULL, TRUE, TRUE, coalesce(sum(cases), 0)::BIGINT FROM pairs"""
+
+
+def _count_sql(*keys: str, where: str = "TRUE") -> str:
+    return CASES_SQL + f"SELECT {', '.join(keys)}, count(*) AS cases FROM cases WHERE {where} GROUP BY ALL"
+
+
+TOTAL_NOTIFICATIONS_SQL = CASES_SQL + "SELECT count(*) AS cases FROM cases"
+PREGNANCY_BY_SEX_SQL = _crosstab_sql("gestation_label", "cs_sexo")
+AGE_BAND_BY_SEX_SQL = _crosstab_sql("age_band", "cs_sexo")
+TYPE_BY_RACE_SQL = _crosstab_sql("tp_not", "race_label")
+TYPE_BY_AUTOCHTHONY_SQL = _crosstab_sql("tp_not", "autochthony_label")
+CRITERION_BY_CLASSIFICATION_SQL = _crosstab_sql("criterion_label", "classification_label")
+TYPE_BY_OUTCOME_SQL = _crosstab_sql("tp_not", "outcome_label")
+WEEK_BY_YEAR_ALL_SQL = _count_sql("onset_week", "onset_year")
+YEAR_AGREEMENT_SQL = _count_sql("notified_year", "onset_year")
+AGE_BAND_BY_YEAR_SQL = _count_sql("onset_year", "age_band")
+CLASSIFICATION_BY_YEAR_SQL = _count_sql("onset_year", "classification_label")
+FACILITY_COUNTS_SQL = _count_sql("id_unidade", "facility_name", "onset_year")
+NOTIFYING_AREA_RANKING_SQL = _count_sql("id_municip", "notifying_area")
+RESIDENCE_NOTIFYING_FLOW_SQL = CASES_SQL + (
+    "SELECT id_mn_resi, id_municip, id_mn_resi = id_municip AS same_place, count(*) AS cases FROM cases GROUP BY ALL")
+RESIDENTS_ELSEWHERE_SQL = _count_sql("sg_uf", "id_mn_resi", where="residence IS NULL")
+FREQUENCY_TABLE_SQL = CASES_SQL + f""", counts AS (SELECT outcome_label AS value, count(*) AS cases FROM cases GROUP BY 1),
+tot AS (SELECT coalesce(sum(cases), 0)::BIGINT AS n FROM counts),
+rows_ AS (
+  SELECT value, FALSE AS is_total, cases, 100.0 * cases / n AS percent FROM counts, tot
+  UNION ALL SELECT NULL, TRUE, n, 100.0 FROM tot)
+SELECT value, is_total, cases, percent, printf('%.1f%%', {duck_round('percent', 1)}) AS percent_text FROM rows_"""

@@ -10,6 +10,7 @@ from arbowatch.functions.numeric import rate_per, round_half_even
 from arbowatch.operators.control import baseline_limits, control_chart
 from arbowatch.operators.crosstab import count_by, pivot_counts
 from arbowatch.operators.rowstats import AMODAL, row_statistics
+from arbowatch.plans.cases import CASES_SQL, duck_round
 
 FIRST_YEAR = 2016
 LAST_YEAR = 2024
@@ -133,3 +134,74 @@ def notification_delay_stats(cases: DataFrame) -> DataFrame:
         F.expr("stddev_samp(delay) AS sd_days"),
         F.expr("CAST(median(delay) AS DOUBLE) AS median_days"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw input tables) ----------------------
+
+_POP_SQL = "CASE WHEN onset_year BETWEEN 2016 AND 2021 THEN 3766528 WHEN onset_year BETWEEN 2022 AND 2024 THEN 3974687 END"
+_WEEKLY_SQL = CASES_SQL + """, weekly AS (
+  SELECT onset_year, onset_week, count(*) AS cases FROM cases WHERE onset_year BETWEEN 2016 AND 2024 GROUP BY ALL),
+base AS (
+  SELECT onset_week, avg(cases) AS mean, stddev_samp(cases) AS sd FROM weekly WHERE onset_year BETWEEN 2016 AND 2023
+  GROUP BY 1)
+"""
+
+ANNUAL_SERIES_SQL = CASES_SQL + (
+    "SELECT CAST(date_trunc('year', onset_date) AS DATE) AS year_start, count(*) AS cases FROM cases "
+    "WHERE onset_year >= 2016 GROUP BY 1")
+ANNUAL_INCIDENCE_SQL = CASES_SQL + f""", counts AS (
+  SELECT onset_year, count(*) AS cases FROM cases WHERE onset_year BETWEEN 2016 AND 2024 GROUP BY 1)
+SELECT onset_year, cases, CAST({_POP_SQL} AS BIGINT) AS population,
+  {duck_round(f'cases / CAST({_POP_SQL} AS DOUBLE) * 100000.0', 1)} AS incidence FROM counts"""
+WEEKLY_COUNTS_SQL = _WEEKLY_SQL + "SELECT * FROM weekly"
+WEEK_BY_YEAR_SQL = _WEEKLY_SQL + "SELECT onset_week, " + ", ".join(
+    f"CAST(coalesce(sum(cases) FILTER (WHERE onset_year = {y}), 0) AS BIGINT) AS y{y}" for y in STUDY_YEARS
+) + " FROM weekly GROUP BY 1"
+WEEKLY_BASELINE_SQL = _WEEKLY_SQL + """SELECT onset_week, mean, sd, mean + 2 * sd AS upper,
+  CASE WHEN mean - 2 * sd < 0 THEN 0.0 ELSE mean - 2 * sd END AS lower FROM base"""
+CONTROL_CHART_SQL = _WEEKLY_SQL + """SELECT b.onset_week, mean, sd, mean + 2 * sd AS upper,
+  CASE WHEN mean - 2 * sd < 0 THEN 0.0 ELSE mean - 2 * sd END AS lower, w.cases AS current
+FROM base b LEFT JOIN weekly w ON w.onset_week = b.onset_week AND w.onset_year = 2024"""
+CONTROL_CHART_FILLED_SQL = CASES_SQL + """, weekly AS (
+  SELECT onset_year, onset_week, count(*) AS cases FROM cases WHERE onset_year BETWEEN 2016 AND 2024 GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS d),
+cal AS (SELECT DISTINCT CAST(year(d) AS INTEGER) AS onset_year,
+  CAST((dayofyear(d + CAST(3 - dayofweek(d) AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS onset_week FROM days),
+filled AS (SELECT c.onset_year, c.onset_week, coalesce(w.cases, 0) AS cases FROM cal c
+  LEFT JOIN weekly w USING (onset_year, onset_week)),
+base AS (SELECT onset_week, avg(cases) AS mean, stddev_samp(cases) AS sd FROM filled
+  WHERE onset_year BETWEEN 2016 AND 2023 GROUP BY 1)
+SELECT b.onset_week, mean, sd, mean + 2 * sd AS upper,
+  CASE WHEN mean - 2 * sd < 0 THEN 0.0 ELSE mean - 2 * sd END AS lower, CAST(f.cases AS BIGINT) AS current
+FROM base b LEFT JOIN filled f ON f.onset_week = b.onset_week AND f.onset_year = 2024"""
+WEEKLY_COUNTS_EPI_YEAR_SQL = CASES_SQL + (
+    "SELECT onset_epi_year AS epi_year, onset_week, count(*) AS cases FROM cases "
+    "WHERE onset_epi_year BETWEEN 2016 AND 2024 GROUP BY ALL")
+MONTHLY_ONSET_COUNTS_SQL = CASES_SQL + (
+    "SELECT onset_year, CAST(month(onset_date) AS INTEGER) AS month, onset_month AS month_name, count(*) AS cases "
+    "FROM cases WHERE onset_date IS NOT NULL GROUP BY ALL")
+NOTIFICATION_DELAY_STATS_SQL = CASES_SQL + """SELECT notified_year, count(*) AS n,
+  avg(notified_date - onset_date) AS mean_days, stddev_samp(notified_date - onset_date) AS sd_days,
+  CAST(median(notified_date - onset_date) AS DOUBLE) AS median_days
+FROM cases WHERE onset_date IS NOT NULL AND notified_date IS NOT NULL GROUP BY 1"""
+_MEAN = duck_round("avg(value)", 1)
+_SD = duck_round("stddev_samp(value)", 1)
+INDICATOR_STATISTICS_SQL = CASES_SQL + f""", annual AS (
+  SELECT onset_year, count(*) AS cases FROM cases WHERE onset_year BETWEEN 2016 AND 2024 GROUP BY 1),
+inc AS (SELECT onset_year, CAST(cases AS DOUBLE) AS cases, CAST({_POP_SQL} AS DOUBLE) AS population,
+  {duck_round(f'cases / CAST({_POP_SQL} AS DOUBLE) * 100000.0', 1)} AS incidence FROM annual),
+long AS (UNPIVOT inc ON cases, population, incidence INTO NAME indicator VALUE value),
+freq AS (SELECT indicator, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY ALL),
+top AS (SELECT indicator, max(n) AS top FROM freq GROUP BY 1),
+modes AS (SELECT f.indicator, count(*) AS winners, max(t.top) AS top, min(f.value) AS v
+  FROM freq f JOIN top t ON f.indicator = t.indicator AND f.n = t.top GROUP BY 1),
+stats AS (SELECT indicator, {_MEAN} AS mean, CAST(median(value) AS DOUBLE) AS median, {_SD} AS sd FROM long GROUP BY 1),
+ind AS (SELECT unnest(['cases', 'population', 'incidence']) AS indicator)
+SELECT ind.indicator, """ + ", ".join(
+    f"max(CASE WHEN l.onset_year = {y} THEN l.value END) AS y{y}" for y in STUDY_YEARS
+) + f""", max(s.mean) AS mean, max(s.median) AS median,
+  coalesce(max(CASE WHEN m.winners = 1 AND m.top > 1 THEN
+    CASE WHEN m.v = floor(m.v) THEN CAST(CAST(m.v AS BIGINT) AS VARCHAR) ELSE CAST(m.v AS VARCHAR) END END), 'Amodal') AS mode,
+  max(s.sd) AS sd, max({duck_round('s.sd / nullif(s.mean, 0) * 100.0', 1)}) AS cv
+FROM ind LEFT JOIN long l ON l.indicator = ind.indicator LEFT JOIN stats s ON s.indicator = ind.indicator
+LEFT JOIN modes m ON m.indicator = ind.indicator GROUP BY ind.indicator"""
