@@ -23,9 +23,13 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set for local sessions if unset."""
+    """The shared checkpoint folder of the session, set for local sessions if unset.
+
+    The configured folder is returned, not the per-application subfolder
+    Spark creates inside it, so stores outlive one application.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)

@@ -11,6 +11,7 @@ returning what they wrote.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from arbowatch.plans import audit, cases as case_plans, geography, quality, tabl
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
+from arbowatch.streaming.weekly import run_weekly_counts_stream
 
 
 # Case-table plans already built in this process, per session and input
@@ -438,3 +440,71 @@ def publish_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _store(spark, data_dir, "case_table")
     store.write_partitioned(numbered, path, ["onset_year"], replace_all=True)
     return store.read_partitioned(spark, path, numbered.columns, {"onset_year": "int"})
+
+
+def weekly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts maintained by a restartable stream over the extract files."""
+    return run_weekly_counts_stream(spark, data_dir, _store(spark, data_dir, "weekly_counts_stream"))
+
+
+# Reports written at the same time by ``publish_reports``.
+PUBLISH_PARALLELISM = 4
+
+
+# Reports saved by ``publish_reports``: output name and the plan building it
+# from the published case table (and, for maps, the area inputs).
+def _report_plans(cases: DataFrame, areas: DataFrame, populations: DataFrame, boundaries: DataFrame) -> dict:
+    incidence = geography.area_incidence(cases, areas, populations)
+    return {
+        "pregnancy_by_sex": tables.pregnancy_by_sex(cases),
+        "age_band_by_sex": tables.age_band_by_sex(cases),
+        "type_by_race": tables.type_by_race(cases),
+        "type_by_autochthony": tables.type_by_autochthony(cases),
+        "criterion_by_classification": tables.criterion_by_classification(cases),
+        "type_by_outcome": tables.type_by_outcome(cases),
+        "annual_series": trends.annual_series(cases),
+        "annual_incidence": trends.annual_incidence(cases),
+        "indicator_statistics": trends.indicator_statistics(trends.annual_incidence(cases)),
+        "week_by_year": trends.week_by_year(cases),
+        "control_chart": trends.control_chart_weekly(cases),
+        "area_ranking": geography.area_ranking(cases),
+        "area_count_bands": geography.area_count_bands(cases, boundaries),
+        "area_by_classification": geography.area_by_classification(cases, areas),
+        "probable_by_area": geography.probable_by_area(cases),
+        "area_incidence": incidence,
+        "area_incidence_bands": geography.area_incidence_bands(incidence, boundaries),
+        "completeness_scorecard": quality.completeness_scorecard(cases),
+        "consistency_scorecard": quality.consistency_scorecard(cases),
+        "closure_table": quality.closure_table(cases),
+        "out_of_period": quality.out_of_period(cases),
+        "date_anomaly_rate": quality.date_anomaly_rate(cases),
+    }
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the case table, then save every report from it; returns (report, rows, path).
+
+    Reports read the published table, so each is a narrow scan of the
+    columns it needs rather than a rebuild from the extracts.  Each output
+    is replaced as a whole on every run.
+    """
+    published = publish_case_table(spark, data_dir)
+    reports = _report_plans(published, _areas(spark, data_dir), _populations(spark, data_dir),
+                            _boundaries(spark, data_dir))
+    def save(item):
+        name, df = item
+        path = _store(spark, data_dir, f"reports/{name}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).agg(F.expr("count(1) AS rows")).selectExpr(
+            f"'{name}' AS report", "rows", f"'{path}' AS path")
+
+    # Reports are small jobs over one table; running a few at a time keeps
+    # the cluster busy while each one is planned.
+    with ThreadPoolExecutor(max_workers=PUBLISH_PARALLELISM) as pool:
+        saved = list(pool.map(save, reports.items()))
+    summaries = [published.agg(F.expr("count(1) AS rows")).selectExpr(
+        "'case_table' AS report", "rows", f"'{_store(spark, data_dir, 'case_table')}' AS path")] + saved
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out

@@ -1 +1,74 @@
-"""Weekly case counts kept current while extract rows arrive (placeholder)."""
+"""Weekly case counts kept current while extract rows arrive as a stream.
+
+Both extract families are read as file streams, landed and stacked exactly
+as in batch, joined to the (static, size-checked) lookups, and counted per
+(onset year, onset week).  There is no watermark: a row that arrives late
+for a past week still counts, and the aggregation state stays small because
+its keys are bounded by the study years times 53 weeks.  Each micro-batch
+rewrites the whole, small result table, so re-running a batch after a stop
+gives the same table, and the checkpoint makes a restart continue with the
+rows not yet counted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from arbowatch.plans import cases as case_plans
+from arbowatch.plans.trends import STUDY_YEARS, weekly_counts
+from arbowatch.sources.lookups import load_facilities, load_municipalities
+from arbowatch.sources.tables import FACILITIES, LEGACY_EXTRACTS, MUNICIPALITIES, RECENT_EXTRACTS, read_table, table_path
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (one file or a folder of files) read as a file stream.
+
+    The path is given as a pattern so that a single file and a folder that
+    keeps receiving files are read alike.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(data_dir, name) + "*")
+
+
+def weekly_counts_stream_plan(legacy: DataFrame, recent: DataFrame, municipalities_raw: DataFrame,
+                              facilities_raw: DataFrame, years=STUDY_YEARS) -> DataFrame:
+    """Streaming aggregation of state cases per (onset year, onset week)."""
+    unified = case_plans.landed_extracts(legacy, recent)
+    joined = case_plans.attach_lookups(
+        case_plans.state_cases(unified), load_municipalities(municipalities_raw), load_facilities(facilities_raw)
+    )
+    return weekly_counts(case_plans.derive_fields(joined), years)
+
+
+def run_weekly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every extract row that has arrived, then return the current counts.
+
+    ``output_dir`` holds the checkpoint and the result table; running again
+    after new files arrive (or after a stop) counts only the new rows.
+    """
+    counts = weekly_counts_stream_plan(
+        stream_table(spark, data_dir, LEGACY_EXTRACTS, max_files_per_trigger),
+        stream_table(spark, data_dir, RECENT_EXTRACTS, max_files_per_trigger),
+        read_table(spark, data_dir, MUNICIPALITIES),
+        read_table(spark, data_dir, FACILITIES),
+    )
+    result_path = f"{output_dir.rstrip('/')}/counts"
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(result_path)
+
+    query = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{output_dir.rstrip('/')}/checkpoint")
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(result_path).select("onset_year", "onset_week", "cases")
