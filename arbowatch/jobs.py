@@ -72,12 +72,16 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def build_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared case table, numbered, with every derived field."""
-    return case_plans.number_cases(_cases(spark, data_dir, with_position=True))
+    inp = Inputs(spark, data_dir)
+    joined = case_plans.joined_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities, with_position=True)
+    return case_plans.derive_fields(case_plans.number_cases(joined))
 
 
 def case_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """State cases numbered 1..N with residence, notifying area and facility names."""
-    return case_plans.case_lookups(build_case_table(spark, data_dir))
+    inp = Inputs(spark, data_dir)
+    joined = case_plans.joined_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities, with_position=True)
+    return case_plans.case_lookups(case_plans.number_cases(joined))
 
 
 def case_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +387,7 @@ def latest_notification_version(spark: SparkSession, data_dir: str) -> DataFrame
     """One current record per notification key, upserted into its store."""
     merged = audit.latest_notification_version(case_plans.state_cases(_unified(spark, data_dir)))
     return store.upsert(spark, merged, _store(spark, data_dir, "notification_versions"),
-                        list(audit.NOTIFICATION_KEY))
+                        list(audit.NOTIFICATION_KEY), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 # --- ingestion and stores ---------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from arbowatch.functions import quote
 
 # Rows of source position per block; a block is numbered inside one task.
-DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 
 def sequential_ids(

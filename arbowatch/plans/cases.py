@@ -129,20 +129,33 @@ def prepare_cases(
     with_position: bool = False,
 ) -> DataFrame:
     """The case table: state filter, three lookups and all derived fields."""
+    return derive_fields(joined_cases(legacy_raw, recent_raw, municipalities_raw, facilities_raw, state, with_position))
+
+
+def joined_cases(
+    legacy_raw: DataFrame,
+    recent_raw: DataFrame,
+    municipalities_raw: DataFrame,
+    facilities_raw: DataFrame,
+    state: str = DEFAULT_STATE,
+    with_position: bool = False,
+) -> DataFrame:
+    """State cases with their three lookups, before any field is derived."""
     unified = landed_extracts(legacy_raw, recent_raw, with_position)
-    cases = attach_lookups(
+    return attach_lookups(
         state_cases(unified, state),
         load_municipalities(municipalities_raw),
         load_facilities(facilities_raw),
     )
-    return derive_fields(cases)
 
 
 def number_cases(cases: DataFrame, id_col: str = "case_id") -> DataFrame:
     """Add ``case_id`` 1..N in source order (needs ``with_position`` rows).
 
     Rows multiplied by a repeated lookup code share a source position and
-    are ordered by the joined names.
+    are ordered by the joined names.  Number the joined rows before
+    ``derive_fields`` so the shuffle that numbers them carries only the
+    extract columns.
     """
     return sequential_ids(
         cases,

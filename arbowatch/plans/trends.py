@@ -50,7 +50,13 @@ def annual_incidence(cases: DataFrame, years=STUDY_YEARS, periods=STATE_POPULATI
 
 
 def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
-    """Annual indicators as rows with year columns plus summary statistics."""
+    """Annual indicators as rows with year columns plus summary statistics.
+
+    ``annual`` holds one row per year; it is checkpointed so the several
+    small aggregations over it read it once instead of each recomputing it
+    from the case table.
+    """
+    annual = annual.checkpoint()
     stack = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in INDICATORS)
     long = annual.selectExpr("onset_year", f"stack({len(INDICATORS)}, {stack}) AS (indicator, value)")
     stats = row_statistics(long, "indicator", "onset_year", "value", list(years), list(YEAR_COLUMNS))

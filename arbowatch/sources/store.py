@@ -66,7 +66,8 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
 
     Rows whose key appears in ``changes`` are replaced by the change rows;
     other rows stay.  The table is partitioned by a hash bucket of the key,
-    so only buckets that receive changes are rewritten, and the merged
+    so only buckets that receive changes are rewritten (size ``buckets`` to
+    the cluster's parallelism), and the merged
     buckets are checkpointed before the overwrite so the write never reads
     the files it replaces.
     """
