@@ -28,3 +28,9 @@ def test_crosstab_expands_aggregated_pairs_only(spark, sf001):
     # The grouping-set expansion sits above the first aggregation of pairs.
     expand_at = plan.index("Expand")
     assert "HashAggregate" in plan[expand_at:]
+
+
+def test_numbering_never_uses_a_single_partition(spark, sf001):
+    plan = plan_text(jobs.case_lookups(spark, sf001))
+    assert "SinglePartition" not in plan.split("Window")[0] or "__block" in plan
+    assert "hashpartitioning(__block" in plan

@@ -115,3 +115,14 @@ def test_matches_reference_sql(spark, sf001, duck, job, sql):
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
     expected = collections.Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert got == expected
+
+
+def test_case_lookups_numbering(spark, sf001, duck):
+    df = jobs.case_lookups(spark, sf001)
+    rows = df.collect()
+    assert sorted(r.case_id for r in rows) == list(range(1, len(rows) + 1))
+    got = collections.Counter(tuple(r)[1:] for r in rows)
+    expected = collections.Counter(duck.sql(cases.CASES_SQL + (
+        "SELECT rec_no, extract_year, nu_notific, id_mn_resi, residence, id_municip, notifying_area, id_unidade, "
+        "facility_name FROM cases")).fetchall())
+    assert got == expected
