@@ -68,6 +68,28 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
     return store_dir(spark, f"inputs-{tag}/{name}")
 
 
+# --- lookups ----------------------------------------------------------------
+
+def load_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality lookup as text codes with names, every line kept."""
+    return lookups.load_municipalities(Inputs(spark, data_dir).municipalities)
+
+
+def load_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility lookup as text codes with name, type and municipality."""
+    return lookups.load_facilities(Inputs(spark, data_dir).facilities)
+
+
+def load_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population per upper-cased municipality name."""
+    return _populations(spark, data_dir)
+
+
+def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality outlines with the upper-cased name as area key."""
+    return _boundaries(spark, data_dir)
+
+
 # --- case table -------------------------------------------------------------
 
 def build_case_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,15 @@ def load_boundaries(raw: DataFrame, name: str = "nm_mun") -> DataFrame:
     )
 
 
+# DuckDB SQL stating what each loader returns, used by the tests.
+LOAD_MUNICIPALITIES_SQL = "SELECT CAST(id_mn_resi AS VARCHAR) AS code, municipio AS name FROM municipalities"
+LOAD_FACILITIES_SQL = """SELECT CAST(id_unidade AS VARCHAR) AS facility_code, no_unidade AS facility_name,
+  tp_unidade AS facility_type, CAST(id_municip AS VARCHAR) AS municipality_code FROM facilities"""
+LOAD_POPULATIONS_SQL = "SELECT upper(nm_mun) AS area, CAST(populacao AS BIGINT) AS population FROM populations"
+LOAD_BOUNDARIES_SQL = """SELECT cd_mun, nm_mun, upper(nm_mun) AS area, sigla_uf, area_km2, geometry
+FROM boundaries"""
+
+
 def distinct_areas(boundaries: DataFrame) -> DataFrame:
     """The distinct area keys of the loaded boundary table."""
     return boundaries.select("area").distinct()

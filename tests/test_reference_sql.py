@@ -1,4 +1,7 @@
-"""Each analysis against its DuckDB reference SQL on the sf0.01 tables.
+"""Each analysis against its DuckDB reference SQL.
+
+Two data folders are used: the sf0.01 tables and ``odd``, a copy of the same
+tables with extra nulls, repeated rows and repeated lookup keys.
 
 Results are compared as multisets of rows, with doubles to 6 decimals.
 """
@@ -16,10 +19,15 @@ import pytest
 
 from arbowatch import jobs
 from arbowatch.plans import audit, cases, geography, quality, tables, trends
+from arbowatch.sources import lookups
 
 INPUTS = ("notif_legacy", "notif_recent", "municipalities", "facilities", "populations", "boundaries")
 
 PAIRS = [
+    (jobs.load_municipalities, lookups.LOAD_MUNICIPALITIES_SQL),
+    (jobs.load_facilities, lookups.LOAD_FACILITIES_SQL),
+    (jobs.load_populations, lookups.LOAD_POPULATIONS_SQL),
+    (jobs.load_boundaries, lookups.LOAD_BOUNDARIES_SQL),
     (jobs.case_ages, cases.CASE_AGES_SQL),
     (jobs.case_calendar, cases.CASE_CALENDAR_SQL),
     (jobs.case_labels, cases.CASE_LABELS_SQL),
@@ -99,17 +107,22 @@ def _norm(v):
     return v
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, test_data_root):
+    return os.path.join(test_data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(data_dir):
     con = duckdb.connect()
     for name in INPUTS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_matches_reference_sql(spark, sf001, duck, job, sql):
-    df = job(spark, sf001)
+def test_matches_reference_sql(spark, data_dir, duck, job, sql):
+    df = job(spark, data_dir)
     rel = duck.sql(sql)
     assert df.columns == rel.columns
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
@@ -117,8 +130,8 @@ def test_matches_reference_sql(spark, sf001, duck, job, sql):
     assert got == expected
 
 
-def test_case_lookups_numbering(spark, sf001, duck):
-    df = jobs.case_lookups(spark, sf001)
+def test_case_lookups_numbering(spark, data_dir, duck):
+    df = jobs.case_lookups(spark, data_dir)
     rows = df.collect()
     assert sorted(r.case_id for r in rows) == list(range(1, len(rows) + 1))
     got = collections.Counter(tuple(r)[1:] for r in rows)
