@@ -22,24 +22,33 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Folders created for local sessions that had no shared folder, per application.
+_LOCAL_FOLDERS: dict = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set for local sessions if unset.
 
     The configured folder is returned, not the per-application subfolder
     Spark creates inside it, so stores outlive one application.
+    ``spark.checkpoint.dir`` is fixed once the session starts, so a local
+    session without it gets a fresh folder through the context instead.
     """
     sc = spark.sparkContext
-    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF) or sc.getCheckpointDir()
+    current = (spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
+               or _LOCAL_FOLDERS.get(sc.applicationId))
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="arbowatch-checkpoints-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return sc.getCheckpointDir() or folder
+    _LOCAL_FOLDERS[sc.applicationId] = folder
+    return folder
 
 
 def store_dir(spark: SparkSession, name: str) -> str:

@@ -1,0 +1,25 @@
+"""Spreading rows that arrive in too few input splits.
+
+A scan yields one task per file split, and a Parquet file splits only at row
+group boundaries, so a large file written as one row group is read by a
+single task, and every narrow step fused with that scan (filters, lookups,
+derived fields) stays in that task.  On a cluster reading many files the
+scan already has far more splits than there are cores and nothing is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks when it has fewer.
+
+    ``min_partitions`` defaults to the session's default parallelism (its
+    total cores).  Spreading is a round-robin shuffle, so rows keep no order;
+    when the input already has enough splits ``df`` is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -17,6 +17,7 @@ from arbowatch.functions import ages, codebooks, dates, literal
 from arbowatch.functions.text import area_key
 from arbowatch.operators.ids import sequential_ids
 from arbowatch.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup
+from arbowatch.operators.partitioning import spread_rows
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, unify, with_source_position
 from arbowatch.sources.lookups import load_facilities, load_municipalities
 
@@ -143,7 +144,7 @@ def joined_cases(
     """State cases with their three lookups, before any field is derived."""
     unified = landed_extracts(legacy_raw, recent_raw, with_position)
     return attach_lookups(
-        state_cases(unified, state),
+        spread_rows(state_cases(unified, state)),
         load_municipalities(municipalities_raw),
         load_facilities(facilities_raw),
     )
