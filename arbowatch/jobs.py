@@ -183,6 +183,11 @@ def classification_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.classification_by_year(_cases(spark, data_dir))
 
 
+def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per onset year, age band and sex, with shares of the year."""
+    return tables.age_sex_pyramid(_cases(spark, data_dir))
+
+
 def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per notifying facility and onset year."""
     return tables.facility_counts(_cases(spark, data_dir))
@@ -215,6 +220,11 @@ def annual_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.annual_incidence(_cases(spark, data_dir))
 
 
+def confirmed_incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases, population and incidence per onset year."""
+    return trends.confirmed_incidence_by_year(_cases(spark, data_dir))
+
+
 def indicator_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual indicators by year with mean, median, mode, sd and cv."""
     return trends.indicator_statistics(trends.annual_incidence(_cases(spark, data_dir)))
@@ -260,6 +270,11 @@ def notification_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.notification_delay_stats(_cases(spark, data_dir))
 
 
+def notification_delay_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onset-to-notification delay statistics per notifying municipality."""
+    return trends.notification_delay_by_area(_cases(spark, data_dir))
+
+
 # --- geography --------------------------------------------------------------
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

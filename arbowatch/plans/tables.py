@@ -20,6 +20,21 @@ def total_notifications(cases: DataFrame) -> DataFrame:
     return cases.agg(F.expr("count(1) AS cases"))
 
 
+def age_sex_pyramid(cases: DataFrame) -> DataFrame:
+    """Cases per onset year, age band and sex code, with the cell's share of its year.
+
+    A population-pyramid table: ``share`` is the percentage (unrounded) of
+    the onset year's cases that fall in the band and sex; null years, bands
+    and sexes are groups of their own.  The shares are taken over the
+    aggregated cells, a few hundred rows per year.
+    """
+    counts = count_by(cases, "onset_year", "age_band", "cs_sexo")
+    return counts.selectExpr(
+        "onset_year", "age_band", "cs_sexo", "cases",
+        "cases * 100.0D / sum(cases) OVER (PARTITION BY onset_year) AS share",
+    )
+
+
 def pregnancy_by_sex(cases: DataFrame) -> DataFrame:
     """Pregnancy label (rows) by sex code (columns), with both margins."""
     return crosstab_long(cases, "gestation_label", "cs_sexo")
@@ -125,6 +140,8 @@ CRITERION_BY_CLASSIFICATION_SQL = _crosstab_sql("criterion_label", "classificati
 TYPE_BY_OUTCOME_SQL = _crosstab_sql("tp_not", "outcome_label")
 WEEK_BY_YEAR_ALL_SQL = _count_sql("onset_week", "onset_year")
 YEAR_AGREEMENT_SQL = _count_sql("notified_year", "onset_year")
+AGE_SEX_PYRAMID_SQL = CASES_SQL + """SELECT onset_year, age_band, cs_sexo, count(*) AS cases,
+  count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY onset_year) AS share FROM cases GROUP BY 1, 2, 3"""
 AGE_BAND_BY_YEAR_SQL = _count_sql("onset_year", "age_band")
 CLASSIFICATION_BY_YEAR_SQL = _count_sql("onset_year", "classification_label")
 FACILITY_COUNTS_SQL = _count_sql("id_unidade", "facility_name", "onset_year")

@@ -9,6 +9,7 @@ from arbowatch.functions.dates import epi_week
 from arbowatch.functions.numeric import rate_per, round_half_even
 from arbowatch.operators.control import baseline_limits, control_chart
 from arbowatch.operators.crosstab import count_by, pivot_counts
+from arbowatch.operators.distribution import grouped_stats
 from arbowatch.operators.rowstats import AMODAL, row_statistics
 from arbowatch.plans.cases import CASES_SQL, duck_round
 
@@ -49,6 +50,25 @@ def annual_incidence(cases: DataFrame, years=STUDY_YEARS, periods=STATE_POPULATI
     )
 
 
+def confirmed_incidence_by_year(cases: DataFrame, years=STUDY_YEARS, periods=STATE_POPULATION) -> DataFrame:
+    """Confirmed cases, state population and incidence per 100,000 per onset year.
+
+    Beside the probable-case incidence: only cases whose final
+    classification is confirmed count.  Every year of ``years`` has a row,
+    0 when no confirmed case began in it.
+    """
+    kept = cases.where(f"classification_label = 'Confirmado' AND {_years('onset_year', years)}")
+    counts = count_by(kept, "onset_year", count_name="confirmed_cases")
+    grid = cases.sparkSession.range(int(min(years)), int(max(years)) + 1).selectExpr("CAST(id AS INT) AS onset_year")
+    pop = period_population("onset_year", periods)
+    filled = grid.join(counts, "onset_year", "left").selectExpr(
+        "onset_year", "CAST(coalesce(confirmed_cases, 0) AS BIGINT) AS confirmed_cases", f"{pop} AS population")
+    return filled.selectExpr(
+        "onset_year", "confirmed_cases", "population",
+        f"{round_half_even(rate_per('confirmed_cases', 'population'), 1)} AS incidence",
+    )
+
+
 def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Annual indicators as rows with year columns plus summary statistics.
 
@@ -131,15 +151,30 @@ def monthly_onset_counts(cases: DataFrame) -> DataFrame:
 
 def notification_delay_stats(cases: DataFrame) -> DataFrame:
     """Days from onset to notification per notification year: n, mean, sd, median."""
+    return delay_stats(cases, ["notified_year"])
+
+
+def notification_delay_by_area(cases: DataFrame) -> DataFrame:
+    """Onset-to-notification days per notifying municipality, to find slow reporting sites.
+
+    One row per notifying municipality code and name: n, mean, sample
+    deviation and exact median of the delay, over cases with both dates.
+    """
+    return delay_stats(cases, ["id_municip", "notifying_area"])
+
+
+def delay_stats(cases: DataFrame, keys: list[str]) -> DataFrame:
+    """Onset-to-notification days per ``keys``: n, mean, sd and exact median.
+
+    Cases lacking either date are left out.  Delays are whole days, so the
+    statistics come from per-day counts (see ``grouped_stats``) and no group
+    is ever held whole in one task.
+    """
     kept = cases.where("onset_date IS NOT NULL AND notified_date IS NOT NULL").selectExpr(
-        "notified_year", "CAST(datediff(notified_date, onset_date) AS DOUBLE) AS delay"
-    )
-    return kept.groupBy("notified_year").agg(
-        F.expr("count(1) AS n"),
-        F.expr("avg(delay) AS mean_days"),
-        F.expr("stddev_samp(delay) AS sd_days"),
-        F.expr("CAST(median(delay) AS DOUBLE) AS median_days"),
+        *keys, "datediff(notified_date, onset_date) AS delay"
     )
+    return grouped_stats(kept, keys, "delay", prefix="").withColumnsRenamed(
+        {"mean": "mean_days", "sd": "sd_days", "median": "median_days"})
 
 
 # --- reference SQL (DuckDB, over the raw input tables) ----------------------
@@ -190,6 +225,18 @@ NOTIFICATION_DELAY_STATS_SQL = CASES_SQL + """SELECT notified_year, count(*) AS
   avg(notified_date - onset_date) AS mean_days, stddev_samp(notified_date - onset_date) AS sd_days,
   CAST(median(notified_date - onset_date) AS DOUBLE) AS median_days
 FROM cases WHERE onset_date IS NOT NULL AND notified_date IS NOT NULL GROUP BY 1"""
+NOTIFICATION_DELAY_BY_AREA_SQL = CASES_SQL + """SELECT id_municip, notifying_area, count(*) AS n,
+  avg(notified_date - onset_date) AS mean_days, stddev_samp(notified_date - onset_date) AS sd_days,
+  CAST(median(notified_date - onset_date) AS DOUBLE) AS median_days
+FROM cases WHERE onset_date IS NOT NULL AND notified_date IS NOT NULL GROUP BY 1, 2"""
+CONFIRMED_INCIDENCE_BY_YEAR_SQL = CASES_SQL + f""", counts AS (
+  SELECT onset_year, count(*) AS confirmed_cases FROM cases
+  WHERE classification_label = 'Confirmado' AND onset_year BETWEEN 2016 AND 2024 GROUP BY 1),
+years AS (SELECT CAST(unnest(range(2016, 2025)) AS INTEGER) AS onset_year),
+filled AS (SELECT y.onset_year, CAST(coalesce(c.confirmed_cases, 0) AS BIGINT) AS confirmed_cases
+  FROM years y LEFT JOIN counts c USING (onset_year))
+SELECT onset_year, confirmed_cases, CAST({_POP_SQL} AS BIGINT) AS population,
+  {duck_round(f'confirmed_cases / CAST({_POP_SQL} AS DOUBLE) * 100000.0', 1)} AS incidence FROM filled"""
 _MEAN = duck_round("avg(value)", 1)
 _SD = duck_round("stddev_samp(value)", 1)
 INDICATOR_STATISTICS_SQL = CASES_SQL + f""", annual AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from arbowatch.operators.control import control_chart
 from arbowatch.operators.crosstab import crosstab_long, pivot_counts
@@ -109,3 +110,26 @@ def test_spread_rows_spreads_a_single_split_and_keeps_every_row(spark):
 def test_spread_rows_leaves_enough_splits_alone(spark):
     many = spark.range(0, 100, numPartitions=6)
     assert spread_rows(many, 4) is many
+
+
+def test_grouped_stats_match_exact_aggregates(spark):
+    import random
+
+    from arbowatch.operators.distribution import grouped_stats
+
+    rnd = random.Random(7)
+    data = [(rnd.choice(["a", "b", None]), rnd.choice([None, rnd.randint(-5, 40)])) for _ in range(500)]
+    data += [("one", 3), ("two", 1), ("two", 4), ("empty", None)]
+    df = spark.createDataFrame(data, "g string, v int")
+    got = {r.g: r for r in grouped_stats(df, ["g"], "v").collect()}
+    exact = {r.g: r for r in df.where("v IS NOT NULL").groupBy("g").agg(
+        F.expr("count(1) AS n"), F.expr("avg(v) AS mean"), F.expr("stddev_samp(v) AS sd"),
+        F.expr("CAST(median(v) AS DOUBLE) AS median")).collect()}
+    assert set(got) == set(exact)
+    for g, e in exact.items():
+        assert got[g].n == e.n
+        assert got[g].mean == pytest.approx(e.mean)
+        assert got[g].median == e.median
+        assert (got[g].sd is None) == (e.sd is None)
+        if e.sd is not None:
+            assert got[g].sd == pytest.approx(e.sd)

@@ -47,12 +47,14 @@ PAIRS = [
     (jobs.frequency_table, tables.FREQUENCY_TABLE_SQL),
     (jobs.age_band_by_year, tables.AGE_BAND_BY_YEAR_SQL),
     (jobs.classification_by_year, tables.CLASSIFICATION_BY_YEAR_SQL),
+    (jobs.age_sex_pyramid, tables.AGE_SEX_PYRAMID_SQL),
     (jobs.facility_counts, tables.FACILITY_COUNTS_SQL),
     (jobs.notifying_area_ranking, tables.NOTIFYING_AREA_RANKING_SQL),
     (jobs.residence_notifying_flow, tables.RESIDENCE_NOTIFYING_FLOW_SQL),
     (jobs.residents_elsewhere, tables.RESIDENTS_ELSEWHERE_SQL),
     (jobs.annual_series, trends.ANNUAL_SERIES_SQL),
     (jobs.annual_incidence, trends.ANNUAL_INCIDENCE_SQL),
+    (jobs.confirmed_incidence_by_year, trends.CONFIRMED_INCIDENCE_BY_YEAR_SQL),
     (jobs.indicator_statistics, trends.INDICATOR_STATISTICS_SQL),
     (jobs.week_by_year, trends.WEEK_BY_YEAR_SQL),
     (jobs.weekly_counts, trends.WEEKLY_COUNTS_SQL),
@@ -62,6 +64,7 @@ PAIRS = [
     (jobs.weekly_counts_epi_year, trends.WEEKLY_COUNTS_EPI_YEAR_SQL),
     (jobs.monthly_onset_counts, trends.MONTHLY_ONSET_COUNTS_SQL),
     (jobs.notification_delay_stats, trends.NOTIFICATION_DELAY_STATS_SQL),
+    (jobs.notification_delay_by_area, trends.NOTIFICATION_DELAY_BY_AREA_SQL),
     (jobs.weekly_counts_stream, trends.WEEKLY_COUNTS_SQL),
     (jobs.area_ranking, geography.AREA_RANKING_SQL),
     (jobs.distinct_areas, geography.DISTINCT_AREAS_SQL),
