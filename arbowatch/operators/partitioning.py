@@ -18,7 +18,11 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     ``min_partitions`` defaults to the session's default parallelism (its
     total cores).  Spreading is a round-robin shuffle, so rows keep no order;
     when the input already has enough splits ``df`` is returned unchanged.
+    A streaming frame is returned unchanged too: its splits are known only
+    per micro-batch.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -41,12 +41,14 @@ POSITION_COLS = (SOURCE_TAG, SOURCE_FILE, SOURCE_ROW)
 def landed_extracts(legacy_raw: DataFrame, recent_raw: DataFrame, with_position: bool = False) -> DataFrame:
     """Both extract families landed as text and stacked (the unified table).
 
-    With ``with_position`` the rows also carry their source tag, file and
+    Rows are spread over the session's cores when the extracts arrive in
+    fewer splits (see ``spread_rows``); filters and column pruning of a
+    report still reach the scans below the spreading.  With ``with_position`` the rows also carry their source tag, file and
     row index, which give each row a stable identity.
     """
     legacy = land_typed(legacy_raw)
     if not with_position:
-        return unify(legacy, land_delimited(recent_raw))
+        return spread_rows(unify(legacy, land_delimited(recent_raw)))
     legacy = legacy.selectExpr(
         "*", f"{literal(LEGACY_TAG)} AS {SOURCE_TAG}", f"extract_year AS {SOURCE_FILE}",
         f"CAST(rec_no AS BIGINT) AS {SOURCE_ROW}",
@@ -54,7 +56,7 @@ def landed_extracts(legacy_raw: DataFrame, recent_raw: DataFrame, with_position:
     recent = land_delimited(with_source_position(recent_raw), keep=(SOURCE_FILE, SOURCE_ROW)).selectExpr(
         "*", f"{literal(RECENT_TAG)} AS {SOURCE_TAG}"
     )
-    return unify(legacy, recent)
+    return spread_rows(unify(legacy, recent))
 
 
 def state_cases(unified: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -144,7 +146,7 @@ def joined_cases(
     """State cases with their three lookups, before any field is derived."""
     unified = landed_extracts(legacy_raw, recent_raw, with_position)
     return attach_lookups(
-        spread_rows(state_cases(unified, state)),
+        state_cases(unified, state),
         load_municipalities(municipalities_raw),
         load_facilities(facilities_raw),
     )
