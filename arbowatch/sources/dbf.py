@@ -109,7 +109,7 @@ class DbfRange(InputPartition):
         self.path, self.start, self.stop = path, start, stop
 
 
-def _decode_block(block: bytes, header: DbfHeader, encoding: str):
+def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted: bool = True):
     """Arrow batch of the records in ``block`` (whole records, flag byte first)."""
     import numpy as np
     import pandas as pd
@@ -117,8 +117,8 @@ def _decode_block(block: bytes, header: DbfHeader, encoding: str):
 
     n = len(block) // header.record_length
     rec = np.frombuffer(block, dtype=np.uint8, count=n * header.record_length).reshape(n, header.record_length)
-    keep = rec[:, 0] != DELETED
-    rec = rec[keep]
+    if skip_deleted:
+        rec = rec[rec[:, 0] != DELETED]
     columns = []
     for f in header.fields:
         raw = np.ascontiguousarray(rec[:, f.offset:f.offset + f.width]).view(f"S{f.width}").ravel()
