@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.  Lookups of
-# municipalities and facilities hold thousands of rows; a lookup past this
+# Largest lookup, in rows, that is shipped whole to every task.  A state's
+# municipalities and facilities hold thousands of rows and a whole country's
+# facility register some hundreds of thousands (a code and a name of up to a
+# few hundred bytes each, so tens of megabytes at most); a lookup past this
 # bound is joined by a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

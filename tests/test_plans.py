@@ -34,3 +34,31 @@ def test_numbering_never_uses_a_single_partition(spark, sf001):
     plan = plan_text(jobs.case_lookups(spark, sf001))
     assert "SinglePartition" not in plan.split("Window")[0] or "__block" in plan
     assert "hashpartitioning(__block" in plan
+
+
+def test_lookups_past_the_broadcast_bound_join_by_shuffle_with_the_same_rows(spark, sf001):
+    from arbowatch.plans import cases as case_plans
+    from arbowatch.sources.lookups import load_facilities, load_municipalities
+    from arbowatch.sources.tables import Inputs
+
+    inp = Inputs(spark, sf001)
+    state = case_plans.state_cases(case_plans.landed_extracts(inp.legacy, inp.recent))
+    muni, fac = load_municipalities(inp.municipalities), load_facilities(inp.facilities)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = case_plans.attach_lookups(state, muni, fac, max_broadcast_rows=10)
+        plan = plan_text(shuffled)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        broadcast = case_plans.attach_lookups(state, muni, fac)
+        columns = ["nu_notific", "id_municip", "residence", "notifying_area", "facility_name"]
+        assert sorted(map(tuple, shuffled.select(columns).collect()), key=repr) == \
+            sorted(map(tuple, broadcast.select(columns).collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_keeps_filters_and_pruning_at_the_scan(spark, sf001):
+    plan = plan_text(jobs.age_band_by_sex(spark, sf001))
+    assert "RoundRobinPartitioning" in plan
+    legacy_scan = [line for line in plan.splitlines() if "notif_legacy" in line][0]
+    assert "EqualTo(sg_uf_not,25)" in legacy_scan and "dt_digita" not in legacy_scan
