@@ -43,6 +43,8 @@ CASE_CODEBOOKS = (
 
 # Pregnancy labels that mean the person is pregnant.
 PREGNANT_LABELS = ("1ºTrimestre", "2ºTrimestre", "3ºTrimestre", "Idade gestacional Ignorada")
+# Outcome label of a death caused by the notified disease.
+DEATH_BY_DISEASE = "Óbito pelo agravo notificado"
 # Outcome labels that mean a death.
 DEATH_LABELS = ("Óbito pelo agravo notificado", "Óbito por outras causas")
 

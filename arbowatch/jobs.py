@@ -188,6 +188,11 @@ def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.age_sex_pyramid(_cases(spark, data_dir))
 
 
+def pregnant_probable_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probable cases in pregnant women per onset year and gestational period."""
+    return tables.pregnant_probable_by_year(_cases(spark, data_dir))
+
+
 def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per notifying facility and onset year."""
     return tables.facility_counts(_cases(spark, data_dir))
@@ -225,6 +230,11 @@ def confirmed_incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return trends.confirmed_incidence_by_year(_cases(spark, data_dir))
 
 
+def case_fatality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases, deaths from the disease and lethality per onset year."""
+    return trends.case_fatality_by_year(_cases(spark, data_dir))
+
+
 def indicator_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual indicators by year with mean, median, mode, sd and cv."""
     return trends.indicator_statistics(trends.annual_incidence(_cases(spark, data_dir)))

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbowatch.functions.codebooks import PREGNANT_LABELS, in_labels
 from arbowatch.operators.crosstab import count_by, crosstab_long
 from arbowatch.operators.frequency import frequency_table
 from arbowatch.plans.cases import CASES_SQL, duck_round
+from arbowatch.plans.geography import probable
+from arbowatch.plans.trends import STUDY_YEARS
 
 
 def total_notifications(cases: DataFrame) -> DataFrame:
@@ -35,6 +38,19 @@ def age_sex_pyramid(cases: DataFrame) -> DataFrame:
     )
 
 
+def pregnant_probable_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
+    """Probable cases in pregnant women per onset year and gestational period.
+
+    The population at risk of congenital infection: women whose pregnancy
+    label is a trimester or an unknown gestational age, in cases that were
+    not discarded, for onset years in ``years``.  Observed groups only.
+    """
+    kept = probable(cases).where(
+        f"cs_sexo = 'F' AND {in_labels('gestation_label', PREGNANT_LABELS)}"
+        f" AND onset_year BETWEEN {int(min(years))} AND {int(max(years))}")
+    return count_by(kept, "onset_year", "gestation_label")
+
+
 def pregnancy_by_sex(cases: DataFrame) -> DataFrame:
     """Pregnancy label (rows) by sex code (columns), with both margins."""
     return crosstab_long(cases, "gestation_label", "cs_sexo")
@@ -142,6 +158,10 @@ WEEK_BY_YEAR_ALL_SQL = _count_sql("onset_week", "onset_year")
 YEAR_AGREEMENT_SQL = _count_sql("notified_year", "onset_year")
 AGE_SEX_PYRAMID_SQL = CASES_SQL + """SELECT onset_year, age_band, cs_sexo, count(*) AS cases,
   count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY onset_year) AS share FROM cases GROUP BY 1, 2, 3"""
+PREGNANT_PROBABLE_BY_YEAR_SQL = CASES_SQL + """SELECT onset_year, gestation_label, count(*) AS cases FROM cases
+WHERE NOT coalesce(upper(classification_label) IN ('DESCARTADO', '2'), FALSE) AND cs_sexo = 'F'
+  AND gestation_label IN ('1ºTrimestre', '2ºTrimestre', '3ºTrimestre', 'Idade gestacional Ignorada')
+  AND onset_year BETWEEN 2016 AND 2024 GROUP BY 1, 2"""
 AGE_BAND_BY_YEAR_SQL = _count_sql("onset_year", "age_band")
 CLASSIFICATION_BY_YEAR_SQL = _count_sql("onset_year", "classification_label")
 FACILITY_COUNTS_SQL = _count_sql("id_unidade", "facility_name", "onset_year")

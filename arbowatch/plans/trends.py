@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbowatch.functions.dates import epi_week
-from arbowatch.functions.numeric import rate_per, round_half_even
+from arbowatch.functions.codebooks import DEATH_BY_DISEASE
+from arbowatch.functions.numeric import rate_per, round_half_even, share_percent
 from arbowatch.operators.control import baseline_limits, control_chart
 from arbowatch.operators.crosstab import count_by, pivot_counts
 from arbowatch.operators.distribution import grouped_stats
@@ -69,6 +70,28 @@ def confirmed_incidence_by_year(cases: DataFrame, years=STUDY_YEARS, periods=STA
     )
 
 
+def case_fatality_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
+    """Confirmed cases, deaths from the disease among them, and lethality per onset year.
+
+    Lethality is deaths per 100 confirmed cases, rounded half-to-even to 2
+    decimals; null in a year without confirmed cases.  Every year of
+    ``years`` has a row.
+    """
+    kept = cases.where(f"classification_label = 'Confirmado' AND {_years('onset_year', years)}")
+    counts = kept.groupBy("onset_year").agg(
+        F.expr("count(1) AS confirmed_cases"),
+        F.expr(f"count_if(outcome_label = '{DEATH_BY_DISEASE}') AS deaths"),
+    )
+    grid = cases.sparkSession.range(int(min(years)), int(max(years)) + 1).selectExpr("CAST(id AS INT) AS onset_year")
+    filled = grid.join(counts, "onset_year", "left").selectExpr(
+        "onset_year", "CAST(coalesce(confirmed_cases, 0) AS BIGINT) AS confirmed_cases",
+        "CAST(coalesce(deaths, 0) AS BIGINT) AS deaths")
+    return filled.selectExpr(
+        "onset_year", "confirmed_cases", "deaths",
+        f"{round_half_even(share_percent('deaths', 'confirmed_cases'), 2)} AS lethality_percent",
+    )
+
+
 def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Annual indicators as rows with year columns plus summary statistics.
 
@@ -237,6 +260,15 @@ filled AS (SELECT y.onset_year, CAST(coalesce(c.confirmed_cases, 0) AS BIGINT) A
   FROM years y LEFT JOIN counts c USING (onset_year))
 SELECT onset_year, confirmed_cases, CAST({_POP_SQL} AS BIGINT) AS population,
   {duck_round(f'confirmed_cases / CAST({_POP_SQL} AS DOUBLE) * 100000.0', 1)} AS incidence FROM filled"""
+CASE_FATALITY_BY_YEAR_SQL = CASES_SQL + f""", counts AS (
+  SELECT onset_year, count(*) AS confirmed_cases,
+    count(*) FILTER (WHERE outcome_label = 'Óbito pelo agravo notificado') AS deaths
+  FROM cases WHERE classification_label = 'Confirmado' AND onset_year BETWEEN 2016 AND 2024 GROUP BY 1),
+years AS (SELECT CAST(unnest(range(2016, 2025)) AS INTEGER) AS onset_year),
+filled AS (SELECT y.onset_year, CAST(coalesce(c.confirmed_cases, 0) AS BIGINT) AS confirmed_cases,
+  CAST(coalesce(c.deaths, 0) AS BIGINT) AS deaths FROM years y LEFT JOIN counts c USING (onset_year))
+SELECT onset_year, confirmed_cases, deaths,
+  {duck_round('deaths * 100.0 / nullif(confirmed_cases, 0)', 2)} AS lethality_percent FROM filled"""
 _MEAN = duck_round("avg(value)", 1)
 _SD = duck_round("stddev_samp(value)", 1)
 INDICATOR_STATISTICS_SQL = CASES_SQL + f""", annual AS (

@@ -48,6 +48,7 @@ PAIRS = [
     (jobs.age_band_by_year, tables.AGE_BAND_BY_YEAR_SQL),
     (jobs.classification_by_year, tables.CLASSIFICATION_BY_YEAR_SQL),
     (jobs.age_sex_pyramid, tables.AGE_SEX_PYRAMID_SQL),
+    (jobs.pregnant_probable_by_year, tables.PREGNANT_PROBABLE_BY_YEAR_SQL),
     (jobs.facility_counts, tables.FACILITY_COUNTS_SQL),
     (jobs.notifying_area_ranking, tables.NOTIFYING_AREA_RANKING_SQL),
     (jobs.residence_notifying_flow, tables.RESIDENCE_NOTIFYING_FLOW_SQL),
@@ -55,6 +56,7 @@ PAIRS = [
     (jobs.annual_series, trends.ANNUAL_SERIES_SQL),
     (jobs.annual_incidence, trends.ANNUAL_INCIDENCE_SQL),
     (jobs.confirmed_incidence_by_year, trends.CONFIRMED_INCIDENCE_BY_YEAR_SQL),
+    (jobs.case_fatality_by_year, trends.CASE_FATALITY_BY_YEAR_SQL),
     (jobs.indicator_statistics, trends.INDICATOR_STATISTICS_SQL),
     (jobs.week_by_year, trends.WEEK_BY_YEAR_SQL),
     (jobs.weekly_counts, trends.WEEKLY_COUNTS_SQL),
