@@ -136,3 +136,53 @@ def test_crosstab_total_equals_cases(raw_tables):
     cases = prepared(raw_tables, [legacy_row(rec_no=i, cs_sexo=s) for i, s in enumerate(["F", "M", None, "I", "F"])])
     grand = [r for r in tables.age_band_by_sex(cases).collect() if r.row_total and r.col_total]
     assert [r.cases for r in grand] == [5]
+
+
+def test_case_fatality_counts_deaths_from_the_disease_among_confirmed(raw_tables):
+    on = dt.date(2020, 3, 5)
+    legacy = [
+        legacy_row(rec_no=1, dt_sin_pri=on, classi_fin="1", evolucao="2"),
+        legacy_row(rec_no=2, dt_sin_pri=on, classi_fin="1", evolucao="3"),  # death from another cause
+        legacy_row(rec_no=3, dt_sin_pri=on, classi_fin="1", evolucao=None),
+        legacy_row(rec_no=4, dt_sin_pri=on, classi_fin="2", evolucao="2"),  # discarded
+        legacy_row(rec_no=5, dt_sin_pri=dt.date(2021, 3, 5), classi_fin="8", evolucao="2"),
+    ]
+    got = {r.onset_year: tuple(r)[1:] for r in trends.case_fatality_by_year(prepared(raw_tables, legacy)).collect()}
+    assert sorted(got) == list(range(2016, 2025))
+    assert got[2020] == (3, 1, 33.33)
+    assert got[2021] == (0, 0, None)
+
+
+def test_pregnant_probable_excludes_males_discarded_and_not_pregnant(raw_tables):
+    on = dt.date(2019, 6, 1)
+    legacy = [
+        legacy_row(rec_no=1, dt_sin_pri=on, cs_sexo="F", cs_gestant="2", classi_fin="1"),
+        legacy_row(rec_no=2, dt_sin_pri=on, cs_sexo="F", cs_gestant="2", classi_fin=None),
+        legacy_row(rec_no=3, dt_sin_pri=on, cs_sexo="F", cs_gestant="4", classi_fin="8"),
+        legacy_row(rec_no=4, dt_sin_pri=on, cs_sexo="M", cs_gestant="1", classi_fin="1"),
+        legacy_row(rec_no=5, dt_sin_pri=on, cs_sexo="F", cs_gestant="1", classi_fin="2"),
+        legacy_row(rec_no=6, dt_sin_pri=on, cs_sexo="F", cs_gestant="5", classi_fin="1"),
+        legacy_row(rec_no=7, dt_sin_pri=dt.date(2014, 1, 1), cs_sexo="F", cs_gestant="3", classi_fin="1"),
+    ]
+    got = sorted(tuple(r) for r in tables.pregnant_probable_by_year(prepared(raw_tables, legacy)).collect())
+    assert got == [(2019, "2ºTrimestre", 2), (2019, "Idade gestacional Ignorada", 1)]
+
+
+def test_delay_by_area_keeps_one_case_areas_and_the_exact_median(raw_tables):
+    notified = dt.date(2020, 3, 20)
+    legacy = [legacy_row(rec_no=i, dt_notific=notified, dt_sin_pri=notified - dt.timedelta(days=d))
+              for i, d in enumerate([1, 2, 10, 11])]
+    legacy.append(legacy_row(rec_no=9, id_municip="250020", dt_notific=notified, dt_sin_pri=notified))
+    legacy.append(legacy_row(rec_no=10, id_municip="250020", dt_notific=notified, dt_sin_pri=None))
+    got = {r.id_municip: r for r in trends.notification_delay_by_area(prepared(raw_tables, legacy)).collect()}
+    assert (got["250010"].n, got["250010"].mean_days, got["250010"].median_days) == (4, 6.0, 6.0)
+    assert got["250020"].notifying_area == "Areia"
+    assert (got["250020"].n, got["250020"].sd_days, got["250020"].median_days) == (1, None, 0.0)
+
+
+def test_age_sex_pyramid_shares_sum_to_each_year(raw_tables):
+    legacy = [legacy_row(rec_no=i, nu_idade_n=a, cs_sexo=s, dt_sin_pri=dt.date(2018, 1, 10))
+              for i, (a, s) in enumerate([("4030", "F"), ("4031", "F"), ("4003", "M"), (None, None)])]
+    rows = tables.age_sex_pyramid(prepared(raw_tables, legacy)).collect()
+    assert sorted(((r.age_band, r.cs_sexo, r.cases, r.share) for r in rows), key=repr) == sorted([
+        ("30 a 39 anos", "F", 2, 50.0), ("1 a 4 anos", "M", 1, 25.0), (None, None, 1, 25.0)], key=repr)
