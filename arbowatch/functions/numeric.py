@@ -1,7 +1,7 @@
 """Rounding, rates and formatting (SQL expression builders).
 
-Rounding follows the convention of the R analyses this library reproduces:
-half-to-even, judged on the binary value of the double.  Spark's ``round``
+Published surveillance figures round half-to-even, judged on the binary
+value of the double.  Spark's ``round``
 rounds half up and ``bround`` decides ties on a decimal view of the value, so
 0.15 (stored as 0.1499999...) would come out differently.  The expression
 compares the distances to the two neighbouring candidates directly.

@@ -89,7 +89,7 @@ def late_notification(onset: str = "onset_date", notified: str = "notified_date"
 
 
 def flags_as_written() -> dict[str, str]:
-    """The three consistency rules exactly as the original analysis states them.
+    """The three consistency rules exactly as the published scorecard states them.
 
     The first two compare labels with codes (``Masculino`` and ``1``; ``2``
     and ``3``) after decoding has replaced the codes, so they never fire;
