@@ -92,3 +92,38 @@ def test_stream_restart_counts_each_row_once(spark, raw_tables, write_inputs):
     batch = trends.weekly_counts(jobs._cases(spark, folder))
     assert _multiset(final) == _multiset(batch)
     assert final.agg(F.sum("cases")).first()[0] == 41
+
+
+def test_published_case_table_equals_the_built_one_and_reruns_alike(spark, test_data_root):
+    import collections
+    import glob
+
+    odd = os.path.join(test_data_root, "odd")
+    columns = ["case_id", "nu_notific", "id_municip", "residence", "onset_year", "age_band", "classification_label"]
+    built = collections.Counter(map(tuple, jobs.build_case_table(spark, odd).select(columns).collect()))
+    first = jobs.publish_case_table(spark, odd)
+    assert collections.Counter(map(tuple, first.select(columns).collect())) == built
+    folder = jobs._store(spark, odd, "case_table")
+    assert glob.glob(os.path.join(folder, "onset_year=2016")) and glob.glob(os.path.join(folder, "onset_year=__HIVE_DEFAULT_PARTITION__"))
+    again = jobs.publish_case_table(spark, odd)
+    assert collections.Counter(map(tuple, again.select(columns).collect())) == built
+
+
+def test_published_reports_hold_what_the_reports_compute(spark, test_data_root):
+    import collections
+
+    odd = os.path.join(test_data_root, "odd")
+    summary = {r.report: (r.rows, r.path) for r in jobs.publish_reports(spark, odd).collect()}
+    assert "case_table" in summary and len(summary) == 23
+    for name in ("control_chart", "area_incidence", "completeness_scorecard", "age_band_by_sex"):
+        rows, path = summary[name]
+        direct = getattr(jobs, name)(spark, odd)
+        saved = spark.read.parquet(path).select(*direct.columns)
+        assert rows == direct.count()
+
+        def bag(df):
+            # Doubles to 6 decimals: sums of the same values in another order differ in the last bits.
+            return collections.Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+                                       for r in df.collect())
+
+        assert bag(saved) == bag(direct)
