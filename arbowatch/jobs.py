@@ -480,9 +480,11 @@ def refresh_extract_year(spark: SparkSession, data_dir: str, year: int = 2024) -
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid values per extract year and field; rows carrying any are quarantined."""
     unified = _unified(spark, data_dir)
-    quarantine = unified.where(audit.any_invalid())
-    store.write_partitioned(quarantine, _store(spark, data_dir, "quarantine"), ["extract_year"], replace_all=True)
-    return audit.validation_counts(unified)
+    path = _store(spark, data_dir, "quarantine")
+    store.write_partitioned(unified.where(audit.any_invalid()), path, ["extract_year"], replace_all=True)
+    # The set-aside rows, read back with the unified schema (an empty store has no files to infer it from).
+    flagged = spark.read.schema(unified.schema).parquet(path).select(*unified.columns)
+    return audit.validation_counts(unified, flagged=flagged)
 
 
 def publish_case_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,10 @@ def test_published_reports_hold_what_the_reports_compute(spark, test_data_root):
                                        for r in df.collect())
 
         assert bag(saved) == bag(direct)
+
+
+def test_validate_with_nothing_invalid_counts_zero_failures(spark, raw_tables, write_inputs):
+    folder = _inputs(spark, raw_tables, write_inputs, [legacy_row(rec_no=1), legacy_row(rec_no=2)], [recent_row()])
+    rows = jobs.validate_extracts(spark, folder).collect()
+    assert rows and all(r.invalid == 0 for r in rows)
+    assert {(r.extract_year, r.field): r.checked for r in rows}[("2020", "cs_raca")] == 2
