@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arbowatch.operators.control import control_chart
@@ -133,3 +135,27 @@ def test_grouped_stats_match_exact_aggregates(spark):
         assert (got[g].sd is None) == (e.sd is None)
         if e.sd is not None:
             assert got[g].sd == pytest.approx(e.sd)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-400, 400)), min_size=1, max_size=60))
+def test_grouped_stats_property(spark, pairs):
+    import statistics
+
+    from arbowatch.operators.distribution import grouped_stats
+
+    df = spark.createDataFrame(pairs, "g string, v int")
+    got = {r.g: r for r in grouped_stats(df, ["g"], "v").collect()}
+    groups = {}
+    for g, v in pairs:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        r = got[g]
+        assert r.n == len(values)
+        assert r.median == float(statistics.median(values))
+        assert r.mean == pytest.approx(statistics.fmean(values))
+        if len(values) > 1:
+            assert r.sd == pytest.approx(statistics.stdev(values), abs=1e-9)
+        else:
+            assert r.sd is None
