@@ -24,6 +24,15 @@ LAYOUTS = (DELIMITED, PARQUET, DBF)
 YEAR_COLUMN = "extract_year"
 
 
+# Reader options of delimited extracts: header row, RFC 4180 quoting (a quote
+# inside a value is doubled), records that may span lines, values kept as
+# written.
+DELIMITED_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "inferSchema": "false",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE",
+}
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Delimited-text extract files as all-text columns named by their header row.
 
@@ -33,25 +42,32 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str
     Values are kept as written, blanks included; ``land_delimited`` trims
     them and turns empty and ``NA`` text into null.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.options(**DELIMITED_OPTIONS).option("sep", sep).option("encoding", encoding).csv(path)
+
+
+def stream_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",", encoding: str = "UTF-8",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delimited extract files arriving under ``path`` as a file stream of text columns.
+
+    A stream cannot infer its schema, so ``columns`` names the header's
+    columns (all text); a folder level named ``extract_year=YYYY`` adds that
+    column when ``extract_year`` is among ``columns``.  Each new file is read
+    once, with the same quoting rules as ``read_delimited``.  A file whose
+    header does not name the columns in this order fails the batch instead
+    of being read by position.
+    """
+    schema = ", ".join(f"`{c}` STRING" for c in columns)
+    reader = (spark.readStream.schema(schema).options(**DELIMITED_OPTIONS).option("enforceSchema", "false")
+              .option("sep", sep).option("encoding", encoding))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Write ``df`` as delimited text with a header, quoting as ``read_delimited`` expects."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arbowatch.plans import cases as case_plans
 from arbowatch.plans.trends import STUDY_YEARS, weekly_counts
+from arbowatch.sources.files import stream_delimited
 from arbowatch.sources.lookups import load_facilities, load_municipalities
 from arbowatch.sources.tables import FACILITIES, LEGACY_EXTRACTS, MUNICIPALITIES, RECENT_EXTRACTS, read_table, table_path
 
@@ -44,15 +45,24 @@ def weekly_counts_stream_plan(legacy: DataFrame, recent: DataFrame, municipaliti
 
 
 def run_weekly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             recent_delimited_dir: str | None = None) -> DataFrame:
     """Process every extract row that has arrived, then return the current counts.
 
     ``output_dir`` holds the checkpoint and the result table; running again
-    after new files arrive (or after a stop) counts only the new rows.
+    after new files arrive (or after a stop) counts only the new rows.  With
+    ``recent_delimited_dir`` the newer extracts arrive there as delimited
+    files in ``extract_year=YYYY`` folders (with the columns of the recent
+    table) instead of as a Parquet table.
     """
+    if recent_delimited_dir:
+        columns = read_table(spark, data_dir, RECENT_EXTRACTS).columns
+        recent = stream_delimited(spark, recent_delimited_dir, columns, max_files_per_trigger=max_files_per_trigger)
+    else:
+        recent = stream_table(spark, data_dir, RECENT_EXTRACTS, max_files_per_trigger)
     counts = weekly_counts_stream_plan(
         stream_table(spark, data_dir, LEGACY_EXTRACTS, max_files_per_trigger),
-        stream_table(spark, data_dir, RECENT_EXTRACTS, max_files_per_trigger),
+        recent,
         read_table(spark, data_dir, MUNICIPALITIES),
         read_table(spark, data_dir, FACILITIES),
     )

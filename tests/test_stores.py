@@ -134,3 +134,26 @@ def test_validate_with_nothing_invalid_counts_zero_failures(spark, raw_tables, w
     rows = jobs.validate_extracts(spark, folder).collect()
     assert rows and all(r.invalid == 0 for r in rows)
     assert {(r.extract_year, r.field): r.checked for r in rows}[("2020", "cs_raca")] == 2
+
+
+def test_stream_of_delimited_recent_extracts_counts_each_row_once(spark, raw_tables, write_inputs):
+    from arbowatch.sources.files import write_delimited
+
+    days = [f"2024-{m:02d}-{d:02d}" for m in (1, 2, 3) for d in (3, 12, 21)]
+    # Made-up notes for the test, with quotes and a line break.
+    recent = [recent_row(nu_notific=f"{i:07d}", dt_sin_pri=day, ds_obs='febre "alta"\nmanchas' if i % 2 else None)
+              for i, day in enumerate(days)]
+    leg, rec, mun, fac = raw_tables([legacy_row(rec_no=1)], recent)
+    folder = write_inputs({"notif_legacy": leg, "notif_recent": rec.limit(0), "municipalities": mun,
+                           "facilities": fac})
+    incoming = os.path.join(tempfile.mkdtemp(prefix="arbowatch-stream-csv-"), "recent")
+    year_dir = os.path.join(incoming, "extract_year=2024")
+    first = rec.where("nu_notific < '0000005'").drop("extract_year")
+    write_delimited(first, year_dir)
+    out = tempfile.mkdtemp(prefix="arbowatch-stream-out-")
+    run_weekly_counts_stream(spark, folder, out, recent_delimited_dir=incoming)
+    write_delimited(rec.where("nu_notific >= '0000005'").drop("extract_year"), year_dir, mode="append")
+    final = run_weekly_counts_stream(spark, folder, out, recent_delimited_dir=incoming)
+    batch_folder = write_inputs({"notif_legacy": leg, "notif_recent": rec, "municipalities": mun, "facilities": fac})
+    assert _multiset(final) == _multiset(trends.weekly_counts(jobs._cases(spark, batch_folder)))
+    assert final.where("onset_year = 2024").agg(F.sum("cases")).first()[0] == len(days)
