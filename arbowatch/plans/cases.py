@@ -135,6 +135,25 @@ def prepare_cases(
     return derive_fields(joined_cases(legacy_raw, recent_raw, municipalities_raw, facilities_raw, state, with_position))
 
 
+def cases_from_unified(
+    unified: DataFrame,
+    municipalities_raw: DataFrame,
+    facilities_raw: DataFrame,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """The case table from extracts already landed as text and stacked.
+
+    ``unified`` is what ``arbowatch.sources.files.read_extract_years``
+    returns for extract files (DBF, delimited text, Parquet), so files of any
+    layout give the same case table as the two extract tables.
+    """
+    return derive_fields(attach_lookups(
+        state_cases(spread_rows(unified), state),
+        load_municipalities(municipalities_raw),
+        load_facilities(facilities_raw),
+    ))
+
+
 def joined_cases(
     legacy_raw: DataFrame,
     recent_raw: DataFrame,

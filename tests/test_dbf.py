@@ -87,3 +87,36 @@ def test_typed_extract_round_trip_over_several_tasks(spark, test_data_root):
     layouts = {int(y): "dbf" for y in by_year}
     stacked = read_extract_years(spark, os.path.join(folder, "{year}"), layouts).drop("extract_ye")
     assert stacked.count() == legacy.count()
+
+
+def test_case_table_from_files_equals_the_one_from_tables(spark, test_data_root):
+    from arbowatch.plans import cases as case_plans
+    from arbowatch.sources.files import write_delimited
+
+    odd = os.path.join(test_data_root, "odd")
+    legacy = spark.read.parquet(os.path.join(odd, "notif_legacy.parquet"))
+    recent = spark.read.parquet(os.path.join(odd, "notif_recent.parquet"))
+    municipalities = spark.read.parquet(os.path.join(odd, "municipalities.parquet"))
+    facilities = spark.read.parquet(os.path.join(odd, "facilities.parquet"))
+    root = tempfile.mkdtemp(prefix="arbowatch-files-")
+    template = os.path.join(root, "{year}")
+    layouts = {}
+    # Extract files carry no year; the path template gives it.
+    fields = tuple(f for f in LEGACY_FIELDS if f[0] != "EXTRACT_YE")
+    by_year = collections.defaultdict(list)
+    for r in legacy.collect():
+        by_year[r.extract_year].append(tuple(_dbf_text(v) for k, v in r.asDict().items() if k != "extract_year"))
+    for year, rows in by_year.items():
+        os.makedirs(template.format(year=year))
+        write_dbf(os.path.join(template.format(year=year), "extract.dbf"), fields, rows)
+        layouts[year] = "dbf"
+    for (year,) in recent.select("extract_year").distinct().collect():
+        write_delimited(recent.where(f"extract_year = {year}").drop("extract_year"), template.format(year=year))
+        layouts[year] = "csv"
+    unified = read_extract_years(spark, template, layouts)
+    from_files = case_plans.cases_from_unified(unified, municipalities, facilities)
+    from_tables = case_plans.prepare_cases(legacy, recent, municipalities, facilities)
+    columns = ["nu_notific", "extract_year", "residence", "notifying_area", "facility_name", "onset_date",
+               "onset_week", "age_band", "classification_label", "closure_class"]
+    assert collections.Counter(map(tuple, from_files.select(columns).collect())) == \
+        collections.Counter(map(tuple, from_tables.select(columns).collect()))
