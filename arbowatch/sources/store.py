@@ -67,9 +67,9 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
     Rows whose key appears in ``changes`` are replaced by the change rows;
     other rows stay.  The table is partitioned by a hash bucket of the key,
     so only buckets that receive changes are rewritten (size ``buckets`` to
-    the cluster's parallelism), and the merged
-    buckets are checkpointed before the overwrite so the write never reads
-    the files it replaces.
+    the cluster's parallelism).  When the table exists, the merged buckets
+    are checkpointed before the overwrite so the write never reads the files
+    it replaces; a first write needs no checkpoint.
     """
     parts = ", ".join(f"coalesce(CAST({quote(k)} AS STRING), {literal(chr(0))})" for k in key)
     incoming = changes.selectExpr("*", f"CAST(pmod(xxhash64({parts}), {int(buckets)}) AS INT) AS bucket")
@@ -82,9 +82,9 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
             part = current[k].eqNullSafe(incoming[k])
             cond = part if cond is None else cond & part
         kept = current.join(touched, "bucket", "left_semi").join(incoming, cond & (current["bucket"] == incoming["bucket"]), "left_anti")
-        merged = kept.unionByName(incoming)
+        # The merge reads the files it is about to replace: materialise it first.
+        merged = kept.unionByName(incoming).checkpoint()
     else:
         merged = incoming
-    merged = merged.checkpoint()
     write_partitioned(merged, path, ["bucket"])
     return spark.read.parquet(path).select(*columns)
