@@ -334,6 +334,11 @@ def area_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.area_control_chart(_cases(spark, data_dir))
 
 
+def area_weekly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-weeks of 2024 above their area's upper control limit."""
+    return geography.area_weekly_alerts(_cases(spark, data_dir))
+
+
 # --- data quality -------------------------------------------------------------
 
 def out_of_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ PAIRS = [
     (jobs.area_incidence_bands, geography.AREA_INCIDENCE_BANDS_SQL),
     (jobs.area_incidence_by_year, geography.AREA_INCIDENCE_BY_YEAR_SQL),
     (jobs.area_control_chart, geography.AREA_CONTROL_CHART_SQL),
+    (jobs.area_weekly_alerts, geography.AREA_WEEKLY_ALERTS_SQL),
     (jobs.out_of_period, quality.OUT_OF_PERIOD_SQL),
     (jobs.date_anomalies, quality.DATE_ANOMALIES_SQL),
     (jobs.date_anomaly_rate, quality.DATE_ANOMALY_RATE_SQL),
