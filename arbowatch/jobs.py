@@ -285,6 +285,11 @@ def notification_delay_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.notification_delay_by_area(_cases(spark, data_dir))
 
 
+def facility_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cases each facility notified within 7 days of onset, per notification year."""
+    return trends.facility_timeliness(_cases(spark, data_dir))
+
+
 # --- geography --------------------------------------------------------------
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,6 +186,26 @@ def notification_delay_by_area(cases: DataFrame) -> DataFrame:
     return delay_stats(cases, ["id_municip", "notifying_area"])
 
 
+# Notification within this many days of symptom onset is timely.
+TIMELY_NOTIFICATION_DAYS = 7
+
+
+def facility_timeliness(cases: DataFrame, limit_days: int = TIMELY_NOTIFICATION_DAYS) -> DataFrame:
+    """Per notifying facility and notification year: cases notified within ``limit_days`` of onset.
+
+    Over cases with both dates: ``cases``, ``timely`` (0 to ``limit_days``
+    days from onset to notification; a negative delay is a date error, not
+    timely) and ``timely_percent`` rounded half-to-even to 2 decimals.  The
+    null facility is a group of its own.
+    """
+    kept = cases.where("onset_date IS NOT NULL AND notified_date IS NOT NULL")
+    counts = kept.groupBy("id_unidade", "facility_name", "notified_year").agg(
+        F.expr("count(1) AS cases"),
+        F.expr(f"count_if(datediff(notified_date, onset_date) BETWEEN 0 AND {int(limit_days)}) AS timely"),
+    )
+    return counts.selectExpr("*", f"{round_half_even(share_percent('timely', 'cases'), 2)} AS timely_percent")
+
+
 def delay_stats(cases: DataFrame, keys: list[str]) -> DataFrame:
     """Onset-to-notification days per ``keys``: n, mean, sd and exact median.
 
@@ -252,6 +272,11 @@ NOTIFICATION_DELAY_BY_AREA_SQL = CASES_SQL + """SELECT id_municip, notifying_are
   avg(notified_date - onset_date) AS mean_days, stddev_samp(notified_date - onset_date) AS sd_days,
   CAST(median(notified_date - onset_date) AS DOUBLE) AS median_days
 FROM cases WHERE onset_date IS NOT NULL AND notified_date IS NOT NULL GROUP BY 1, 2"""
+FACILITY_TIMELINESS_SQL = CASES_SQL + f""", counts AS (
+  SELECT id_unidade, facility_name, notified_year, count(*) AS cases,
+    count(*) FILTER (WHERE notified_date - onset_date BETWEEN 0 AND 7) AS timely
+  FROM cases WHERE onset_date IS NOT NULL AND notified_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, {duck_round('timely * 100.0 / cases', 2)} AS timely_percent FROM counts"""
 CONFIRMED_INCIDENCE_BY_YEAR_SQL = CASES_SQL + f""", counts AS (
   SELECT onset_year, count(*) AS confirmed_cases FROM cases
   WHERE classification_label = 'Confirmado' AND onset_year BETWEEN 2016 AND 2024 GROUP BY 1),

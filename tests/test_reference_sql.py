@@ -67,6 +67,7 @@ PAIRS = [
     (jobs.monthly_onset_counts, trends.MONTHLY_ONSET_COUNTS_SQL),
     (jobs.notification_delay_stats, trends.NOTIFICATION_DELAY_STATS_SQL),
     (jobs.notification_delay_by_area, trends.NOTIFICATION_DELAY_BY_AREA_SQL),
+    (jobs.facility_timeliness, trends.FACILITY_TIMELINESS_SQL),
     (jobs.weekly_counts_stream, trends.WEEKLY_COUNTS_SQL),
     (jobs.area_ranking, geography.AREA_RANKING_SQL),
     (jobs.distinct_areas, geography.DISTINCT_AREAS_SQL),

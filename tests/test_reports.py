@@ -186,3 +186,13 @@ def test_age_sex_pyramid_shares_sum_to_each_year(raw_tables):
     rows = tables.age_sex_pyramid(prepared(raw_tables, legacy)).collect()
     assert sorted(((r.age_band, r.cs_sexo, r.cases, r.share) for r in rows), key=repr) == sorted([
         ("30 a 39 anos", "F", 2, 50.0), ("1 a 4 anos", "M", 1, 25.0), (None, None, 1, 25.0)], key=repr)
+
+
+def test_facility_timeliness_bounds(raw_tables):
+    notified = dt.date(2020, 3, 20)
+    legacy = [legacy_row(rec_no=i, id_unidade="1234567", dt_notific=notified,
+                         dt_sin_pri=None if d is None else notified - dt.timedelta(days=d))
+              for i, d in enumerate([0, 7, 8, -1, None])]
+    rows = trends.facility_timeliness(prepared(raw_tables, legacy)).collect()
+    assert [(r.id_unidade, r.facility_name, r.notified_year, r.cases, r.timely, r.timely_percent) for r in rows] == [
+        ("1234567", "Hospital Regional", 2020, 4, 2, 50.0)]
