@@ -109,6 +109,20 @@ class DbfRange(InputPartition):
         self.path, self.start, self.stop = path, start, stop
 
 
+def _whole_number(text):
+    """A whole number written as text, exactly (no detour through a double); else None."""
+    if text is None:
+        return None
+    digits = text[1:] if text[:1] in "+-" else text
+    if digits.isdigit():
+        return int(text)
+    try:
+        number = float(text)
+    except ValueError:
+        return None
+    return int(number) if number.is_integer() else None
+
+
 def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted: bool = True):
     """Arrow batch of the records in ``block`` (whole records, flag byte first)."""
     import numpy as np
@@ -131,9 +145,7 @@ def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted:
             parsed = pd.to_datetime(text, format="%Y%m%d", errors="coerce")
             columns.append(pa.array([None if pd.isna(v) else v.date() for v in parsed], type=pa.date32()))
         elif isinstance(kind, LongType):
-            num = pd.to_numeric(text, errors="coerce")
-            whole = num.where(num.isna() | (num == np.floor(num)))
-            columns.append(pa.array(whole.astype("Int64"), type=pa.int64()))
+            columns.append(pa.array(text.map(_whole_number), type=pa.int64()))
         elif isinstance(kind, DoubleType):
             columns.append(pa.array(pd.to_numeric(text, errors="coerce"), type=pa.float64(), from_pandas=True))
         elif isinstance(kind, BooleanType):
