@@ -120,3 +120,10 @@ def test_case_table_from_files_equals_the_one_from_tables(spark, test_data_root)
                "onset_week", "age_band", "classification_label", "closure_class"]
     assert collections.Counter(map(tuple, from_files.select(columns).collect())) == \
         collections.Counter(map(tuple, from_tables.select(columns).collect()))
+
+
+def test_whole_numbers_parse_exactly():
+    from arbowatch.sources.dbf import _whole_number
+
+    assert [_whole_number(x) for x in ["123", "-45", "+7", "123456789012345678", "12.0", "12.5", "abc", None]] == \
+        [123, -45, 7, 123456789012345678, 12, None, None, None]
