@@ -182,7 +182,8 @@ def drop_repeated_passages(
     )
     # A window's first document holds it in a span that no earlier document has, so settled spans can stay out.
     open_spans = found.where("NOT repeated").groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows")).alias("ranges"))
-    windows = checkpointed(rows.join(open_spans, KEY).mapInArrow(_windows(length), _WINDOWS))
+    # Read twice below: hashing again is cheaper than storing the windows, and the shuffled texts are reused.
+    windows = rows.join(open_spans, KEY).mapInArrow(_windows(length), _WINDOWS)
     first = (
         windows.groupBy("anchor", "hash")
         .agg(F.min("row_id").alias("low"), F.max("row_id").alias("high"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbowatch.llm.licenses import find_licenses
 from arbowatch.llm.line_dedup import drop_repeated_lines
 from arbowatch.llm.passage_dedup import drop_repeated_passages
+from arbowatch.llm.personal_data import KINDS, find_personal_data
+from arbowatch.llm.packing import pack_documents
 from arbowatch.sources.tables import read_table
 
 
@@ -23,3 +26,44 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 50-word passages of earlier ones."""
     kept = drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data per document: plain spans, and all spans with disguised ones."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    plain = "filter(spans, s -> s.plain)"
+    return found.selectExpr(
+        "doc_id",
+        *(f"cast(size(filter(spans, s -> s.plain AND s.kind = '{kind}')) AS long) AS n_{kind}" for kind in KINDS),
+        f"sha2({joined.format(plain)}, 256) AS base_sha256",
+        f"{joined.format('spans')} AS spans",
+        "cast(size(filter(spans, s -> NOT s.plain)) AS long) AS n_disguised",
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of tokenized documents and their places in training sequences."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices per document, with a score of how sure they are.
+
+    A whole notice scores 1, a phrase alone 0.5.
+    """
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    labels = "array_join(array_sort(array_distinct({})), ',')"
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "cast(size(phrases) AS long) AS n_base",
+        "array_min(phrases.start) AS first_word",
+        "array_max(phrases.start) AS last_word",
+        f"{labels.format('phrases.label')} AS base_labels",
+        f"{labels.format('concat(phrases.label, notices.label)')} AS labels",
+        "CASE WHEN size(notices) > 0 THEN 1D WHEN size(phrases) > 0 THEN 0.5D ELSE 0D END AS score",
+    )
