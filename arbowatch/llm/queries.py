@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from arbowatch.llm.licenses import find_licenses
 from arbowatch.llm.line_dedup import drop_repeated_lines
 from arbowatch.llm.passage_dedup import drop_repeated_passages
-from arbowatch.llm.personal_data import KINDS, find_personal_data
+from arbowatch.llm.near_dedup import near_duplicates
 from arbowatch.llm.packing import pack_documents
+from arbowatch.llm.personal_data import KINDS, find_personal_data
 from arbowatch.sources.tables import read_table
 
 
@@ -67,3 +68,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{labels.format('concat(phrases.label, notices.label)')} AS labels",
         "CASE WHEN size(notices) > 0 THEN 1D WHEN size(phrases) > 0 THEN 0.5D ELSE 0D END AS score",
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents and the one kept of each."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("row_hash")
