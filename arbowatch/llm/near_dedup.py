@@ -134,7 +134,7 @@ def _regions(nodes: DataFrame, depth: int, similarity: float) -> DataFrame:
     parts = max(1, int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ties = checkpointed(
         places.repartitionByRange(parts, "place", "node").sortWithinPartitions("place", "node")
-        .mapInArrow(_neighbours, "place long, a long, b long").distinct()
+        .mapInArrow(_neighbours, "place long, a long, b long")
     )
     borders = ties.where("a = b").select("place", "a")
     border = borders.groupBy("place").agg(F.min("a").alias("b"))
