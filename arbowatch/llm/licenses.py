@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbowatch.llm.tokens import NOT_ALPHANUMERIC, Words, runs_of, words_of
+from arbowatch.llm.tokens import NOT_ALPHANUMERIC, prefix_sums, runs_of, words_of
 
 #: Phrases that name a license, and its label.
 PHRASES = {
@@ -130,7 +130,7 @@ def compile_template(template: str) -> Automaton:
 
 def _run(hashes: np.ndarray) -> np.uint64:
     """The rolling hash of a whole run of words."""
-    return runs_of(Words(0, hashes, np.array([0, len(hashes)])).sums(), len(hashes))[0]
+    return runs_of(prefix_sums(hashes), len(hashes))[0]
 
 
 def _scan(phrases: dict[str, str], templates: dict[str, tuple[str, ...]]):

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbowatch.llm.decontamination import find_benchmark_items
 from arbowatch.llm.licenses import find_licenses
 from arbowatch.llm.line_dedup import drop_repeated_lines
 from arbowatch.llm.passage_dedup import drop_repeated_passages
 from arbowatch.llm.near_dedup import near_duplicates
 from arbowatch.llm.packing import pack_documents
 from arbowatch.llm.personal_data import KINDS, find_personal_data
+from arbowatch.llm.quality import quality_scores, train_quality_model
 from arbowatch.sources.tables import read_table
 
 
@@ -73,3 +75,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents and the one kept of each."""
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("row_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with at most a quarter of their words edited."""
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents by the co-trained classifier, and which it keeps."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", quality_scores(model).alias("q"))
+    return scored.selectExpr(
+        "doc_id", "q.text AS text_score", "q.metadata AS metadata_score", "q.score AS score", "q.score >= 0.5 AS kept"
+    )

@@ -71,11 +71,17 @@ class Words:
     """The words of a slice of texts, in order.
 
     ``first[i]:first[i + 1]`` are the words of row ``row + i`` of the batch.
+    ``data[offsets[i]:offsets[i + 1]]`` are that row's bytes, ``data[start[k]:end[k]]``
+    those of word k.
     """
 
     row: int
     hashes: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
     @property
     def rows(self) -> int:
@@ -87,10 +93,15 @@ class Words:
 
     def sums(self) -> np.ndarray:
         """Prefix sums from which ``span_hashes`` takes the hash of any run of words."""
-        powers, _ = _WORD_POWERS.upto(len(self.hashes) + 1)
-        out = np.zeros(len(self.hashes) + 1, dtype=np.uint64)
-        np.cumsum(self.hashes * powers[:-1], out=out[1:])
-        return out
+        return prefix_sums(self.hashes)
+
+
+def prefix_sums(hashes: np.ndarray) -> np.ndarray:
+    """Prefix sums of word hashes, each weighed by a power of its position."""
+    powers, _ = _WORD_POWERS.upto(len(hashes) + 1)
+    out = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[:-1], out=out[1:])
+    return out
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -136,4 +147,4 @@ def _slice(data: np.ndarray, offsets: np.ndarray, row: int, separators: np.ndarr
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * inverse[start])
-    return Words(row, hashes, np.searchsorted(start, offsets))
+    return Words(row, hashes, np.searchsorted(start, offsets), data, offsets, start, end)
