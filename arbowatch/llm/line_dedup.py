@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,21 +48,26 @@ def repeated_windows(rows: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, window: int = WINDOW_LINES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    window: int = WINDOW_LINES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove every line covered by a later occurrence of a repeated window.
 
     Returns, for every row of ``docs``: the id, ``row_hash`` (of the text as it
-    came in), ``n_lines``, ``n_removed`` and ``kept_text``. Overlapping
+    came in), ``n_lines``, ``n_removed``, ``kept_text`` and the columns named in
+    ``carry``. Overlapping
     windows are merged before lines are cut. Windows are judged on the input,
     not on what is left.
 
     A null text is empty: one blank line, which stays. Texts of fewer than
     ``window`` lines are kept whole. Rows without an id come after all
     others. Rows that repeat an id and a text are not later occurrences of
-    each other. Columns of ``docs`` other than the two named are ignored.
+    each other. Other columns are ignored.
     """
-    rows = keyed(docs, id_column, text_column)
+    rows = keyed(docs, id_column, text_column, carry)
     begin = f"if(i = 0, 0, starts[i - 1] + {window})"
     return (
         rows.join(repeated_windows(rows, window), KEY, "left")
@@ -76,5 +83,6 @@ def drop_repeated_lines(
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
             F.concat_ws("\n", "kept").alias("kept_text"),
+            *(F.col("carried")[c].alias(c) for c in carry),
         )
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbowatch.llm.components import connected_components
-from arbowatch.llm.frames import KEY, LAST_ID, checkpointed, keyed, original_id
+from arbowatch.llm.frames import KEY, checkpointed, keyed, original_id
 from arbowatch.llm.tokens import mix, runs_of, span_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -244,6 +244,6 @@ def near_duplicates(
         original_id(id_column),
         "row_hash",
         "n_shingles",
-        F.expr(f"nullif(component, {LAST_ID})").alias("component_id"),
+        original_id("component_id", "component"),
         F.expr("component = row_id").alias("kept"),
     )

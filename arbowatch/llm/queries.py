@@ -17,6 +17,7 @@ from arbowatch.llm.near_dedup import near_duplicates
 from arbowatch.llm.packing import pack_documents
 from arbowatch.llm.personal_data import KINDS, find_personal_data
 from arbowatch.llm.quality import quality_scores, train_quality_model
+from arbowatch.llm.vector_search import largest_products
 from arbowatch.sources.tables import read_table
 
 
@@ -90,3 +91,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(
         "doc_id", "q.text AS text_score", "q.metadata AS metadata_score", "q.score AS score", "q.score >= 0.5 AS kept"
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products with all other embeddings, for every twentieth id.
+
+    Components are scaled to whole numbers, so products are exact.
+    """
+    table = read_table(spark, data_dir, "embeddings")
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+    scaled = table.where(f"embedding IS NOT NULL AND {finite}").selectExpr(
+        "vec_id", "transform(embedding, x -> cast(floor(64 * cast(x AS double)) AS int)) AS vector"
+    )
+    return largest_products(scaled, F.col("vec_id") % 20 == 0, k=20)
