@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 #: A piece may leave this share of its slot empty; a looser one is cut to fill a smaller slot.
 SLACK = 1 / 64
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_000_000
 _ROWS_OUT = 4096
+_MARKS = set(".,;:!?")
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -75,8 +78,9 @@ class HarmonicBins:
 def word_tokenizer(path: str) -> Callable[[list[str]], list[bytes]]:
     """Texts to little-endian unsigned 32-bit ids, by the tokenizer file at ``path``.
 
-    For tokenizers that drop white space and never join across it: each
-    distinct word is tokenized once for as long as it stays in the cache.
+    For tokenizers that lower-case, drop white space, never join across it and
+    split marks from letters. Each distinct word is tokenized once for as
+    long as it stays in the cache, whatever mark follows it.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -84,16 +88,26 @@ def word_tokenizer(path: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     known = _WORDS.setdefault(path, {"": b""})
 
+    @cache
+    def pack_ids(count: int) -> Callable[..., bytes]:
+        return Struct(f"<{count}I").pack
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > _CACHED_WORDS:
             known.clear()
             known[""] = b""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
+        # Only A-Z are lowered here: rules for other letters are the tokenizer's.
+        split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
+        missing = set().union(*split).difference(known)
+        marked = {word for word in missing if word[-1] in _MARKS and word[-2:-1].isalnum()}
+        new = list((missing - marked | {word[:-1] for word in marked} | _MARKS).difference(known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                ids = found.ids
+                known[word] = pack_ids(len(ids))(*ids)
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
