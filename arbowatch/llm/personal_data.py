@@ -96,10 +96,10 @@ _bracketed = {
     sign: re.compile(rf"[ \t]*(?:\([ \t]*(?:{w})[ \t]*\)|\[[ \t]*(?:{w})[ \t]*\]|\{{[ \t]*(?:{w})[ \t]*\}}|<[ \t]*(?:{w})[ \t]*>)[ \t]*", re.I)
     for sign, w in _mark.items()
 }
-# Spelled without brackets, "at" counts only in "name at host dot domain".
+# Spelled without brackets, "at" counts only in "name at host dot domain", where host is no article or pronoun.
 _spelled_address = re.compile(
     r"(?<![\w.%+-])[\w%+-]++(?:(?:\.|[ \t]+dot[ \t]+)[\w%+-]++)*?(?P<at>[ \t]+at[ \t]+|[ \t]*@[ \t]*)"
-    r"[\w-]++(?:(?:\.|[ \t]+dot[ \t]+)[\w-]++)+", re.I)
+    r"(?!(?:the|a|an|this|that|each|every|my|your|his|her|its|our|their)\b)[\w-]++(?:(?:\.|[ \t]+dot[ \t]+)[\w-]++)+", re.I)
 _dot = re.compile(r"[ \t]+dot[ \t]+", re.I)
 _odd = re.compile("[" + "".join(map(re.escape, HOMOGLYPHS)) + "]")
 _few = re.compile(rf"\b(?:{_digit})[\s,-]+(?:{_digit}|{_sign})\b", re.I)
