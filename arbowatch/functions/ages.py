@@ -27,8 +27,13 @@ def age_unit(code: str) -> str:
 
 
 def age_value(code: str) -> str:
-    """Characters 2-4 as a number; surrounding blanks ignored, null if malformed."""
-    return f"try_cast(trim(substring({code}, 2, 3)) AS DOUBLE)"
+    """Characters 2-4 as a number; surrounding blanks ignored, null if malformed.
+
+    Only digits, a sign and a decimal point make a number: a plain cast would
+    also read type suffixes such as ``12F``, exponents and ``NaN``.
+    """
+    digits = f"trim(substring({code}, 2, 3))"
+    return f"(CASE WHEN {digits} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' THEN try_cast({digits} AS DOUBLE) END)"
 
 
 def age_years(code: str, divisors=AGE_UNIT_DIVISORS) -> str:

@@ -24,25 +24,11 @@ from arbowatch.sources.tables import Inputs
 from arbowatch.streaming.weekly import run_weekly_counts_stream
 
 
-# Case-table plans already built in this process, per session and input
-# folder.  A plan holds no data: each query still reads the files when it
-# runs.  Building one costs a few hundred calls into the JVM and two small
-# lookup checks, which the reports of one session share.
-_PLANS: dict = {}
-
-
-def clear_plans() -> None:
-    """Forget the case-table plans built so far (after inputs are replaced)."""
-    _PLANS.clear()
-
-
 def _cases(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
-    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), with_position)
-    if key not in _PLANS:
-        inp = Inputs(spark, data_dir)
-        _PLANS[key] = case_plans.prepare_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities,
-                                               with_position=with_position)
-    return _PLANS[key]
+    """The case table's plan, built anew so that it lists the files there are now."""
+    inp = Inputs(spark, data_dir)
+    return case_plans.prepare_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities,
+                                    with_position=with_position)
 
 
 def _unified(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
@@ -444,7 +430,7 @@ def latest_notification_version(spark: SparkSession, data_dir: str) -> DataFrame
     """One current record per notification key, upserted into its store."""
     merged = audit.latest_notification_version(case_plans.state_cases(_unified(spark, data_dir)))
     return store.upsert(spark, merged, _store(spark, data_dir, "notification_versions"),
-                        list(audit.NOTIFICATION_KEY), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+                        list(audit.NOTIFICATION_KEY))
 
 
 # --- ingestion and stores ---------------------------------------------------
@@ -474,15 +460,15 @@ def land_recent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_extract_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Replace one extract year of the case store; returns rows per extract year.
 
-    A missing store is first filled with every year.  Only the partition of
-    ``year`` is then rewritten, so a repeated or resumed run leaves the same
-    store.
+    A missing or half-filled store is first filled with every year.  Only the
+    partition of ``year`` is then rewritten, also when the extract no longer
+    has rows for it, so a repeated or resumed run leaves the same store.
     """
     path = _store(spark, data_dir, "case_store")
     unified = _unified(spark, data_dir)
     if not store.exists(spark, path):
         store.write_partitioned(unified, path, ["extract_year"], replace_all=True)
-    store.write_partitioned(unified.where(f"extract_year = '{int(year)}'"), path, ["extract_year"])
+    store.replace_partition(unified.where(f"extract_year = '{int(year)}'"), path, "extract_year", int(year))
     landed = store.read_partitioned(spark, path, unified.columns, {"extract_year": "string"})
     return landed.groupBy("extract_year").agg(F.expr("count(1) AS rows"))
 
@@ -525,6 +511,31 @@ def _report_plans(cases: DataFrame, areas: DataFrame, populations: DataFrame, bo
         "type_by_autochthony": tables.type_by_autochthony(cases),
         "criterion_by_classification": tables.criterion_by_classification(cases),
         "type_by_outcome": tables.type_by_outcome(cases),
+        "week_by_year_all": tables.week_by_year_all(cases),
+        "year_agreement": tables.year_agreement(cases),
+        "frequency_table": tables.outcome_frequency(cases),
+        "age_band_by_year": tables.age_band_by_year(cases),
+        "classification_by_year": tables.classification_by_year(cases),
+        "age_sex_pyramid": tables.age_sex_pyramid(cases),
+        "pregnant_probable_by_year": tables.pregnant_probable_by_year(cases),
+        "facility_counts": tables.facility_counts(cases),
+        "notifying_area_ranking": tables.notifying_area_ranking(cases),
+        "residence_notifying_flow": tables.residence_notifying_flow(cases),
+        "residents_elsewhere": tables.residents_elsewhere(cases),
+        "confirmed_incidence_by_year": trends.confirmed_incidence_by_year(cases),
+        "case_fatality_by_year": trends.case_fatality_by_year(cases),
+        "weekly_counts": trends.weekly_counts(cases),
+        "weekly_baseline": trends.weekly_baseline(cases),
+        "control_chart_filled": trends.control_chart_filled(cases),
+        "monthly_onset_counts": trends.monthly_onset_counts(cases),
+        "notification_delay_stats": trends.notification_delay_stats(cases),
+        "notification_delay_by_area": trends.notification_delay_by_area(cases),
+        "facility_timeliness": trends.facility_timeliness(cases),
+        "area_control_chart": geography.area_control_chart(cases),
+        "area_weekly_alerts": geography.area_weekly_alerts(cases),
+        "basic_completeness": quality.basic_completeness(cases),
+        "completeness_by_year": quality.completeness_by_year(cases),
+        "closure_by_year": quality.closure_by_year(cases),
         "annual_series": trends.annual_series(cases),
         "annual_incidence": trends.annual_incidence(cases),
         "indicator_statistics": trends.indicator_statistics(trends.annual_incidence(cases)),

@@ -9,6 +9,11 @@ from arbowatch.functions import quote
 from arbowatch.functions.numeric import clamp_low
 
 
+def _limits(k: float) -> tuple[str, str]:
+    """Upper and lower limit, ``k`` sd from the mean, the lower floored at 0."""
+    return f"mean + {float(k)!r}D * sd AS upper", f"{clamp_low(f'mean - {float(k)!r}D * sd', 0.0)} AS lower"
+
+
 def baseline_limits(counts: DataFrame, keys: list[str], value: str = "cases", k: float = 2.0) -> DataFrame:
     """Mean, sample sd and the limits mean +/- k sd (lower floored at 0) per key.
 
@@ -17,9 +22,7 @@ def baseline_limits(counts: DataFrame, keys: list[str], value: str = "cases", k:
     """
     v = f"CAST({quote(value)} AS DOUBLE)"
     stats = counts.groupBy(*keys).agg(F.expr(f"avg({v}) AS mean"), F.expr(f"stddev_samp({v}) AS sd"))
-    return stats.selectExpr(
-        "*", f"mean + {float(k)!r}D * sd AS upper", f"{clamp_low(f'mean - {float(k)!r}D * sd', 0.0)} AS lower"
-    )
+    return stats.selectExpr("*", *_limits(k))
 
 
 def control_chart(
@@ -34,17 +37,16 @@ def control_chart(
     """Baseline limits per key beside the current year's count.
 
     Rows are the keys seen in the baseline years; ``current`` is the count
-    of ``current_year`` for that key, null when there is none.  Keys are
-    matched null-safely, so a null key (an unknown area) is a group too.
+    of ``current_year`` for that key, null when there is none.  One pass over
+    ``counts`` gives both; a null key (an unknown area) is a group too.
     """
     first, last = baseline_years
-    y = quote(year_col)
-    base = baseline_limits(counts.where(f"{y} BETWEEN {int(first)} AND {int(last)}"), keys, value, k)
-    now = counts.where(f"{y} = {int(current_year)}").selectExpr(
-        *[f"{quote(c)} AS {quote('__cur_' + c)}" for c in keys], f"CAST({quote(value)} AS BIGINT) AS current"
-    )
-    cond = None
-    for c in keys:
-        part = base[c].eqNullSafe(now["__cur_" + c])
-        cond = part if cond is None else cond & part
-    return base.join(now, cond, "left").select(*keys, "mean", "sd", "upper", "lower", "current")
+    y, v = quote(year_col), quote(value)
+    past, now = f"{y} BETWEEN {int(first)} AND {int(last)}", f"{y} = {int(current_year)}"
+    stats = counts.where(f"{past} OR {now}").groupBy(*keys).agg(
+        F.expr(f"count_if({past}) AS __seen"),
+        F.expr(f"avg(CASE WHEN {past} THEN CAST({v} AS DOUBLE) END) AS mean"),
+        F.expr(f"stddev_samp(CASE WHEN {past} THEN CAST({v} AS DOUBLE) END) AS sd"),
+        F.expr(f"sum(CASE WHEN {now} THEN CAST({v} AS BIGINT) END) AS current"),
+    ).where("__seen > 0")
+    return stats.selectExpr(*[quote(c) for c in keys], "mean", "sd", *_limits(k), "current")

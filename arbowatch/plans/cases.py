@@ -17,7 +17,6 @@ from arbowatch.functions import ages, codebooks, dates, literal
 from arbowatch.functions.text import area_key
 from arbowatch.operators.ids import sequential_ids
 from arbowatch.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup
-from arbowatch.operators.partitioning import spread_rows
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, unify, with_source_position
 from arbowatch.sources.lookups import load_facilities, load_municipalities
 
@@ -41,14 +40,12 @@ POSITION_COLS = (SOURCE_TAG, SOURCE_FILE, SOURCE_ROW)
 def landed_extracts(legacy_raw: DataFrame, recent_raw: DataFrame, with_position: bool = False) -> DataFrame:
     """Both extract families landed as text and stacked (the unified table).
 
-    Rows are spread over the session's cores when the extracts arrive in
-    fewer splits (see ``spread_rows``); filters and column pruning of a
-    report still reach the scans below the spreading.  With ``with_position`` the rows also carry their source tag, file and
-    row index, which give each row a stable identity.
+    With ``with_position`` the rows also carry their source tag, file and row
+    index, which give each row a stable identity.
     """
     legacy = land_typed(legacy_raw)
     if not with_position:
-        return spread_rows(unify(legacy, land_delimited(recent_raw)))
+        return unify(legacy, land_delimited(recent_raw))
     legacy = legacy.selectExpr(
         "*", f"{literal(LEGACY_TAG)} AS {SOURCE_TAG}", f"extract_year AS {SOURCE_FILE}",
         f"CAST(rec_no AS BIGINT) AS {SOURCE_ROW}",
@@ -56,7 +53,7 @@ def landed_extracts(legacy_raw: DataFrame, recent_raw: DataFrame, with_position:
     recent = land_delimited(with_source_position(recent_raw), keep=(SOURCE_FILE, SOURCE_ROW)).selectExpr(
         "*", f"{literal(RECENT_TAG)} AS {SOURCE_TAG}"
     )
-    return spread_rows(unify(legacy, recent))
+    return unify(legacy, recent)
 
 
 def state_cases(unified: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -148,7 +145,7 @@ def cases_from_unified(
     layout give the same case table as the two extract tables.
     """
     return derive_fields(attach_lookups(
-        state_cases(spread_rows(unified), state),
+        state_cases(unified, state),
         load_municipalities(municipalities_raw),
         load_facilities(facilities_raw),
     ))

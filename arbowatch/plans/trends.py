@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
+from arbowatch.config import shared_dir
 from pyspark.sql import functions as F
 
 from arbowatch.functions.dates import epi_week
@@ -99,6 +101,7 @@ def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
     small aggregations over it read it once instead of each recomputing it
     from the case table.
     """
+    shared_dir(annual.sparkSession)
     annual = annual.checkpoint()
     stack = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in INDICATORS)
     long = annual.selectExpr("onset_year", f"stack({len(INDICATORS)}, {stack}) AS (indicator, value)")

@@ -49,14 +49,14 @@ def land_delimited(extract: DataFrame, chars: str = WHITESPACE, missing=MISSING_
 
 
 def with_source_position(extract: DataFrame) -> DataFrame:
-    """Add the source file name and the row's index within it.
+    """Add the source file's path and the row's index within it.
 
     Both come from the file metadata of the scan, so they are the same on
     every read of an unchanged file and need no shuffle to compute.
     """
     return extract.selectExpr(
         *[quote(c) for c in extract.columns],
-        f"_metadata.file_name AS {SOURCE_FILE}",
+        f"_metadata.file_path AS {SOURCE_FILE}",
         f"_metadata.row_index AS {SOURCE_ROW}",
     )
 

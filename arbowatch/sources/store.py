@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbowatch.config import shared_dir
 from arbowatch.functions import literal, quote
 from arbowatch.functions.text import as_text
 
@@ -23,11 +24,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
     """Write ``df`` partitioned by ``partition_cols``.
 
     By default only the partitions present in ``df`` are replaced; with
-    ``replace_all`` the whole table is.
+    ``replace_all`` the whole table is.  Rows are first gathered by partition,
+    large ones over several tasks, so a partition gets few files.
     """
     mode = "static" if replace_all else "dynamic"
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.hint("rebalance", *partition_cols)
+        .sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -52,13 +55,20 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str], partiti
     return df.selectExpr(*out)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Replace the rows of one partition by ``df``, also when ``df`` has none."""
+    df.drop(column).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(
+        f"{path.rstrip('/')}/{column}={value}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when a first write to ``path`` has finished.
+
+    A write that was stopped leaves files but no success marker.  Errors of
+    the file system are raised, never taken for a missing store.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], buckets: int = 64) -> DataFrame:
@@ -66,15 +76,20 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
 
     Rows whose key appears in ``changes`` are replaced by the change rows;
     other rows stay.  The table is partitioned by a hash bucket of the key,
-    so only buckets that receive changes are rewritten (size ``buckets`` to
-    the cluster's parallelism).  When the table exists, the merged buckets
+    so only buckets that receive changes are rewritten.  ``buckets`` counts for
+    the first write; the store keeps that number for all later ones.  When the table exists, the merged buckets
     are checkpointed before the overwrite so the write never reads the files
     it replaces; a first write needs no checkpoint.
     """
+    known = exists(spark, path)
+    if known:
+        stored = spark.read.parquet(path).select("buckets").first()
+        buckets = stored.buckets if stored else buckets
     parts = ", ".join(f"coalesce(CAST({quote(k)} AS STRING), {literal(chr(0))})" for k in key)
     incoming = changes.selectExpr("*", f"CAST(pmod(xxhash64({parts}), {int(buckets)}) AS INT) AS bucket")
     columns = changes.columns
-    if exists(spark, path):
+    if known:
+        shared_dir(spark)
         current = spark.read.parquet(path).selectExpr(*[quote(c) for c in columns], "CAST(bucket AS INT) AS bucket")
         touched = incoming.select("bucket").distinct()
         cond = None
@@ -86,5 +101,6 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
         merged = kept.unionByName(incoming).checkpoint()
     else:
         merged = incoming
-    write_partitioned(merged, path, ["bucket"])
+    write_partitioned(merged.selectExpr("*", f"{int(buckets)} AS buckets"), path,
+                      ["buckets", "bucket"], replace_all=not known)
     return spark.read.parquet(path).select(*columns)

@@ -24,14 +24,17 @@ from arbowatch.sources.tables import FACILITIES, LEGACY_EXTRACTS, MUNICIPALITIES
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (one file or a folder of files) read as a file stream.
 
-    The path is given as a pattern so that a single file and a folder that
-    keeps receiving files are read alike.
+    Files count however old they are when they arrive.  A file source wants a
+    folder or a pattern, so a single file is given as a pattern that only its
+    own name fits.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if any(f.rstrip("/").endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    return reader.parquet(path)
 
 
 def weekly_counts_stream_plan(legacy: DataFrame, recent: DataFrame, municipalities_raw: DataFrame,

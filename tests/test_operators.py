@@ -12,7 +12,6 @@ from arbowatch.operators.crosstab import crosstab_long, pivot_counts
 from arbowatch.operators.frequency import frequency_table
 from arbowatch.operators.ids import sequential_ids
 from arbowatch.operators.joins import lookup
-from arbowatch.operators.partitioning import spread_rows
 from arbowatch.operators.rowstats import row_statistics
 from arbowatch.sources.extracts import unify
 
@@ -102,18 +101,6 @@ def test_unify_by_name_with_missing_columns(spark):
     assert rows(out, "A", "B", "C") == [("1", "2", None), ("3", None, "x")]
 
 
-def test_spread_rows_spreads_a_single_split_and_keeps_every_row(spark):
-    one = spark.range(0, 1000, numPartitions=1).selectExpr("id", "id % 7 AS k")
-    spread = spread_rows(one, 4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in spread.collect()) == sorted(tuple(r) for r in one.collect())
-
-
-def test_spread_rows_leaves_enough_splits_alone(spark):
-    many = spark.range(0, 100, numPartitions=6)
-    assert spread_rows(many, 4) is many
-
-
 def test_grouped_stats_match_exact_aggregates(spark):
     import random
 

@@ -57,8 +57,15 @@ def test_lookups_past_the_broadcast_bound_join_by_shuffle_with_the_same_rows(spa
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_spread_keeps_filters_and_pruning_at_the_scan(spark, sf001):
+def test_filters_and_pruning_reach_the_scan(spark, sf001):
     plan = plan_text(jobs.age_band_by_sex(spark, sf001))
-    assert "RoundRobinPartitioning" in plan
+    assert "RoundRobinPartitioning" not in plan
     legacy_scan = [line for line in plan.splitlines() if "notif_legacy" in line][0]
     assert "EqualTo(sg_uf_not,25)" in legacy_scan and "dt_digita" not in legacy_scan
+
+
+def test_control_charts_scan_each_extract_table_once(spark, sf001):
+    for job in (jobs.control_chart, jobs.area_control_chart):
+        plan = plan_text(job(spark, sf001))
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "BatchScan" in line]
+        assert sum("notif_legacy" in line for line in scans) == 1

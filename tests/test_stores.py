@@ -114,7 +114,7 @@ def test_published_reports_hold_what_the_reports_compute(spark, test_data_root):
 
     odd = os.path.join(test_data_root, "odd")
     summary = {r.report: (r.rows, r.path) for r in jobs.publish_reports(spark, odd).collect()}
-    assert "case_table" in summary and len(summary) == 23
+    assert "case_table" in summary and len(summary) == 48
     for name in ("control_chart", "area_incidence", "completeness_scorecard", "age_band_by_sex"):
         rows, path = summary[name]
         direct = getattr(jobs, name)(spark, odd)
@@ -157,3 +157,49 @@ def test_stream_of_delimited_recent_extracts_counts_each_row_once(spark, raw_tab
     batch_folder = write_inputs({"notif_legacy": leg, "notif_recent": rec, "municipalities": mun, "facilities": fac})
     assert _multiset(final) == _multiset(trends.weekly_counts(jobs._cases(spark, batch_folder)))
     assert final.where("onset_year = 2024").agg(F.sum("cases")).first()[0] == len(days)
+
+
+def test_new_extracts_are_counted_by_the_next_report(spark, raw_tables, write_inputs):
+    folder = _inputs(spark, raw_tables, write_inputs, [legacy_row(rec_no=1)], [recent_row()])
+    assert jobs.total_notifications(spark, folder).first()[0] == 2
+    raw_tables([legacy_row(rec_no=2)], [])[0].write.mode("append").parquet(f"{folder}/notif_legacy.parquet")
+    assert jobs.total_notifications(spark, folder).first()[0] == 3
+
+
+def test_refresh_refills_a_store_whose_first_fill_was_stopped(spark, raw_tables, write_inputs):
+    legacy = [legacy_row(rec_no=i, extract_year=2016 + i % 3) for i in range(9)]
+    folder = _inputs(spark, raw_tables, write_inputs, legacy, [recent_row(extract_year=2024)])
+    path = jobs._store(spark, folder, "case_store")
+    # What a stopped first fill leaves: one year's files and no success marker.
+    raw_tables(legacy[:1], [])[0].write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/extract_year=2016")
+    assert not store.exists(spark, path)
+    assert _multiset(jobs.refresh_extract_year(spark, folder, 2024)) == [("2016", 3), ("2017", 3), ("2018", 3), ("2024", 1)]
+
+
+def test_refresh_empties_a_year_that_has_no_rows_left_and_keeps_the_others(spark, raw_tables, write_inputs):
+    folder = _inputs(spark, raw_tables, write_inputs, [legacy_row(extract_year=2016)], [recent_row(extract_year=2024)])
+    jobs.refresh_extract_year(spark, folder, 2024)
+    raw_tables([], [recent_row(extract_year=2023)])[1].write.mode("overwrite").parquet(f"{folder}/notif_recent.parquet")
+    assert _multiset(jobs.refresh_extract_year(spark, folder, 2024)) == [("2016", 1)]
+
+
+def test_upsert_keeps_its_number_of_buckets_and_writes_few_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="arbowatch-upsert-"), "table")
+    rows = spark.range(0, 1000, numPartitions=8).selectExpr("cast(id AS string) AS k", "cast(id AS int) AS v")
+    store.upsert(spark, rows, path, ["k"], buckets=4)
+    assert len(spark.read.parquet(path).inputFiles()) <= 8
+    assert store.upsert(spark, rows, path, ["k"], buckets=7).count() == 1000
+
+
+def test_stream_counts_old_files_and_only_its_own(spark, raw_tables, write_inputs):
+    legacy = [legacy_row(rec_no=i) for i in range(3)]
+    folder = _inputs(spark, raw_tables, write_inputs, legacy, [recent_row()])
+    raw_tables(legacy, [])[0].write.parquet(f"{folder}/notif_legacy.parquet.bak")
+    out = tempfile.mkdtemp(prefix="arbowatch-stream-")
+    run_weekly_counts_stream(spark, folder, out)
+    raw_tables([legacy_row(rec_no=9)], [])[0].write.mode("append").parquet(f"{folder}/notif_legacy.parquet")
+    newest = max((os.path.join(f"{folder}/notif_legacy.parquet", f) for f in os.listdir(f"{folder}/notif_legacy.parquet")
+                  if f.endswith(".parquet")), key=os.path.getmtime)
+    os.utime(newest, (1_000_000_000, 1_000_000_000))
+    assert run_weekly_counts_stream(spark, folder, out).agg(F.sum("cases")).first()[0] == 5
