@@ -47,3 +47,9 @@ def as_text(x: str, dtype: DataType) -> str:
 def area_key(name: str) -> str:
     """Upper-cased name used to match areas; accents and blanks are kept."""
     return f"upper({name})"
+
+
+def padded_code(code: str, width: int) -> str:
+    """A code of digits 0-9 only, with leading zeros up to ``width``; any other code as it is."""
+    digits = f"{code} != '' AND translate({code}, '0123456789', '') = ''"
+    return f"(CASE WHEN {digits} AND length({code}) < {int(width)} THEN lpad({code}, {int(width)}, '0') ELSE {code} END)"

@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbowatch.config import store_dir
-from arbowatch.plans import audit, cases as case_plans, geography, quality, tables, trends
+from arbowatch.plans import arrival, audit, cases as case_plans, geography, quality, tables, trends
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
 from arbowatch.streaming.weekly import run_weekly_counts_stream
 
 
+# Digits of a health facility's code.
+FACILITY_CODE_WIDTH = 7
+
+
 def _cases(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
     """The case table's plan, built anew so that it lists the files there are now."""
     inp = Inputs(spark, data_dir)
@@ -184,6 +188,13 @@ def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.facility_counts(_cases(spark, data_dir))
 
 
+def facility_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per type and municipality of the notifying facility, codes matched at their full width."""
+    inp = Inputs(spark, data_dir)
+    return tables.facility_type_counts(case_plans.joined_cases(
+        inp.legacy, inp.recent, inp.municipalities, inp.facilities, facility_width=FACILITY_CODE_WIDTH))
+
+
 def notifying_area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per notifying municipality, largest first."""
     return tables.notifying_area_ranking(_cases(spark, data_dir))
@@ -276,6 +287,16 @@ def facility_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.facility_timeliness(_cases(spark, data_dir))
 
 
+def silent_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks with and without notifications per municipality, with its longest and current silence."""
+    return arrival.silent_areas(_cases(spark, data_dir), load_municipalities(spark, data_dir))
+
+
+def weekly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per onset week, and an estimate that allows for notifications still to come."""
+    return arrival.weekly_nowcast(_cases(spark, data_dir))
+
+
 # --- geography --------------------------------------------------------------
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,6 +454,11 @@ def latest_notification_version(spark: SparkSession, data_dir: str) -> DataFrame
                         list(audit.NOTIFICATION_KEY))
 
 
+def notification_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each notification with its period of validity."""
+    return audit.notification_history(case_plans.state_cases(_unified(spark, data_dir)))
+
+
 # --- ingestion and stores ---------------------------------------------------
 
 def unify_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbowatch.functions import ages, codebooks, dates, literal
-from arbowatch.functions.text import area_key
+from arbowatch.functions.text import area_key, padded_code
 from arbowatch.operators.ids import sequential_ids
 from arbowatch.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, unify, with_source_position
@@ -66,23 +66,31 @@ def attach_lookups(
     municipalities: DataFrame,
     facilities: DataFrame,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    facility_width: int | None = None,
 ) -> DataFrame:
-    """Residence, notifying-municipality and facility names by exact text code.
+    """Residence, notifying municipality and facility (name, type, municipality) by exact text code.
 
     ``municipalities`` and ``facilities`` are the loaded lookups
     (``load_municipalities`` / ``load_facilities``).  A code listed k times
     yields k rows; an unmatched or null code gives a null name.  Each lookup
     is broadcast only after its row count is checked against
-    ``max_broadcast_rows``.
+    ``max_broadcast_rows``.  A spreadsheet drops the leading zeros of its
+    codes; with ``facility_width``, facility codes of digits only match at
+    that width, zeros filled in on both sides.
     """
     small_m = has_at_most(municipalities, max_broadcast_rows)
     small_f = has_at_most(facilities, max_broadcast_rows)
     res = municipalities.selectExpr("code AS __res_code", "name AS residence")
     notif = municipalities.selectExpr("code AS __not_code", "name AS notifying_area")
-    fac = facilities.selectExpr("facility_code AS __fac_code", "facility_name")
+    attributes = ("facility_name", "facility_type", "municipality_code AS facility_municipality")
     out = lookup(cases, res, "id_mn_resi", "__res_code", small_m)
     out = lookup(out, notif, "id_municip", "__not_code", small_m)
-    return lookup(out, fac, "id_unidade", "__fac_code", small_f)
+    if facility_width is None:
+        fac = facilities.selectExpr("facility_code AS __fac_code", *attributes)
+        return lookup(out, fac, "id_unidade", "__fac_code", small_f)
+    fac = facilities.selectExpr(f"{padded_code('facility_code', facility_width)} AS __fac_code", *attributes)
+    out = out.selectExpr("*", f"{padded_code('id_unidade', facility_width)} AS __case_fac")
+    return lookup(out, fac, "__case_fac", "__fac_code", small_f).drop("__case_fac")
 
 
 def derive_fields(cases: DataFrame) -> DataFrame:
@@ -158,6 +166,7 @@ def joined_cases(
     facilities_raw: DataFrame,
     state: str = DEFAULT_STATE,
     with_position: bool = False,
+    facility_width: int | None = None,
 ) -> DataFrame:
     """State cases with their three lookups, before any field is derived."""
     unified = landed_extracts(legacy_raw, recent_raw, with_position)
@@ -165,6 +174,7 @@ def joined_cases(
         state_cases(unified, state),
         load_municipalities(municipalities_raw),
         load_facilities(facilities_raw),
+        facility_width=facility_width,
     )
 
 
@@ -180,7 +190,7 @@ def number_cases(cases: DataFrame, id_col: str = "case_id") -> DataFrame:
         cases,
         block_cols=[SOURCE_TAG, SOURCE_FILE],
         position_col=SOURCE_ROW,
-        tiebreak_cols=["residence", "notifying_area", "facility_name"],
+        tiebreak_cols=["residence", "notifying_area", "facility_name", "facility_type", "facility_municipality"],
         id_col=id_col,
     )
 

@@ -111,6 +111,11 @@ def facility_counts(cases: DataFrame) -> DataFrame:
     return count_by(cases, "id_unidade", "facility_name", "onset_year")
 
 
+def facility_type_counts(cases: DataFrame) -> DataFrame:
+    """Cases per type and municipality of the notifying facility."""
+    return count_by(cases, "facility_type", "facility_municipality")
+
+
 def notifying_area_ranking(cases: DataFrame) -> DataFrame:
     """Cases per notifying municipality with its name, largest first."""
     return count_by(cases, "id_municip", "notifying_area").orderBy(
@@ -165,6 +170,14 @@ WHERE NOT coalesce(upper(classification_label) IN ('DESCARTADO', '2'), FALSE) AN
 AGE_BAND_BY_YEAR_SQL = _count_sql("onset_year", "age_band")
 CLASSIFICATION_BY_YEAR_SQL = _count_sql("onset_year", "classification_label")
 FACILITY_COUNTS_SQL = _count_sql("id_unidade", "facility_name", "onset_year")
+_AT_WIDTH = "CASE WHEN regexp_full_match({0}, '[0-9]{{1,6}}') THEN lpad({0}, 7, '0') ELSE {0} END"
+FACILITY_TYPE_COUNTS_SQL = CASES_SQL + f""", types AS (
+  SELECT CAST(id_unidade AS VARCHAR) AS code, tp_unidade, CAST(id_municip AS VARCHAR) AS place FROM facilities),
+plain AS (SELECT u.id_unidade FROM unified u
+  LEFT JOIN municipalities a ON CAST(a.id_mn_resi AS VARCHAR) = u.id_mn_resi
+  LEFT JOIN municipalities b ON CAST(b.id_mn_resi AS VARCHAR) = u.id_municip WHERE u.sg_uf_not = '25')
+SELECT t.tp_unidade AS facility_type, t.place AS facility_municipality, count(*) AS cases
+FROM plain p LEFT JOIN types t ON {_AT_WIDTH.format('t.code')} = {_AT_WIDTH.format('p.id_unidade')} GROUP BY ALL"""
 NOTIFYING_AREA_RANKING_SQL = _count_sql("id_municip", "notifying_area")
 RESIDENCE_NOTIFYING_FLOW_SQL = CASES_SQL + (
     "SELECT id_mn_resi, id_municip, id_mn_resi = id_municip AS same_place, count(*) AS cases FROM cases GROUP BY ALL")

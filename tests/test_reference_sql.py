@@ -18,7 +18,7 @@ import duckdb
 import pytest
 
 from arbowatch import jobs
-from arbowatch.plans import audit, cases, geography, quality, tables, trends
+from arbowatch.plans import arrival, audit, cases, geography, quality, tables, trends
 from arbowatch.sources import lookups
 
 INPUTS = ("notif_legacy", "notif_recent", "municipalities", "facilities", "populations", "boundaries")
@@ -98,6 +98,10 @@ PAIRS = [
     (jobs.duplicate_lookup_keys, audit.DUPLICATE_LOOKUP_KEYS_SQL),
     (jobs.repeated_notifications, audit.REPEATED_NOTIFICATIONS_SQL),
     (jobs.latest_notification_version, audit.LATEST_NOTIFICATION_VERSION_SQL),
+    (jobs.facility_type_counts, tables.FACILITY_TYPE_COUNTS_SQL),
+    (jobs.notification_history, audit.NOTIFICATION_HISTORY_SQL),
+    (jobs.silent_areas, arrival.SILENT_AREAS_SQL),
+    (jobs.weekly_nowcast, arrival.WEEKLY_NOWCAST_SQL),
     (jobs.validate_extracts, audit.VALIDATE_EXTRACTS_SQL),
 ]
 
