@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbowatch.config import store_dir
-from arbowatch.plans import arrival, audit, cases as case_plans, geography, quality, tables, trends
+from arbowatch.plans import arrival, audit, cases as case_plans, clusters, geography, quality, tables, trends
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
@@ -335,6 +335,11 @@ def area_incidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.area_incidence_bands(inc, _boundaries(spark, data_dir))
 
 
+def incidence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring municipalities with high or low incidence, and outliers among them."""
+    return clusters.incidence_clusters(area_incidence(spark, data_dir), _boundaries(spark, data_dir))
+
+
 def area_incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probable cases and incidence per mapped area and onset year 2016-2024."""
     return geography.area_incidence_by_year(_cases(spark, data_dir), _areas(spark, data_dir),
