@@ -10,14 +10,13 @@ Field types: ``C`` text (trailing blanks removed, blank is null), ``N`` and
 ``F`` numbers (whole numbers without decimals as bigint, others double; blank
 or malformed is null), ``D`` dates written ``yyyymmdd`` (blank or impossible
 is null), ``L`` logical (``T``/``Y`` true, ``F``/``N`` false, else null).
-Records flagged deleted (``*``) are skipped.  Paths must be on a file system
-every executor mounts.
+Records flagged deleted (``*``) are skipped.  Text is in the code page that a
+``.cpg`` file beside the DBF declares, else latin-1.  Paths may lie on shared
+storage (see ``arbowatch.sources.storage``).
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
 from dataclasses import dataclass
 
@@ -25,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from arbowatch.sources.storage import declared_encoding, list_paths, open_binary
+
 FORMAT_NAME = "dbf"
 # Records decoded per task; about 100-500 MB of a typical extract.
 DEFAULT_RECORDS_PER_PARTITION = 500_000
-# Text encoding of older extracts.
+# Text encoding of older extracts, where no code page is declared.
 DEFAULT_ENCODING = "latin-1"
 
 HEADER_SIZE = 32
@@ -56,7 +57,7 @@ class DbfHeader:
 
 def read_header(path: str) -> DbfHeader:
     """Field layout and record count of one DBF file."""
-    with open(path, "rb") as f:
+    with open_binary(path) as f:
         head = f.read(HEADER_SIZE)
         if len(head) < HEADER_SIZE:
             raise ValueError(f"{path}: not a DBF file")
@@ -90,17 +91,6 @@ def dbf_schema(header: DbfHeader, lower_names: bool = True) -> StructType:
     ])
 
 
-def list_files(path: str) -> list[str]:
-    """The DBF files at ``path``: one file, a folder of ``*.dbf`` files, or a glob."""
-    if os.path.isdir(path):
-        found = sorted(glob.glob(os.path.join(path, "*.dbf")) + glob.glob(os.path.join(path, "*.DBF")))
-    else:
-        found = sorted(glob.glob(path))
-    if not found:
-        raise FileNotFoundError(f"no DBF file at {path}")
-    return found
-
-
 class DbfRange(InputPartition):
     """Records ``start`` to ``stop`` (exclusive) of one file."""
 
@@ -159,7 +149,7 @@ def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted:
 
 
 class DbfReader(DataSourceReader):
-    def __init__(self, files: list[str], headers: list[DbfHeader], records_per_partition: int, encoding: str):
+    def __init__(self, files: list[str], headers: list[DbfHeader], records_per_partition: int, encoding: str | None):
         self.files, self.headers = files, headers
         self.records_per_partition, self.encoding = records_per_partition, encoding
 
@@ -172,20 +162,21 @@ class DbfReader(DataSourceReader):
 
     def read(self, partition: DbfRange):
         header = read_header(partition.path)
+        encoding = self.encoding or declared_encoding(partition.path, DEFAULT_ENCODING)
         step = max(1, (64 << 20) // max(1, header.record_length))  # decode about 64 MB at a time
-        with open(partition.path, "rb") as f:
+        with open_binary(partition.path) as f:
             for start in range(partition.start, partition.stop, step):
                 stop = min(start + step, partition.stop)
                 f.seek(header.header_length + start * header.record_length)
                 block = f.read((stop - start) * header.record_length)
                 if block:
-                    yield _decode_block(block, header, self.encoding)
+                    yield _decode_block(block, header, encoding)
 
 
 class DbfDataSource(DataSource):
     """``spark.read.format("dbf").load(path)`` over DBF files of one layout.
 
-    Options: ``encoding`` (default latin-1) and ``recordsPerPartition``
+    Options: ``encoding`` (default: the declared one) and ``recordsPerPartition``
     (default 500,000).  Column names are lower-cased.
     """
 
@@ -197,7 +188,7 @@ class DbfDataSource(DataSource):
         path = self.options.get("path")
         if not path:
             raise ValueError("a DBF path is required")
-        files = list_files(path)
+        files = list_paths(path, ".dbf")
         headers = [read_header(p) for p in files]
         first = dbf_schema(headers[0])
         for p, h in zip(files, headers):
@@ -214,13 +205,13 @@ class DbfDataSource(DataSource):
         return DbfReader(
             files, headers,
             int(self.options.get("recordsPerPartition", DEFAULT_RECORDS_PER_PARTITION)),
-            self.options.get("encoding", DEFAULT_ENCODING),
+            self.options.get("encoding"),
         )
 
 
-def read_dbf(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING,
+def read_dbf(spark: SparkSession, path: str, encoding: str | None = None,
              records_per_partition: int = DEFAULT_RECORDS_PER_PARTITION) -> DataFrame:
     """DBF files at ``path`` as a DataFrame, one task per record range."""
     spark.dataSource.register(DbfDataSource)
-    return (spark.read.format(FORMAT_NAME).option("encoding", encoding)
-            .option("recordsPerPartition", str(int(records_per_partition))).load(path))
+    options = {"recordsPerPartition": str(int(records_per_partition))} | ({"encoding": encoding} if encoding else {})
+    return spark.read.format(FORMAT_NAME).options(**options).load(path)

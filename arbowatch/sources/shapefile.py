@@ -12,13 +12,12 @@ Rings follow the shapefile rule: a clockwise ring is an exterior, a
 counter-clockwise ring a hole, which belongs to the exterior containing it.
 Exterior rings are written counter-clockwise and holes as stored; one
 exterior gives a Polygon, several a MultiPolygon.  Z and M values are
-dropped.  Paths must be on a file system every executor mounts.
+dropped.  Names are in the code page that a ``.cpg`` file of the set declares,
+else latin-1.  Paths may lie on shared storage.
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from arbowatch.sources.dbf import DEFAULT_ENCODING, _decode_block, dbf_schema, read_header
+from arbowatch.sources.storage import beside, declared_encoding, file_size, list_paths, open_binary
 
 FORMAT_NAME = "shapefile"
 DEFAULT_RECORDS_PER_PARTITION = 50_000
@@ -89,25 +89,14 @@ def polygon_wkb(content: bytes) -> bytes | None:
 
 
 def _sibling(shp: str, ext: str) -> str:
-    stem = shp[:-4]
-    for candidate in (stem + ext, stem + ext.upper()):
-        if os.path.exists(candidate):
-            return candidate
-    raise FileNotFoundError(f"{stem}{ext} is missing beside {shp}")
-
-
-def list_shapefiles(path: str) -> list[str]:
-    if os.path.isdir(path):
-        found = glob.glob(os.path.join(path, "*.shp")) + glob.glob(os.path.join(path, "*.SHP"))
-    else:
-        found = glob.glob(path)
-    if not found:
-        raise FileNotFoundError(f"no shapefile at {path}")
-    return sorted(found)
+    found = beside(shp, ext)
+    if found is None:
+        raise FileNotFoundError(f"no {ext} file beside {shp}")
+    return found
 
 
 def shape_count(shp: str) -> int:
-    return (os.path.getsize(_sibling(shp, ".shx")) - FILE_HEADER) // 8
+    return (file_size(_sibling(shp, ".shx")) - FILE_HEADER) // 8
 
 
 class ShapeRange(InputPartition):
@@ -119,7 +108,7 @@ class ShapeRange(InputPartition):
 
 
 class ShapefileReader(DataSourceReader):
-    def __init__(self, files: list[str], records_per_partition: int, encoding: str):
+    def __init__(self, files: list[str], records_per_partition: int, encoding: str | None):
         self.files, self.records_per_partition, self.encoding = files, records_per_partition, encoding
 
     def partitions(self):
@@ -136,28 +125,29 @@ class ShapefileReader(DataSourceReader):
         if partition.stop <= partition.start:
             return
         count = partition.stop - partition.start
-        with open(_sibling(partition.path, ".shx"), "rb") as f:
+        with open_binary(_sibling(partition.path, ".shx")) as f:
             f.seek(FILE_HEADER + 8 * partition.start)
             index = struct.unpack(f">{2 * count}i", f.read(8 * count))
         shapes = []
-        with open(partition.path, "rb") as f:
+        with open_binary(partition.path) as f:
             for i in range(count):
                 offset, length = index[2 * i] * 2, index[2 * i + 1] * 2
                 f.seek(offset + 8)
                 shapes.append(polygon_wkb(f.read(length)))
         dbf = _sibling(partition.path, ".dbf")
         header = read_header(dbf)
-        with open(dbf, "rb") as f:
+        with open_binary(dbf) as f:
             f.seek(header.header_length + partition.start * header.record_length)
             block = f.read(count * header.record_length)
-        attributes = _decode_block(block, header, self.encoding, skip_deleted=False)
+        encoding = self.encoding or declared_encoding(partition.path, DEFAULT_ENCODING)
+        attributes = _decode_block(block, header, encoding, skip_deleted=False)
         yield attributes.append_column("geometry", pa.array(shapes, type=pa.binary()))
 
 
 class ShapefileDataSource(DataSource):
     """``spark.read.format("shapefile").load(path)`` over polygon shapefiles of one layout.
 
-    Options: ``encoding`` of the attributes (default latin-1) and
+    Options: ``encoding`` of the attributes (default: the declared one) and
     ``recordsPerPartition`` (default 50,000 shapes).
     """
 
@@ -166,21 +156,21 @@ class ShapefileDataSource(DataSource):
         return FORMAT_NAME
 
     def schema(self):
-        first = list_shapefiles(self.options["path"])[0]
+        first = list_paths(self.options["path"], ".shp")[0]
         attributes = dbf_schema(read_header(_sibling(first, ".dbf")))
         return StructType(attributes.fields + [StructField("geometry", BinaryType(), True)])
 
     def reader(self, schema):
         return ShapefileReader(
-            list_shapefiles(self.options["path"]),
+            list_paths(self.options["path"], ".shp"),
             int(self.options.get("recordsPerPartition", DEFAULT_RECORDS_PER_PARTITION)),
-            self.options.get("encoding", DEFAULT_ENCODING),
+            self.options.get("encoding"),
         )
 
 
-def read_shapefile(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING,
+def read_shapefile(spark: SparkSession, path: str, encoding: str | None = None,
                    records_per_partition: int = DEFAULT_RECORDS_PER_PARTITION) -> DataFrame:
     """Polygon shapefiles at ``path`` (a ``.shp`` file, folder or glob) with attributes and WKB geometry."""
     spark.dataSource.register(ShapefileDataSource)
-    return (spark.read.format(FORMAT_NAME).option("encoding", encoding)
-            .option("recordsPerPartition", str(int(records_per_partition))).load(path))
+    options = {"recordsPerPartition": str(int(records_per_partition))} | ({"encoding": encoding} if encoding else {})
+    return spark.read.format(FORMAT_NAME).options(**options).load(path)
