@@ -10,10 +10,14 @@ the case table starts from.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arbowatch.functions import quote
+from arbowatch.functions.text import null_if_missing, strip_blanks
 from arbowatch.sources.extracts import land_delimited, land_typed, unify
+from arbowatch.sources.storage import list_paths
 
 # Layouts a year's extract may have.
 DELIMITED = "csv"
@@ -110,3 +114,30 @@ def read_extract_years(spark: SparkSession, template: str, layouts: dict[int, st
     if not landed:
         raise ValueError("no extract year given")
     return unify(*landed)
+
+
+def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every extract file of a folder, landed as text and stacked by column name.
+
+    A file's ending (``.dbf`` or ``.csv``) tells its layout, and the four
+    digits in its name the extract year, which replaces any year column
+    inside.  All values lose white space at both ends and are null if
+    nothing is left; ``NA`` means a missing value in delimited files only.
+    Columns that a file lacks are null.
+    """
+    landed = []
+    for path in list_paths(folder, (".dbf", ".csv")):
+        name = path.rpartition("/")[2]
+        year = re.search(r"(?<!\d)\d{4}(?!\d)", name)
+        if year is None:
+            raise ValueError(f"{path}: no year in the file's name")
+        layout = name.rpartition(".")[2].lower()
+        raw = read_extract(spark, path, layout).drop(YEAR_COLUMN)
+        raw = raw.selectExpr(f"{int(year[0])} AS {YEAR_COLUMN}", *[quote(c) for c in raw.columns])
+        if layout == DELIMITED:
+            landed.append(land_delimited(raw))
+        else:
+            text = land_typed(raw)
+            landed.append(text.selectExpr(
+                *[f"{null_if_missing(strip_blanks(quote(c)), ('',))} AS {quote(c)}" for c in text.columns]))
+    return unify(*landed)

@@ -14,7 +14,8 @@ from pathlib import PurePosixPath
 from pyarrow import fs
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path's name there."""
     if "://" not in path or path.startswith("file:"):
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", path))
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
@@ -22,20 +23,20 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def open_binary(path: str):
     """The file at ``path``, open for reading from any position."""
-    system, place = _locate(path)
+    system, place = locate(path)
     return system.open_input_file(place)
 
 
 def file_size(path: str) -> int | None:
     """Bytes of the file at ``path``; null if there is none."""
-    system, place = _locate(path)
+    system, place = locate(path)
     info = system.get_file_info(place)
     return info.size if info.type == fs.FileType.File else None
 
 
-def list_paths(path: str, ending: str) -> list[str]:
+def list_paths(path: str, ending: str | tuple[str, ...]) -> list[str]:
     """The file at ``path``, the files of that folder with this ending in any case, or those a glob matches."""
-    system, place = _locate(path)
+    system, place = locate(path)
     found = system.get_file_info(place)
     if found.type == fs.FileType.File:
         return [path]
