@@ -180,6 +180,43 @@ def _links(percent: int, shingle: int):
     return compare
 
 
+def _with_hubs(sized: DataFrame) -> DataFrame:
+    """Meetings of every region: one for a small region, one for each block of a large one.
+
+    Some nodes of a large region, about as many as a block holds, are hubs
+    and meet all its blocks. So copies of one text find each other in a number
+    of comparisons that grows with their number, not with its square.
+    """
+    return sized.selectExpr("node", "region", f"cast(ceil(size / {CROWD}) AS int) AS n").selectExpr(
+        "node", "region",
+        "explode(if(pmod(xxhash64(node, 1), n) = 0, sequence(0, n - 1), array(cast(pmod(xxhash64(node), n) AS int)))) AS meeting",
+    )
+
+
+def _with_outsiders(sized: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings that let the nodes outside a region's largest group meet all its nodes.
+
+    Members of the largest group are linked already and need not meet again.
+    """
+    known = checkpointed(sized.join(groups, "node", "left").selectExpr("node", "region", "coalesce(component, node) AS part"))
+    parts = known.groupBy("region", "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = parts.groupBy("region").agg(
+        F.max_by("part", F.struct("size", "part")).alias("main"),
+        F.ceil(F.max("size") / CROWD).cast("int").alias("inner"),
+        F.ceil((F.sum("size") - F.max("size")) / CROWD).cast("int").alias("outer"),
+    ).where("outer > 0")
+    # Blocks of outsiders come first; each meets every other block, and so itself.
+    blocks = known.join(largest, "region").selectExpr(
+        "node", "region", "inner + outer AS n", "outer",
+        "cast(if(part = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer)) AS int) AS own",
+    )
+    return blocks.selectExpr(
+        "node", "region",
+        "explode(transform(filter(sequence(0, n - 1), o -> o != own AND least(o, own) < outer), "
+        "o -> least(o, own) * cast(n AS long) + greatest(o, own))) AS meeting",
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = SIMILARITY_PERCENT,
@@ -201,8 +238,9 @@ def near_duplicates(
     ``component_id`` is null and it is kept. Other columns are ignored.
 
     Equal sets are compared once. Regions of over 500 documents are ordered
-    again at twice the depth; what still hangs together is compared block
-    against block, and tasks return only links that hold it together.
+    again at twice the depth. What still hangs together is compared in blocks,
+    each with the same few hundred hubs; only documents that this leaves
+    outside the region's largest group are then compared with all of it.
     """
     rows = keyed(docs, id_column, text_column)
     sets = checkpointed(rows.mapInArrow(_signatures, _SETS))
@@ -219,20 +257,18 @@ def near_duplicates(
         deeper = deeper.join(deeper.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region")
         sized = sized.where(f"NOT {crowded}").unionByName(deeper)
 
-    # A region of several blocks meets in pairs of blocks; one block meets itself.
-    blocks = sized.selectExpr("node", "region", f"cast(ceil(size / {CROWD}) AS int) AS n").selectExpr(
-        "node", "region", "n", "cast(pmod(xxhash64(node), n) AS int) AS own"
-    ).selectExpr(
-        "node", "region",
-        "explode(if(n = 1, array(0L), transform(filter(sequence(0, n - 1), o -> o != own), "
-        "o -> least(o, own) * cast(n AS long) + greatest(o, own)))) AS meeting",
-    )
-    places = nodes.select("node", "row_hash").join(blocks, "node").selectExpr("node AS row_id", "row_hash", "region", "meeting")
-    confirmed = (
-        rows.join(places, KEY).selectExpr("row_id AS node", "text", "region", "meeting")
-        .groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
-    )
-    groups = connected_components(confirmed)
+    def confirm(places: DataFrame) -> DataFrame:
+        """Links among the nodes that share a region and a meeting."""
+        places = nodes.select("node", "row_hash").join(places, "node").selectExpr("node AS row_id", "row_hash", "region", "meeting")
+        return (
+            rows.join(places, KEY).selectExpr("row_id AS node", "text", "region", "meeting")
+            .groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
+        )
+
+    groups = connected_components(confirm(_with_hubs(sized)))
+    if sized.where(crowded).limit(1).count():
+        apart = confirm(_with_outsiders(sized.where(crowded), groups))
+        groups = connected_components(groups.toDF("a", "b").union(apart))
 
     members = alike.selectExpr("set_a", "set_b", "n_shingles", "first.row_id AS node").join(groups, "node", "left")
     found = full.select(*KEY, "set_a", "set_b", "n_shingles").join(members, ["set_a", "set_b", "n_shingles"])

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from arbowatch.llm import near_dedup
 from arbowatch.llm.components import connected_components
 from arbowatch.llm.decontamination import find_benchmark_items
 from arbowatch.llm.licenses import find_licenses
@@ -62,7 +63,9 @@ def test_passages_match_brute_force(spark, odd_rows):
     assert sorted(map(tuple, drop_repeated_passages(make(spark, odd_rows)).collect())) == sorted(want)
 
 
-def test_near_duplicates_match_brute_force(spark, odd_rows):
+@pytest.mark.parametrize("crowd", [500, 6])
+def test_near_duplicates_match_brute_force(spark, odd_rows, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     sets, above = {}, {}
     for i, text in odd_rows:
         words = (text or "").lower().split()
