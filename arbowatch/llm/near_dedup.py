@@ -257,13 +257,13 @@ def near_duplicates(
         deeper = deeper.join(deeper.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region")
         sized = sized.where(f"NOT {crowded}").unionByName(deeper)
 
+    # All texts are shuffled once; those of tied documents are kept for every comparison.
+    tied = nodes.select("node", "row_hash").join(sized.select("node"), "node").selectExpr("node AS row_id", "row_hash")
+    texts = checkpointed(rows.join(tied, KEY).selectExpr("row_id AS node", "text"))
+
     def confirm(places: DataFrame) -> DataFrame:
         """Links among the nodes that share a region and a meeting."""
-        places = nodes.select("node", "row_hash").join(places, "node").selectExpr("node AS row_id", "row_hash", "region", "meeting")
-        return (
-            rows.join(places, KEY).selectExpr("row_id AS node", "text", "region", "meeting")
-            .groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
-        )
+        return texts.join(places, "node").groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
 
     groups = connected_components(confirm(_with_hubs(sized)))
     if sized.where(crowded).limit(1).count():
