@@ -143,6 +143,12 @@ def _regions(nodes: DataFrame, depth: int, similarity: float) -> DataFrame:
     ).withColumnRenamed("component", "region")
 
 
+def _sized(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every text of the tied nodes with its region and the number of texts there."""
+    placed = nodes.select("node", "row_hash").join(regions, "node")
+    return checkpointed(placed.join(placed.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region"))
+
+
 def _links(percent: int, shingle: int):
     def compare(table: pa.Table) -> pa.Table:
         """Links of a group of documents that keep it connected as all its links would."""
@@ -187,9 +193,10 @@ def _with_hubs(sized: DataFrame) -> DataFrame:
     and meet all its blocks. So copies of one text find each other in a number
     of comparisons that grows with their number, not with its square.
     """
-    return sized.selectExpr("node", "region", f"cast(ceil(size / {CROWD}) AS int) AS n").selectExpr(
-        "node", "region",
-        "explode(if(pmod(xxhash64(node, 1), n) = 0, sequence(0, n - 1), array(cast(pmod(xxhash64(node), n) AS int)))) AS meeting",
+    return sized.selectExpr("node", "row_hash", "region", f"cast(ceil(size / {CROWD}) AS int) AS n").selectExpr(
+        "node", "row_hash", "region",
+        "explode(if(pmod(xxhash64(node, row_hash, 1), n) = 0, sequence(0, n - 1), "
+        "array(cast(pmod(xxhash64(node, row_hash), n) AS int)))) AS meeting",
     )
 
 
@@ -198,7 +205,7 @@ def _with_outsiders(sized: DataFrame, groups: DataFrame) -> DataFrame:
 
     Members of the largest group are linked already and need not meet again.
     """
-    known = checkpointed(sized.join(groups, "node", "left").selectExpr("node", "region", "coalesce(component, node) AS part"))
+    known = checkpointed(sized.join(groups, "node", "left").selectExpr("node", "row_hash", "region", "coalesce(component, node) AS part"))
     parts = known.groupBy("region", "part").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("region").agg(
         F.max_by("part", F.struct("size", "part")).alias("main"),
@@ -207,11 +214,11 @@ def _with_outsiders(sized: DataFrame, groups: DataFrame) -> DataFrame:
     ).where("outer > 0")
     # Blocks of outsiders come first; each meets every other block, and so itself.
     blocks = known.join(largest, "region").selectExpr(
-        "node", "region", "inner + outer AS n", "outer",
-        "cast(if(part = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer)) AS int) AS own",
+        "node", "row_hash", "region", "inner + outer AS n", "outer",
+        "cast(if(part = main, outer + pmod(xxhash64(node, row_hash), inner), pmod(xxhash64(node, row_hash), outer)) AS int) AS own",
     )
     return blocks.selectExpr(
-        "node", "region",
+        "node", "row_hash", "region",
         "explode(transform(filter(sequence(0, n - 1), o -> o != own AND least(o, own) < outer), "
         "o -> least(o, own) * cast(n AS long) + greatest(o, own))) AS meeting",
     )
@@ -250,20 +257,20 @@ def near_duplicates(
     )
     nodes = alike.selectExpr("first.row_id AS node", "first.row_hash AS row_hash", "signature")
 
-    regions, crowded = _regions(nodes, DEPTH, percent / 100), f"size > {CROWD}"
-    sized = checkpointed(regions.join(regions.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region"))
+    sized, crowded = _sized(nodes, _regions(nodes, DEPTH, percent / 100)), f"size > {CROWD}"
     if sized.where(crowded).limit(1).count():
-        deeper = _regions(nodes.join(sized.where(crowded).select("node"), "node"), 2 * DEPTH, percent / 100)
-        deeper = deeper.join(deeper.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region")
+        inside = nodes.join(sized.where(crowded).select("node", "row_hash"), ["node", "row_hash"])
+        deeper = _sized(inside, _regions(inside, 2 * DEPTH, percent / 100))
         sized = sized.where(f"NOT {crowded}").unionByName(deeper)
 
-    # All texts are shuffled once; those of tied documents are kept for every comparison.
-    tied = nodes.select("node", "row_hash").join(sized.select("node"), "node").selectExpr("node AS row_id", "row_hash")
-    texts = checkpointed(rows.join(tied, KEY).selectExpr("row_id AS node", "text"))
+    # All texts are shuffled once, repeated rows as one; those of tied documents are kept for every comparison.
+    tied = sized.selectExpr("node AS row_id", "row_hash")
+    texts = checkpointed(rows.dropDuplicates(KEY).join(tied, KEY).selectExpr("row_id AS node", "row_hash", "text"))
 
     def confirm(places: DataFrame) -> DataFrame:
-        """Links among the nodes that share a region and a meeting."""
-        return texts.join(places, "node").groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
+        """Links among the texts that share a region and a meeting."""
+        met = texts.join(places, ["node", "row_hash"]).select("region", "meeting", "node", "text")
+        return met.groupBy("region", "meeting").applyInArrow(_links(percent, shingle), "a long, b long")
 
     groups = connected_components(confirm(_with_hubs(sized)))
     if sized.where(crowded).limit(1).count():

@@ -95,6 +95,27 @@ def test_rows_without_an_id_come_last_and_stay_apart(spark):
         ("7", True), ("None", False), ("None", True), ("None", True)]
 
 
+def test_repeated_rows_are_compared_once_and_shared_ids_in_blocks(spark, monkeypatch):
+    links = near_dedup._links
+
+    def small_only(percent, shingle):
+        compare = links(percent, shingle)
+
+        def checked(table):
+            assert table.num_rows <= 40, f"{table.num_rows} texts compared at once"
+            return compare(table)
+
+        return checked
+
+    monkeypatch.setattr(near_dedup, "_links", small_only)
+    monkeypatch.setattr(near_dedup, "CROWD", 10)
+    words = [f"w{i}" for i in range(100)]
+    copies = [(None, " ".join(words))] * 60 + [(1, " ".join([*words, "end"]))]
+    shared = [(5, " ".join([*words[::-1], f"end{i}"])) for i in range(100)] + [(6, " ".join(words[::-1]))]
+    found = near_duplicates(make(spark, copies + shared)).groupBy("doc_id", "component_id").count().collect()
+    assert {tuple(r) for r in found} == {(None, 1, 60), (1, 1, 1), (5, 5, 100), (6, 5, 1)}
+
+
 def test_repeated_lines_go_and_the_first_place_stays(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "q\nq\nq\nq\nq\nq\nq"), (4, None), (5, "\n\n\n\n"), (6, "\n\n\n\n"), (7, "b\nc")]
     found = {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in drop_repeated_lines(make(spark, rows)).collect()}
