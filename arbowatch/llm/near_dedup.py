@@ -1,10 +1,9 @@
-"""Near-duplicate documents: an LSH forest finds regions, full shingle sets decide.
+"""Near-duplicate documents: bands of minimum hashes find regions, full shingle sets decide.
 
-Each document gets a signature of minimum hashes. A tree of the forest orders
-all documents by a few positions of the signature, drawn for that tree; in
-each order, neighbours that agree on the first ``depth`` positions are tied.
-Documents tied in any order form a region. Links are confirmed on the full
-sets inside regions, so signatures decide only what is compared.
+Each document has a place in every band: a hash of ``depth`` minimum hashes of
+its shingles that no other band uses. Documents at the same place in any band
+are tied, and documents that ties connect form a region. Links are confirmed
+on the full sets inside regions, so hashes decide only what is compared.
 """
 
 from __future__ import annotations
@@ -23,17 +22,13 @@ from arbowatch.llm.tokens import mix, runs_of, span_hashes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-HASHES = 96
 DEPTH = 4
-#: A pair at the least similarity stays untied in every order with at most this chance.
+#: A pair at the least similarity is never compared with at most this chance, however large its region.
 MISS = 1e-5
 #: Largest region, and half the documents of a task, that are compared as a whole.
 CROWD = 500
 
-_SETS = "row_id long, row_hash long, n_shingles long, set_a long, set_b long, signature binary"
-_SEED = np.random.default_rng(20_240_131)
-_FACTORS = _SEED.integers(0, 1 << 32, HASHES).astype(np.uint32) | np.uint32(1)
-_SHIFTS = _SEED.integers(0, 1 << 32, HASHES).astype(np.uint32)
+_SETS = "row_id long, row_hash long, n_shingles long, set_a long, set_b long, places binary"
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -48,53 +43,75 @@ def shingle_sets(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> Iterator[np.n
                 yield span_hashes(sums, np.array([a]), np.array([b]))[: b - a]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, 256):
-            batch = whole.slice(at, 256)
-            sizes, first, second, signatures = [], [], [], []
-            for found in shingle_sets(batch.column("text")):
-                sizes.append(len(found))
-                first.append(int(found.sum(dtype=np.uint64).view(np.int64)))
-                second.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
-                if len(found):
-                    short = (found >> np.uint64(32)).astype(np.uint32)
-                    # A few shingles at a time, so that the products stay in the processor's cache.
-                    lows = [
-                        (short[k : k + 1024, None] * _FACTORS + _SHIFTS).min(axis=0) for k in range(0, len(short), 1024)
-                    ]
-                    signatures.append(np.minimum.reduce(lows).tobytes())
-                else:
-                    signatures.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in KEY), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()), pa.array(signatures, pa.binary())],
-                names=["row_id", "row_hash", "n_shingles", "set_a", "set_b", "signature"],
-            )
-
-
-def _orders(depth: int, trees: int):
-    """For every tree, a document's place in its order: a hash of the first ``depth`` positions."""
-    rng = np.random.default_rng(depth)
-    columns = [rng.permutation(HASHES)[:depth] for _ in range(trees)]
+def _bands(depth: int, similarity: float):
+    """A function from sets of shingles to their places, one row for each set.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Bands share no hashes, so each ties a pair by itself with a chance of
+    ``similarity ** depth``. A pair in a large region must be tied at two
+    depths, so either may miss half of what is allowed.
+    """
+    bands = math.ceil(math.log(MISS / 2) / math.log(1 - similarity**depth))
+    rng = np.random.default_rng(20_240_131 + depth)
+    factors = rng.integers(0, 1 << 32, bands * depth).astype(np.uint32) | np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, bands * depth).astype(np.uint32)
+    # A few shingles at a time, so that the products stay in the processor's cache.
+    step = max(1, 100_000 // len(factors))
+
+    def places(sets: list[np.ndarray]) -> np.ndarray:
+        minima = np.empty((len(sets), len(factors)), dtype=np.uint32)
+        for row, found in zip(minima, sets, strict=True):
+            short = (found >> np.uint64(32)).astype(np.uint32)
+            lows = [(short[k : k + step, None] * factors + shifts).min(axis=0) for k in range(0, len(short), step)]
+            np.minimum.reduce(lows, out=row)
+        place = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
+        for column in range(depth):
+            place = mix(place * np.uint64(31) + minima[:, column::depth])
+        return place
+
+    return places
+
+
+def _described(places, shingle: int):
+    """Size, checksums and places of every text's set of shingles."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 4096):
-                batch = whole.slice(at, 4096)
-                nodes = batch.column("node").to_numpy()
-                signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32)
-                signature = signature.reshape(-1, HASHES)
-                places = np.empty((trees, len(nodes)), dtype=np.uint64)
-                for tree, chosen in enumerate(columns):
-                    place = np.full(len(nodes), tree + 1, dtype=np.uint64)
-                    for column in chosen:
-                        place = mix(place * np.uint64(31) + signature[:, column])
-                    places[tree] = place
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                sets = list(shingle_sets(batch.column("text"), shingle))
+                found = iter(places([s for s in sets if len(s)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(places.ravel().view(np.int64)), pa.array(np.tile(nodes, trees))], names=["place", "node"]
+                    [*(batch.column(k) for k in KEY), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                     pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                     pa.array([next(found).tobytes() if len(s) else None for s in sets], pa.binary())],
+                    names=["row_id", "row_hash", "n_shingles", "set_a", "set_b", "places"],
                 )
 
+    return describe
+
+
+def _rows_of(places: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(places.ravel().view(np.int64)), pa.array(np.repeat(nodes, places.shape[1]))], names=["place", "node"]
+    )
+
+
+def _stored_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, 4096):
+            batch = whole.slice(at, 4096)
+            places = np.frombuffer(b"".join(batch.column("places").to_pylist()), dtype=np.uint64)
+            yield _rows_of(places.reshape(batch.num_rows, -1), batch.column("node").to_numpy())
+
+
+def _text_places(places, shingle: int):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                yield _rows_of(places(list(shingle_sets(batch.column("text"), shingle))), batch.column("node").to_numpy())
+
     return place
 
 
@@ -127,10 +144,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield made([place], [first], [first])
 
 
-def _regions(nodes: DataFrame, depth: int, similarity: float) -> DataFrame:
-    """``node`` and ``region`` of all nodes that are tied to another in some order."""
-    trees = math.ceil(math.log(MISS) / math.log(1 - similarity**depth))
-    places = checkpointed(nodes.select("node", "signature").mapInArrow(_orders(depth, trees), "place long, node long"))
+def _regions(places: DataFrame) -> DataFrame:
+    """``node`` and ``region`` of all nodes that share a place with another."""
+    places = checkpointed(places)
     parts = max(1, int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ties = checkpointed(
         places.repartitionByRange(parts, "place", "node").sortWithinPartitions("place", "node")
@@ -244,28 +260,29 @@ def near_duplicates(
     Rows without an id come after all others; if one stands for its group,
     ``component_id`` is null and it is kept. Other columns are ignored.
 
-    Equal sets are compared once. Regions of over 500 documents are ordered
-    again at twice the depth. What still hangs together is compared in blocks,
-    each with the same few hundred hubs; only documents that this leaves
-    outside the region's largest group are then compared with all of it.
+    Equal sets are compared once. Regions of over 500 documents are tied again
+    at twice the depth. What still hangs together is compared in blocks, each
+    with the same few hundred hubs; only documents that this leaves outside
+    the region's largest group are then compared with all of it.
     """
     rows = keyed(docs, id_column, text_column)
-    sets = checkpointed(rows.mapInArrow(_signatures, _SETS))
+    sets = checkpointed(rows.mapInArrow(_described(_bands(DEPTH, percent / 100), shingle), _SETS))
     full = sets.where("n_shingles > 0")
     alike = full.groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min(F.struct(*KEY)).alias("first"), F.min_by("signature", F.struct(*KEY)).alias("signature")
+        F.min(F.struct(*KEY)).alias("first"), F.min_by("places", F.struct(*KEY)).alias("places")
     )
-    nodes = alike.selectExpr("first.row_id AS node", "first.row_hash AS row_hash", "signature")
+    nodes = alike.selectExpr("first.row_id AS node", "first.row_hash AS row_hash", "places")
 
-    sized, crowded = _sized(nodes, _regions(nodes, DEPTH, percent / 100)), f"size > {CROWD}"
-    if sized.where(crowded).limit(1).count():
-        inside = nodes.join(sized.where(crowded).select("node", "row_hash"), ["node", "row_hash"])
-        deeper = _sized(inside, _regions(inside, 2 * DEPTH, percent / 100))
-        sized = sized.where(f"NOT {crowded}").unionByName(deeper)
+    shape, crowded = "place long, node long", f"size > {CROWD}"
+    sized = _sized(nodes, _regions(nodes.select("node", "places").mapInArrow(_stored_places, shape)))
 
     # All texts are shuffled once, repeated rows as one; those of tied documents are kept for every comparison.
-    tied = sized.selectExpr("node AS row_id", "row_hash")
-    texts = checkpointed(rows.dropDuplicates(KEY).join(tied, KEY).selectExpr("row_id AS node", "row_hash", "text"))
+    tied = sized.selectExpr("node AS row_id", "row_hash", f"{crowded} AS crowded")
+    texts = checkpointed(rows.dropDuplicates(KEY).join(tied, KEY).selectExpr("row_id AS node", "row_hash", "text", "crowded"))
+    if sized.where(crowded).limit(1).count():
+        inside = texts.where("crowded").select("node", "row_hash", "text")
+        places = inside.select("node", "text").mapInArrow(_text_places(_bands(2 * DEPTH, percent / 100), shingle), shape)
+        sized = sized.where(f"NOT {crowded}").unionByName(_sized(inside, _regions(places)))
 
     def confirm(places: DataFrame) -> DataFrame:
         """Links among the texts that share a region and a meeting."""

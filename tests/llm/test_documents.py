@@ -95,6 +95,17 @@ def test_rows_without_an_id_come_last_and_stay_apart(spark):
         ("7", True), ("None", False), ("None", True), ("None", True)]
 
 
+def test_pairs_at_the_least_similarity_are_found_in_large_regions_too(spark, monkeypatch):
+    # Every region counts as large. Pairs share 60 of 80 shingles.
+    monkeypatch.setattr(near_dedup, "CROWD", 1)
+    rng = random.Random(6)
+    rows = []
+    for pair in range(4000):
+        common = [f"{pair}-{k}" for k in range(64)]
+        rows += [(2 * pair + k, " ".join(common + [str(rng.random()) for _ in range(10)])) for k in (0, 1)]
+    assert near_duplicates(make(spark, rows)).where("NOT kept AND component_id = doc_id - 1").count() == 4000
+
+
 def test_repeated_rows_are_compared_once_and_shared_ids_in_blocks(spark, monkeypatch):
     links = near_dedup._links
 
