@@ -7,7 +7,8 @@ the item's length. Windows and items are embedded by random walks (CGK: a step
 repeats or passes a word, as a shared random function of step and word says),
 which turns a small edit distance into a small Hamming distance; samples of
 embedded positions that agree in any repetition make a candidate. Candidates
-are confirmed by their exact edit distance.
+are confirmed by their exact edit distance. Embeddings of long passages agree
+too rarely to rule any out, so windows of long items are all candidates.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ RECALL = 0.999
 SAMPLES = 2
 #: Share of embedded positions on which a passage at the edit limit still agrees with its item.
 AGREEMENT = 0.3
+#: Longest items for which that share holds; windows of longer ones are compared without embedding them.
+EMBEDDED_WORDS = 55
+#: Words of all windows that are compared at a time.
+WINDOW_WORDS = 4096 * EMBEDDED_WORDS
 #: Items that one scan of the documents looks for; more take more scans.
 ITEMS_AT_ONCE = 20_000
 
@@ -89,7 +94,7 @@ class Items:
                 self.ids.append(item_id)
                 self.words.append(words.hashes)
                 self.edits.append(edit_limit(len(words.hashes), share))
-        self.embedded = [embed(w[None, :], self.repetitions)[0] for w in self.words]
+        self.embedded = [embed(w[None, :], self.repetitions)[0] if len(w) <= EMBEDDED_WORDS else None for w in self.words]
         # Flags that rule out nearly all runs of a document by one look-up.
         self.flags = np.zeros(1 << 22, dtype=bool)
         self.flags[np.array(list(self.places), dtype=np.uint64) & np.uint64((1 << 22) - 1)] = True
@@ -111,7 +116,7 @@ class Items:
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for length, found in by_length.items():
             row, item, start = np.array(sorted(found)).T
-            for part in np.array_split(np.arange(len(row)), math.ceil(len(row) / 4096)):
+            for part in np.array_split(np.arange(len(row)), math.ceil(len(row) * length / WINDOW_WORDS)):
                 self._confirm(length, row[part], item[part], start[part], hashes, first, best)
         return [(row, item, start, edits) for (row, item), (edits, start) in best.items()]
 
@@ -121,9 +126,10 @@ class Items:
             inside = (place >= first[row][:, None]) & (place < first[row + 1][:, None])
             return np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], np.uint64(0))
 
-        embedded = np.stack([self.embedded[i] for i in item])
-        alike = (embed(cut(start, length), self.repetitions) == embedded).any(axis=1)
-        row, item, start = row[alike], item[alike], start[alike]
+        if length <= EMBEDDED_WORDS:
+            embedded = np.stack([self.embedded[i] for i in item])
+            alike = (embed(cut(start, length), self.repetitions) == embedded).any(axis=1)
+            row, item, start = row[alike], item[alike], start[alike]
         if not len(row):
             return
         slack = self.edits[item[0]]

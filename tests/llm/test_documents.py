@@ -178,6 +178,20 @@ def test_edited_benchmark_items_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)}
 
 
+def test_long_benchmark_items_are_found_at_the_edit_limit(spark):
+    rng = random.Random(8)
+    items = [(i, [f"w{rng.randrange(3000)}" for _ in range(rng.choice((60, 200, 500)))]) for i in range(60)]
+    docs = []
+    for i, item in items:
+        words = list(item)
+        for at in sorted(rng.sample(range(len(words)), len(words) // 4), reverse=True):
+            words[at : at + 1] = rng.choice((["changed"], [], [words[at], "added"]))
+        docs.append((i, "before " * 9 + " ".join(words) + " after" * 9))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = find_benchmark_items(make(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(60)}
+
+
 def test_packing_round_trip(spark, odd_rows):
     from tokenizers import Tokenizer
 
