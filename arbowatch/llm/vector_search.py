@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbowatch.llm.frames import checkpointed
+from arbowatch.llm.tokens import mix
 
 #: Vectors that the top of the tree and the first bounds are taken from.
 SAMPLE = 4000
@@ -152,42 +153,58 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, block: i
     hung = checkpointed(rows.select("vec_id", "vector", F.coalesce("asks", F.lit(False)).alias("asks")).mapInArrow(
         hang, "vec_id long, vector array<int>, asks boolean, cell int, apart double, floor double"))
     cells = {  # at most one row for each centre
-        r.cell: (r.radius, r.vectors, r.queries)
-        for r in hung.groupBy("cell").agg(
-            F.max("apart").alias("radius"), F.count(F.lit(1)).alias("vectors"), F.count_if("asks").alias("queries")).collect()
+        r.cell: (r.radius, r.vectors)
+        for r in hung.groupBy("cell").agg(F.max("apart").alias("radius"), F.count(F.lit(1)).alias("vectors")).collect()
     }
-    blocks = {c: (-(-n // block), -(-max(1, q) // block)) for c, (_, n, q) in cells.items()}
-    most_queries = max(q for _, q in blocks.values())
+    order = np.array(sorted(cells))
+    radius = np.array([cells[c][0] for c in order])
+    blocks = np.array([-(-cells[c][1] // block) for c in order])
+
+    def reach(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of queries, and the places in ``order`` of all cells that may hold one of their best."""
+        own = _matrix(batch.column("vector"))
+        bound = own @ top[order].T + np.sqrt((own**2).sum(axis=1))[:, None] * radius + 1e-6
+        return np.nonzero(bound >= batch.column("floor").to_numpy()[:, None])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(len(order), dtype=np.int64)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                met += np.bincount(reach(whole.slice(at, 500))[1], minlength=len(order))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(order))), pa.array(met)], names=["place", "queries"])
+
+    queries = checkpointed(hung.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "vector", "floor"))
+    met = {r.place: r.queries for r in queries.mapInArrow(count, "place long, queries long").groupBy("place").agg(
+        F.sum("queries").alias("queries")).collect()}
+    turns = np.array([max(1, -(-met.get(place, 0) // block)) for place in range(len(order))])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each query to the blocks of all cells that may hold one of its best."""
-        order = sorted(cells)
-        radius = np.array([cells[c][0] for c in order])
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                own = _matrix(batch.column("vector"))
-                floor = batch.column("floor").to_numpy()
-                bound = own @ top[order].T + np.sqrt((own**2).sum(axis=1))[:, None] * radius + 1e-6
-                row, place = np.nonzero(bound >= floor[:, None])
-                target = np.array(order)[place]
-                copies = np.array([blocks[c][0] for c in target], dtype=int)
-                row, target = np.repeat(row, copies), np.repeat(target, copies)
+                row, place = reach(batch)
+                copies = blocks[place]
+                row, place = np.repeat(row, copies), np.repeat(place, copies)
                 part = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-                group = batch.column("cell").to_numpy()[row] if most_queries == 1 else batch.column("vec_id").to_numpy()[row] % most_queries
+                # Hashed, since ids of queries may follow a pattern.
+                turn = mix(batch.column("vec_id").to_numpy().astype(np.uint64))[row] % turns[place].astype(np.uint64)
                 chosen = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [chosen.column("vec_id"), chosen.column("vector"), chosen.column("floor"), pa.array(target.astype(np.int32)),
-                     pa.array(part.astype(np.int32)), pa.array((group * (most_queries > 1)).astype(np.int32))],
+                    [chosen.column("vec_id"), chosen.column("vector"), chosen.column("floor"), pa.array(order[place].astype(np.int32)),
+                     pa.array(part.astype(np.int32)), pa.array(turn.astype(np.int32))],
                     names=["vec_id", "vector", "floor", "cell", "part", "turn"])
 
-    asked = hung.where("asks").dropDuplicates(["vec_id"]).mapInArrow(
+    asked = queries.mapInArrow(
         meet, "vec_id long, vector array<int>, floor double, cell int, part int, turn int")
-    count = F.create_map(*[F.lit(x) for c, (n, _) in blocks.items() for x in (c, n)])
+
+    def of_cell(values: np.ndarray) -> Column:
+        return F.create_map(*[F.lit(int(x)) for pair in zip(order, values, strict=True) for x in pair])[F.col("cell")]
+
     held = hung.select(
         "vec_id", "vector", "cell",
-        F.pmod(F.xxhash64("vec_id", "vector"), count[F.col("cell")]).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(most_queries - 1))).alias("turn"))
+        F.pmod(F.xxhash64("vec_id", "vector"), of_cell(blocks)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), of_cell(turns) - 1)).alias("turn"))
 
     def walk(queries: pa.Table, others: pa.Table) -> pa.Table:
         found = []
