@@ -169,7 +169,7 @@ def _sampled(docs: DataFrame, labels: DataFrame, text_column: str, metadata: lis
     order = F.xxhash64(F.col("sample_id"), F.lit(7))
     others = docs.select(F.col(id_column).cast("long").alias("sample_id")).join(known, "sample_id", "left_anti").where("sample_id IS NOT NULL")
     chosen = known.orderBy(order).limit(LABELLED_SAMPLE).unionByName(
-        others.orderBy(order).limit(UNLABELLED_SAMPLE).distinct().selectExpr("sample_id", "cast(null AS int) AS good"))
+        others.distinct().orderBy(order).limit(UNLABELLED_SAMPLE).selectExpr("sample_id", "cast(null AS int) AS good"))
 
     def features(batches):
         for batch in batches:
@@ -186,7 +186,11 @@ def _sampled(docs: DataFrame, labels: DataFrame, text_column: str, metadata: lis
 
     rows = docs.select(F.col(id_column).cast("long").alias("sample_id"), F.col(text_column).alias("text"), *metadata)
     # The sample's size is bounded above, so its ids go to every task.
-    rows = rows.join(F.broadcast(chosen), "sample_id").select("sample_id", "text", "good", *metadata)
+    rows = rows.join(F.broadcast(chosen), "sample_id")
+    # Of rows that share an id, one is learned from: always the same, whatever their order.
+    rows = rows.groupBy("sample_id").agg(
+        F.min_by(F.struct("text", "good", *metadata), F.struct(F.xxhash64("text"), *metadata)).alias("row")
+    ).select("sample_id", "row.*")
     return rows.mapInArrow(
         features, "sample_id long, good int, style array<double>, stems array<int>, metadata array<tinyint>").toArrow()
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from arbowatch.llm import near_dedup
+from arbowatch.llm import near_dedup, quality
 from arbowatch.llm.components import connected_components
 from arbowatch.llm.decontamination import find_benchmark_items
 from arbowatch.llm.licenses import find_licenses
@@ -227,6 +227,14 @@ def test_quality_on_held_out_documents(spark):
     assert len(found) == 602 and np.mean([found[i] == (i % 3 != 0) for i in range(400, 600)]) > 0.95
 
 
+def test_quality_sample_has_one_row_for_each_id(spark, monkeypatch):
+    monkeypatch.setattr(quality, "UNLABELLED_SAMPLE", 20)
+    docs = make(spark, [(i, f"text {i} {k}") for i in range(40) for k in range(30)])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(10)], LABELS)
+    ids = quality._sampled(docs, labels, "text", ["source"], "doc_id").column("sample_id").to_pylist()
+    assert len(ids) == len(set(ids)) == 30
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = make(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
