@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arbowatch.llm.tokens import NOT_ALPHANUMERIC, mix, separator_table, words_of
 
-#: Most labelled and unlabelled documents that the classifiers learn from.
+#: Most labelled and, unless told otherwise, unlabelled documents that the classifiers learn from.
 LABELLED_SAMPLE = 20_000
 UNLABELLED_SAMPLE = 5_000
 ROUNDS = 3
@@ -162,14 +162,16 @@ class QualityModel:
         return _sigmoid(a), _sigmoid(b), _sigmoid(a * self.blend[0] + b * self.blend[1] + self.blend[2])
 
 
-def _sampled(docs: DataFrame, labels: DataFrame, text_column: str, metadata: list[str], id_column: str) -> pa.Table:
+def _sampled(
+    docs: DataFrame, labels: DataFrame, text_column: str, metadata: list[str], id_column: str, unlabelled: int
+) -> pa.Table:
     """Features of a bounded sample, the same for the same ids: ``good`` is null for unlabelled documents."""
     known = labels.where("quality IS NOT NULL OR toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("sample_id")).agg(
         F.min(F.expr("if(coalesce(quality, 1) > 0 AND coalesce(toxic, 0) = 0, 1, 0)")).alias("good"))
     order = F.xxhash64(F.col("sample_id"), F.lit(7))
     others = docs.select(F.col(id_column).cast("long").alias("sample_id")).join(known, "sample_id", "left_anti").where("sample_id IS NOT NULL")
     chosen = known.orderBy(order).limit(LABELLED_SAMPLE).unionByName(
-        others.distinct().orderBy(order).limit(UNLABELLED_SAMPLE).selectExpr("sample_id", "cast(null AS int) AS good"))
+        others.distinct().orderBy(order).limit(unlabelled).selectExpr("sample_id", "cast(null AS int) AS good"))
 
     def features(batches):
         for batch in batches:
@@ -197,15 +199,17 @@ def _sampled(docs: DataFrame, labels: DataFrame, text_column: str, metadata: lis
 
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", unlabelled_sample: int = UNLABELLED_SAMPLE,
 ) -> QualityModel:
-    """Co-train the two views on at most 20,000 labelled and 5,000 unlabelled documents.
+    """Co-train the two views on at most 20,000 labelled and ``unlabelled_sample`` unlabelled documents.
+
+    The sample's features are held in the driver's memory.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; a good document has
     quality 1 and is not toxic. Of repeated labels the worst counts. Without
     labels of both kinds the model accepts everything.
     """
-    table = _sampled(docs, labels, text_column, list(metadata), id_column).sort_by("sample_id")
+    table = _sampled(docs, labels, text_column, list(metadata), id_column, unlabelled_sample).sort_by("sample_id")
     good = table.column("good").to_pylist()
     known = np.array([i for i, g in enumerate(good) if g is not None], dtype=int)
     free = np.array([i for i, g in enumerate(good) if g is None], dtype=int)

@@ -227,11 +227,10 @@ def test_quality_on_held_out_documents(spark):
     assert len(found) == 602 and np.mean([found[i] == (i % 3 != 0) for i in range(400, 600)]) > 0.95
 
 
-def test_quality_sample_has_one_row_for_each_id(spark, monkeypatch):
-    monkeypatch.setattr(quality, "UNLABELLED_SAMPLE", 20)
+def test_quality_sample_has_one_row_for_each_id(spark):
     docs = make(spark, [(i, f"text {i} {k}") for i in range(40) for k in range(30)])
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10)], LABELS)
-    ids = quality._sampled(docs, labels, "text", ["source"], "doc_id").column("sample_id").to_pylist()
+    ids = quality._sampled(docs, labels, "text", ["source"], "doc_id", 20).column("sample_id").to_pylist()
     assert len(ids) == len(set(ids)) == 30
 
 
