@@ -6,10 +6,14 @@ parameters to all rows and returns digests of what the operator made.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbowatch.config import store_dir
 from arbowatch.llm.decontamination import find_benchmark_items
+from arbowatch.llm.importance import importance_sample
 from arbowatch.llm.licenses import find_licenses
 from arbowatch.llm.line_dedup import drop_repeated_lines
 from arbowatch.llm.passage_dedup import drop_repeated_passages
@@ -17,6 +21,7 @@ from arbowatch.llm.near_dedup import near_duplicates
 from arbowatch.llm.packing import pack_documents
 from arbowatch.llm.personal_data import KINDS, find_personal_data
 from arbowatch.llm.quality import quality_scores, train_quality_model
+from arbowatch.llm.sharding import shard_records
 from arbowatch.llm.vector_search import largest_products
 from arbowatch.sources.tables import read_table
 
@@ -104,3 +109,21 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", "transform(embedding, x -> cast(floor(64 * cast(x AS double)) AS int)) AS vector"
     )
     return largest_products(scaled, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of near equal bytes, and every document's place in its shard."""
+    docs = read_table(spark, data_dir, "documents")
+    placed = shard_records(docs, store_dir(spark, f"shards-{uuid.uuid4().hex}"), shards=8)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "place AS slot",
+        "cast(null AS int) AS grown_shard", "slot AS virtual_slot",
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents weighed by their likeness to the benchmark texts, and a draw of one in twenty."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_sample(docs, target).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"), "n_words"
+    )
