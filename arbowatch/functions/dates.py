@@ -16,8 +16,16 @@ MONTH_NAMES_PT = (
 
 
 def parse_date(text: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
-    """Lenient parse of a text date; null when no layout yields a real date."""
-    return "coalesce(" + ", ".join(f"try_to_date({text}, {literal(f)})" for f in formats) + ")"
+    """Lenient parse of a text date; null when no layout yields a real date.
+
+    Text of exactly ``yyyy-mm-dd`` takes a cast, which gives the same dates
+    in a fraction of the time; there is no year 0.
+    """
+    lenient = "coalesce(" + ", ".join(f"try_to_date({text}, {literal(f)})" for f in formats) + ")"
+    if DATE_FORMATS[0] not in formats:
+        return lenient
+    plain = f"{text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' AND {text} >= '0001'"
+    return f"(CASE WHEN {plain} THEN try_cast({text} AS DATE) ELSE {lenient} END)"
 
 
 def week_wednesday(d: str) -> str:
@@ -40,6 +48,15 @@ def epi_year(d: str) -> str:
     return f"CAST(year({week_wednesday(d)}) AS INT)"
 
 
+def in_years(year: str, years) -> str:
+    """Whether ``year`` is one of ``years``.
+
+    A list names the year once; a range would name it twice, and a filter
+    that reaches the scan would parse the date behind it as often.
+    """
+    return f"{year} IN ({', '.join(str(int(y)) for y in years)})"
+
+
 def month_name(d: str, names: tuple[str, ...] = MONTH_NAMES_PT) -> str:
     """Full month name of ``d`` from ``names`` (January first); null for a null date."""
     branches = " ".join(f"WHEN {i} THEN {literal(n)}" for i, n in enumerate(names, start=1))

@@ -21,10 +21,7 @@ def strip_blanks(x: str, chars: str = WHITESPACE) -> str:
 
 def null_if_missing(x: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
     """The missing-value tokens (exact, case-sensitive) turned into null."""
-    out = x
-    for t in tokens:
-        out = f"nullif({out}, {literal(t)})"
-    return out
+    return f"(CASE WHEN {x} IN ({', '.join(map(literal, tokens))}) THEN NULL ELSE {x} END)"
 
 
 def as_text(x: str, dtype: DataType) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbowatch.functions.dates import in_years
 from arbowatch.plans.cases import CASES_SQL
 from arbowatch.plans.trends import STUDY_YEARS
 
@@ -34,7 +35,7 @@ def silent_areas(cases: DataFrame, municipalities: DataFrame, years=STUDY_YEARS)
     with a notification anywhere.  Of equally long silences the earliest is
     reported.
     """
-    kept = cases.where(f"notified_year BETWEEN {int(min(years))} AND {int(max(years))}")
+    kept = cases.where(in_years("notified_year", years))
     reported = kept.selectExpr("id_municip AS code", f"{week_number('notified_date')} AS week").distinct()
     period = reported.selectExpr("struct(min(week) AS first, max(week) AS last) AS period").scalar()
     codes = municipalities.where("code IS NOT NULL").select("code").distinct()
@@ -64,8 +65,7 @@ def weekly_nowcast(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     the factors it has yet to see.  Cases notified before their onset are
     left out.  Beyond the first count, all rows are pairs of calendar weeks.
     """
-    span = f"BETWEEN {int(min(years))} AND {int(max(years))}"
-    pairs = cases.where(f"onset_year {span} AND notified_year {span}").selectExpr(
+    pairs = cases.where(f"{in_years('onset_year', years)} AND {in_years('notified_year', years)}").selectExpr(
         f"{week_number('onset_date')} AS onset", f"{week_number('notified_date')} AS notified"
     ).where("notified >= onset").groupBy("onset", "notified").agg(F.expr("count(1) AS n"))
     latest = pairs.selectExpr("max(notified) AS latest").scalar()

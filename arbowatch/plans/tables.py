@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbowatch.functions.codebooks import PREGNANT_LABELS, in_labels
+from arbowatch.functions.dates import in_years
 from arbowatch.operators.crosstab import count_by, crosstab_long
 from arbowatch.operators.frequency import frequency_table
 from arbowatch.plans.cases import CASES_SQL, duck_round
@@ -47,7 +48,7 @@ def pregnant_probable_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """
     kept = probable(cases).where(
         f"cs_sexo = 'F' AND {in_labels('gestation_label', PREGNANT_LABELS)}"
-        f" AND onset_year BETWEEN {int(min(years))} AND {int(max(years))}")
+        f" AND {in_years('onset_year', years)}")
     return count_by(kept, "onset_year", "gestation_label")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from arbowatch.config import shared_dir
 from pyspark.sql import functions as F
 
-from arbowatch.functions.dates import epi_week
+from arbowatch.functions.dates import epi_week, in_years
 from arbowatch.functions.codebooks import DEATH_BY_DISEASE
 from arbowatch.functions.numeric import rate_per, round_half_even, share_percent
 from arbowatch.operators.control import baseline_limits, control_chart
@@ -34,10 +34,6 @@ def period_population(year: str, periods=STATE_POPULATION) -> str:
     return f"CAST(CASE {branches} END AS BIGINT)"
 
 
-def _years(col: str, years) -> str:
-    return f"{col} BETWEEN {int(min(years))} AND {int(max(years))}"
-
-
 def annual_series(cases: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Cases per onset year from ``first_year`` on, keyed by 1 January."""
     return count_by(cases.where(f"onset_year >= {int(first_year)}"), "trunc(onset_date, 'year') AS year_start")
@@ -45,7 +41,7 @@ def annual_series(cases: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
 
 def annual_incidence(cases: DataFrame, years=STUDY_YEARS, periods=STATE_POPULATION) -> DataFrame:
     """Cases, population and incidence per 100,000 (1 decimal) per onset year."""
-    counts = count_by(cases.where(_years("onset_year", years)), "onset_year")
+    counts = count_by(cases.where(in_years("onset_year", years)), "onset_year")
     pop = period_population("onset_year", periods)
     return counts.selectExpr(
         "onset_year", "cases", f"{pop} AS population",
@@ -60,7 +56,7 @@ def confirmed_incidence_by_year(cases: DataFrame, years=STUDY_YEARS, periods=STA
     classification is confirmed count.  Every year of ``years`` has a row,
     0 when no confirmed case began in it.
     """
-    kept = cases.where(f"classification_label = 'Confirmado' AND {_years('onset_year', years)}")
+    kept = cases.where(f"classification_label = 'Confirmado' AND {in_years('onset_year', years)}")
     counts = count_by(kept, "onset_year", count_name="confirmed_cases")
     grid = cases.sparkSession.range(int(min(years)), int(max(years)) + 1).selectExpr("CAST(id AS INT) AS onset_year")
     pop = period_population("onset_year", periods)
@@ -79,7 +75,7 @@ def case_fatality_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     decimals; null in a year without confirmed cases.  Every year of
     ``years`` has a row.
     """
-    kept = cases.where(f"classification_label = 'Confirmado' AND {_years('onset_year', years)}")
+    kept = cases.where(f"classification_label = 'Confirmado' AND {in_years('onset_year', years)}")
     counts = kept.groupBy("onset_year").agg(
         F.expr("count(1) AS confirmed_cases"),
         F.expr(f"count_if(outcome_label = '{DEATH_BY_DISEASE}') AS deaths"),
@@ -117,7 +113,7 @@ def indicator_statistics(annual: DataFrame, years=STUDY_YEARS) -> DataFrame:
 
 def weekly_counts(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Cases per (onset year, onset week) within ``years``; empty weeks absent."""
-    return count_by(cases.where(_years("onset_year", years)), "onset_year", "onset_week")
+    return count_by(cases.where(in_years("onset_year", years)), "onset_year", "onset_week")
 
 
 def week_by_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
@@ -166,7 +162,7 @@ def control_chart_filled(cases: DataFrame, first_year: int = FIRST_YEAR, current
 
 def weekly_counts_epi_year(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     """Cases per (epidemiological year, week), the year being the week's own."""
-    return count_by(cases.where(_years("onset_epi_year", years)), "onset_epi_year AS epi_year", "onset_week")
+    return count_by(cases.where(in_years("onset_epi_year", years)), "onset_epi_year AS epi_year", "onset_week")
 
 
 def monthly_onset_counts(cases: DataFrame) -> DataFrame:

@@ -79,6 +79,17 @@ def test_parse_date_layouts(spark):
     assert got == [d, d, d, d, None, None, None, None, dt.date(2020, 2, 29), None, None]
 
 
+def test_plain_dates_parse_as_the_lenient_layouts_do(spark):
+    # Everything that a cast would read differently: year 0, signs, times, other digits, line ends.
+    odd = ["0000-01-01", "0001-01-01", "-2023-01-1", "+2023-01-1", "2023-01-5T", "202301-1-5", "2023-01-05T1", "2023-01-05\n",
+           "٢٠٢٣-٠١-٠٥", " 2023-1-05", "1582-10-10", "9999-12-31", "2100-02-29", "2023-13-01", "1900-02-29"]
+    odd += [str(dt.date(1890, 1, 1) + dt.timedelta(days=37 * i)) for i in range(2000)]
+    lenient = dates.parse_date("s", ("yyyy-M-d ", *dates.DATE_FORMATS[1:])).replace("-d '", "-d'")
+    assert "CAST" not in lenient
+    table = spark.createDataFrame([(t,) for t in odd], "s string")
+    assert table.where(f"NOT {dates.parse_date('s')} <=> {lenient}").collect() == []
+
+
 def test_month_names(spark):
     got = values(spark, [(dt.date(2020, m, 1),) for m in range(1, 13)] + [(None,)], "d date", dates.month_name("d"))
     assert got == list(dates.MONTH_NAMES_PT) + [None]

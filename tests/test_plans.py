@@ -64,6 +64,13 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "EqualTo(sg_uf_not,25)" in legacy_scan and "dt_digita" not in legacy_scan
 
 
+def test_charts_parse_each_date_twice_at_most(spark, sf001):
+    for job in (jobs.control_chart, jobs.area_control_chart, jobs.annual_incidence):
+        optimized = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        # Once to filter each extract by year, once for the stacked rows.
+        assert optimized.count("yyyyMMdd") <= 3
+
+
 def test_control_charts_scan_each_extract_table_once(spark, sf001):
     for job in (jobs.control_chart, jobs.area_control_chart):
         plan = plan_text(job(spark, sf001))
