@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arbowatch.functions import quote
 from arbowatch.functions.text import null_if_missing, strip_blanks
+from arbowatch.sources.delimited import read_in_ranges
 from arbowatch.sources.extracts import land_delimited, land_typed, unify
 from arbowatch.sources.storage import list_paths
 
@@ -36,17 +37,31 @@ DELIMITED_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE",
 }
 
+# A delimited file over this size is read by several tasks.
+RANGE_BYTES = 128 << 20
+COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".xz", ".deflate")
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
+                   range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Delimited-text extract files as all-text columns named by their header row.
 
     Quoted values may hold the separator, doubled quotes and line breaks (free
-    text notes do), so records may span lines; such files are read whole by
-    one task each, and a large extract should arrive as several files.
-    Values are kept as written, blanks included; ``land_delimited`` trims
-    them and turns empty and ``NA`` text into null.
+    text notes do), so records may span lines.  Spark reads such a file whole
+    in one task; when one is over ``range_bytes``, the files are read in ranges
+    of that size instead, with the same rows.  Compressed files and encodings
+    that write ASCII differently cannot be split.  Values are kept as written,
+    blanks included; ``land_delimited`` trims them and turns empty and ``NA``
+    text into null.
     """
-    return spark.read.options(**DELIMITED_OPTIONS).option("sep", sep).option("encoding", encoding).csv(path)
+    options = DELIMITED_OPTIONS | {"sep": sep, "encoding": encoding}
+    whole = spark.read.options(**options).csv(path)
+    listed = spark.read.format("binaryFile").load(path).select("path", "length")
+    sizes = {r.path: r.length for r in listed.collect()}
+    splittable = '"\n'.encode(encoding) == b'"\n' and not any(p.endswith(COMPRESSED) for p in sizes)
+    if splittable and max(sizes.values(), default=0) > range_bytes:
+        return read_in_ranges(spark, sizes, whole.columns, options, range_bytes)
+    return whole
 
 
 def stream_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",", encoding: str = "UTF-8",
