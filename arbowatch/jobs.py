@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbowatch.config import store_dir
-from arbowatch.plans import arrival, audit, cases as case_plans, clusters, geography, quality, tables, trends
+from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, geography, outbreaks, quality, tables, trends
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
@@ -340,6 +340,14 @@ def incidence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.incidence_clusters(area_incidence(spark, data_dir), _boundaries(spark, data_dir))
 
 
+def space_time_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Around every municipality, the areas and weeks whose cases most exceed what population predicts."""
+    counts = outbreaks.weekly_area_counts(case_plans.state_cases(_unified(spark, data_dir)))
+    residents = Inputs(spark, data_dir).tracts.groupBy(F.expr("CAST(id_municip AS STRING)").alias("code")).agg(
+        F.sum("residents").alias("residents"))
+    return outbreaks.space_time_outbreaks(counts, residents, outbreaks.area_middles(_boundaries(spark, data_dir)))
+
+
 def area_incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probable cases and incidence per mapped area and onset year 2016-2024."""
     return geography.area_incidence_by_year(_cases(spark, data_dir), _areas(spark, data_dir),
@@ -351,6 +359,27 @@ def area_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.area_control_chart(_cases(spark, data_dir))
 
 
+def _weekly_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cases per code of residence and onset week, and the codes of all municipalities."""
+    counts = outbreaks.weekly_area_counts(case_plans.state_cases(_unified(spark, data_dir)))
+    return counts, load_municipalities(spark, data_dir).select("code")
+
+
+def seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks of 2024 per municipality beside the count that trend and season let expect."""
+    return alerts.seasonal_alerts(*_weekly_codes(spark, data_dir))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks in which a municipality's cases stayed at about twice their usual level."""
+    return alerts.level_shifts(*_weekly_codes(spark, data_dir))
+
+
+def smoothed_area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence per municipality, small ones drawn towards their neighbours."""
+    return clusters.smoothed_rates(area_incidence(spark, data_dir), _boundaries(spark, data_dir))
+
+
 def area_weekly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weeks of 2024 above their area's upper control limit."""
     return geography.area_weekly_alerts(_cases(spark, data_dir))

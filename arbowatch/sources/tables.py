@@ -13,6 +13,8 @@ MUNICIPALITIES = "municipalities"
 FACILITIES = "facilities"
 POPULATIONS = "populations"
 BOUNDARIES = "boundaries"
+TRACTS = "tracts"
+PATIENTS = "patients"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,3 +62,11 @@ class Inputs:
     @property
     def boundaries(self) -> DataFrame:
         return self.table(BOUNDARIES)
+
+    @property
+    def tracts(self) -> DataFrame:
+        return self.table(TRACTS)
+
+    @property
+    def patients(self) -> DataFrame:
+        return self.table(PATIENTS)
