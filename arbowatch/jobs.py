@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbowatch.config import store_dir
-from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, geography, outbreaks, quality, tables, trends
+from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, geography, outbreaks, persons, quality, tables, trends
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
@@ -188,6 +188,11 @@ def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.facility_counts(_cases(spark, data_dir))
 
 
+def linked_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One number per patient over notifications that probably describe the same one."""
+    return persons.linked_notifications(Inputs(spark, data_dir).patients)
+
+
 def facility_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per type and municipality of the notifying facility, codes matched at their full width."""
     inp = Inputs(spark, data_dir)
