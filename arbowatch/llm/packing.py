@@ -92,6 +92,11 @@ def word_tokenizer(path: str) -> Callable[[list[str]], list[bytes]]:
     def pack_ids(count: int) -> Callable[..., bytes]:
         return Struct(f"<{count}I").pack
 
+    @cache
+    def stands_apart(letter: str) -> bool:
+        """Whether a mark after this letter is no part of its word; some letters normalise to one with a combining sign, which takes the mark in."""
+        return (tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter)[-1:].isalnum()
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > _CACHED_WORDS:
             known.clear()
@@ -99,7 +104,7 @@ def word_tokenizer(path: str) -> Callable[[list[str]], list[bytes]]:
         # Only A-Z are lowered here: rules for other letters are the tokenizer's.
         split = [text.encode().lower().decode().replace("\n", " ").split(" ") for text in texts]
         missing = set().union(*split).difference(known)
-        marked = {word for word in missing if word[-1] in _MARKS and word[-2:-1].isalnum()}
+        marked = {word for word in missing if word[-1] in _MARKS and stands_apart(word[-2:-1])}
         new = list((missing - marked | {word[:-1] for word in marked} | _MARKS).difference(known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from arbowatch.llm import near_dedup, quality
+from arbowatch.llm import near_dedup, packing, quality
 from arbowatch.llm.components import connected_components
 from arbowatch.llm.decontamination import find_benchmark_items
 from arbowatch.llm.licenses import find_licenses
@@ -242,3 +242,16 @@ def test_empty_tables_give_empty_results(spark):
         assert made.count() == 0
     model = train_quality_model(docs, spark.createDataFrame([], LABELS))
     assert docs.select(quality_scores(model)).count() == 0
+
+def test_marks_after_letters_that_normalisation_changes(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    letters = (c for c in map(chr, range(128, 0x30000)) if c.isalnum())
+    changed = [c for c in letters if tokenizer.normalizer.normalize_str(c) != c]
+    words = [f"{before}{c}{mark}" for c in changed for mark in ".,;:!?" for before in ("", "a")]
+    assert len(changed) > 1000
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    found = packing.word_tokenizer(path)(words)
+    assert [w for w, a, b in zip(words, found, want, strict=True) if a != b] == []
