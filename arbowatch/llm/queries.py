@@ -106,7 +106,7 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "embeddings")
     finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
     scaled = table.where(f"embedding IS NOT NULL AND {finite}").selectExpr(
-        "vec_id", "transform(embedding, x -> cast(floor(64 * cast(x AS double)) AS int)) AS vector"
+        "vec_id", "transform(embedding, x -> floor(64 * cast(x AS double))) AS vector"
     )
     return largest_products(scaled, F.col("vec_id") % 20 == 0, k=20)
 

@@ -27,6 +27,8 @@ CENTRES = 64
 #: Vectors of a block, and queries that meet it at once.
 BLOCK = 8192
 LEAF = 256
+#: Doubles hold all whole numbers up to here.
+EXACT = 1 << 53
 
 
 @dataclass
@@ -106,19 +108,25 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, block: int = BLOCK) -> DataFrame:
     """For every query, the ``k`` other vectors of the largest inner product.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers below
-    2**20, all of one length; ``is_query`` says which rows are queries.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers;
+    ``is_query`` says which rows are queries.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id, and a query with fewer other rows gets all of them.
 
     Null vectors, vectors with null components and rows without an id take no
-    part. Rows that repeat an id are candidates each, never of their own id;
+    part. Nor do vectors whose squares sum to over 2**53, since their products
+    would not be exact, and those of another length than most (of two equally
+    frequent lengths, the larger counts). Rows that repeat an id are candidates each, never of their own id;
     a repeated query id is searched for once. Other columns are ignored.
     """
+    whole = "vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)"
+    squares = "aggregate(vector, 0D, (sum, x) -> sum + cast(x AS double) * x)"
     rows = checkpointed(
-        vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
-        .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<int>").alias("vector"), is_query.alias("asks"))
+        vectors.where(f"{whole} AND {squares} <= {EXACT}D")
+        .select(F.col("vec_id").cast("long").alias("vec_id"), F.expr("transform(vector, x -> try_cast(x AS int))").alias("vector"), is_query.alias("asks"))
     )
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).limit(1)
+    rows = rows.join(F.broadcast(lengths), F.size("vector") == F.col("length"), "left_semi")
     result = "query_id long, rank int, vec_id long, score long"
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(SAMPLE).select("vec_id", "vector").toArrow()
     if not sample.num_rows:
