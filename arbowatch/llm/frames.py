@@ -25,7 +25,8 @@ def keyed(
     for all. A null text is empty.
     """
     text = F.coalesce(docs[text_column], F.lit(""))
-    missing = F.lit(LAST_ID) - F.pmod(F.xxhash64(text), F.lit(1 << 40))
+    # By bits, since a remainder counts as nullable, and joins on a nullable key do not share a shuffle.
+    missing = F.lit(LAST_ID) - F.xxhash64(text).bitwiseAND((1 << 40) - 1)
     return docs.select(
         F.coalesce(docs[id_column].cast("long"), missing).alias("row_id"),
         F.xxhash64(text).alias("row_hash"),
