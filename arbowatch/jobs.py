@@ -16,8 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbowatch.config import store_dir
-from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, geography, outbreaks, persons, quality, tables, trends
+from arbowatch.config import shared_dir, store_dir
+from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, facilities, geography, outbreaks, outlines, persons, quality, tables, trends
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
@@ -287,6 +287,13 @@ def notification_delay_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.notification_delay_by_area(_cases(spark, data_dir))
 
 
+def facilities_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct notifying facilities in every period of months, from one stored summary per month."""
+    path = _store(spark, data_dir, "facility_sketches")
+    facilities.monthly_sketches(case_plans.state_cases(_unified(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return facilities.distinct_by_period(spark.read.parquet(path))
+
+
 def facility_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cases each facility notified within 7 days of onset, per notification year."""
     return trends.facility_timeliness(_cases(spark, data_dir))
@@ -353,6 +360,17 @@ def space_time_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbreaks.space_time_outbreaks(counts, residents, outbreaks.area_middles(_boundaries(spark, data_dir)))
 
 
+def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlines of the health regions, merged from those of their census tracts."""
+    return outlines.region_outlines(Inputs(spark, data_dir).tracts, "health_region")
+
+
+def light_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census tract outlines with fewer points and no gaps between neighbours."""
+    shared_dir(spark)
+    return outlines.light_outlines(Inputs(spark, data_dir).tracts, "tract_code")
+
+
 def area_incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probable cases and incidence per mapped area and onset year 2016-2024."""
     return geography.area_incidence_by_year(_cases(spark, data_dir), _areas(spark, data_dir),
