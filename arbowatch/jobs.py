@@ -21,6 +21,7 @@ from arbowatch.plans import alerts, arrival, audit, cases as case_plans, cluster
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
+from arbowatch.streaming.revisions import run_revised_counts_stream
 from arbowatch.streaming.weekly import run_weekly_counts_stream
 
 
@@ -579,6 +580,11 @@ def weekly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weekly_counts_stream(spark, data_dir, _store(spark, data_dir, "weekly_counts_stream"))
 
 
+def revised_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts per municipality and classification, each notification counted as last revised."""
+    return run_revised_counts_stream(spark, data_dir, _store(spark, data_dir, "revised_counts_stream"))
+
+
 # Reports written at the same time by ``publish_reports``.
 PUBLISH_PARALLELISM = 4
 
