@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbowatch.config import shared_dir, store_dir
-from arbowatch.plans import alerts, arrival, audit, cases as case_plans, clusters, facilities, geography, outbreaks, outlines, persons, quality, tables, trends
+from arbowatch.plans import (
+    alerts, arrival, audit, cases as case_plans, clusters, facilities, geography, outbreaks, outlines, persons, pregnancies,
+    quality, tables, trends,
+)
 from arbowatch.sources import lookups, store
 from arbowatch.sources.extracts import SOURCE_FILE, SOURCE_ROW, land_delimited, land_typed, with_source_position
 from arbowatch.sources.tables import Inputs
@@ -184,6 +187,14 @@ def pregnant_probable_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.pregnant_probable_by_year(_cases(spark, data_dir))
 
 
+def pregnancy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies at birth by the period of pregnancy at infection; every infected pregnancy is saved with its births."""
+    path, births = _store(spark, data_dir, "followed_pregnancies"), Inputs(spark, data_dir).births
+    found = pregnancies.infected_pregnancies(case_plans.state_cases(_unified(spark, data_dir)))
+    pregnancies.followed_pregnancies(found, births).write.mode("overwrite").parquet(path)
+    return pregnancies.pregnancy_outcomes(spark.read.parquet(path), births)
+
+
 def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per notifying facility and onset year."""
     return tables.facility_counts(_cases(spark, data_dir))

@@ -15,6 +15,7 @@ POPULATIONS = "populations"
 BOUNDARIES = "boundaries"
 TRACTS = "tracts"
 PATIENTS = "patients"
+BIRTHS = "births"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -70,3 +71,7 @@ class Inputs:
     @property
     def patients(self) -> DataFrame:
         return self.table(PATIENTS)
+
+    @property
+    def births(self) -> DataFrame:
+        return self.table(BIRTHS)
