@@ -34,8 +34,9 @@ AGREEMENT = 0.3
 EMBEDDED_WORDS = 55
 #: Words of all windows that are compared at a time.
 WINDOW_WORDS = 4096 * EMBEDDED_WORDS
-#: Items that one scan of the documents looks for; more take more scans.
+#: Items, and bytes of their texts, that one scan of the documents looks for; more take more scans.
 ITEMS_AT_ONCE = 20_000
+ITEM_BYTES = 16 << 20
 
 _HITS = "doc_id long, item_id long, start_word long, item_words long, edits long"
 
@@ -186,7 +187,8 @@ def find_benchmark_items(
     """
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    scans = max(1, math.ceil(items.count() / items_at_once))
+    number, size = items.selectExpr("count(1)", "coalesce(sum(octet_length(text)), 0L)").first()
+    scans = max(1, math.ceil(number / items_at_once), math.ceil(size / ITEM_BYTES))
     found = None
     for scan in range(scans):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).collect()

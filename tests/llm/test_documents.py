@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from arbowatch.llm import near_dedup, packing, quality
+from arbowatch.llm import decontamination, near_dedup, packing, quality
 from arbowatch.llm.components import connected_components
 from arbowatch.llm.decontamination import find_benchmark_items
 from arbowatch.llm.licenses import find_licenses
@@ -178,6 +178,15 @@ def test_edited_benchmark_items_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)}
 
 
+def test_long_benchmarks_take_more_scans_with_the_same_result(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(12)]
+    docs, benchmark = make(spark, [(i, f"before {t} after") for i, t in items]), spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 300)
+    found = find_benchmark_items(docs, benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") > 3
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}
+
+
 def test_long_benchmark_items_are_found_at_the_edit_limit(spark):
     rng = random.Random(8)
     items = [(i, [f"w{rng.randrange(3000)}" for _ in range(rng.choice((60, 200, 500)))]) for i in range(60)]
@@ -243,6 +252,7 @@ def test_empty_tables_give_empty_results(spark):
     model = train_quality_model(docs, spark.createDataFrame([], LABELS))
     assert docs.select(quality_scores(model)).count() == 0
 
+
 def test_marks_after_letters_that_normalisation_changes(spark):
     from tokenizers import Tokenizer
 
