@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame. All but
-the last keep the columns of ``documents``. ``run`` writes each stage's result
+the last keep the columns of ``documents``. A null text counts as empty, and
+rows that repeat an id are told apart by their text. ``run`` writes each stage's result
 as Parquet under the session's shared folder and reads it back for the next,
 so a lost executor never costs more than one stage.
 """
@@ -25,13 +26,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the co-trained quality classifier accepts."""
+    """Documents that the co-trained quality classifier accepts. Repeated rows are judged alike and stay repeated."""
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
     return docs.select(*COLUMNS, quality_scores(model).alias("quality")).where("quality.score >= 0.5").select(*COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of lines that occurred before; those with nothing left are dropped."""
+    """Documents without passages of lines that occurred before; those with nothing left are dropped.
+
+    Documents that were empty from the start stay as they are.
+    """
     kept = drop_repeated_lines(docs, carry=["lang", "source"])
     return kept.where("n_removed = 0 OR trim(kept_text) != ''").selectExpr(
         "doc_id", "kept_text AS text", "lang", "source", "cast(length(kept_text) AS long) AS n_chars"
@@ -39,7 +43,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all that have none."""
+    """One document of each group of near duplicates, and all that have none. Of repeated rows one stays, also of empty ones."""
     kept = near_duplicates(docs).where("kept").selectExpr("doc_id AS kept_id", "row_hash").distinct()
     hashed = docs.select(*COLUMNS, F.xxhash64(F.coalesce("text", F.lit(""))).alias("row_hash"))
     return (
@@ -50,7 +54,7 @@ def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Empty documents hold none, and repeated rows stay repeated."""
     # Told apart by id and text, so that rows without an id are judged too.
     marked = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
     leaks = find_benchmark_items(marked, read_table(spark, data_dir, "benchmark"), id_column="row_key")
@@ -58,7 +62,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenized pieces of documents and their places in training sequences."""
+    """Tokenized pieces of documents and their places in training sequences; an empty document is its end token alone."""
     return pack_documents(docs)
 
 
