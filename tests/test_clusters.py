@@ -8,7 +8,7 @@ import struct
 import pytest
 
 from arbowatch import jobs
-from arbowatch.plans.clusters import incidence_clusters, neighbours, polygon_rings
+from arbowatch.plans.clusters import _in_cells, incidence_clusters, neighbours, polygon_rings
 
 
 def square(x, y, side, hole=None):
@@ -36,6 +36,14 @@ def test_neighbours_share_a_point_of_their_outlines(boundaries, cell):
     assert found == {("a", "b"), ("b", "a"), ("b", "c"), ("c", "b"), ("d", "e"), ("e", "d")}
 
 
+def test_a_long_slanting_segment_is_in_the_cells_it_passes(spark):
+    line = spark.createDataFrame([("a", 0.0, 0.0, 10.0, 9.9), ("b", 3.0, 3.0, 3.0, 3.01)], "shape string, ax double, ay double, bx double, by double")
+    assert 400 < _in_cells(line, 0.02).count() < 2500
+    far = [("a", "A", struct.pack("<BIII8d", 1, 3, 1, 4, 0, 0, 10, 9, 10, 0, 0, 0)), ("b", "B", square(5, 4.5, 0.01)), ("c", "C", square(5, 6, 0.01))]
+    assert {tuple(r) for r in neighbours(spark.createDataFrame(far, "cd_mun string, area string, geometry binary")).collect()} == {
+        ("a", "b"), ("b", "a")}
+
+
 def test_clusters_by_hand(spark, boundaries):
     # Seven outlines have a rate, 4 on average.
     rates = [("A", 6.0), ("B", 6.0), ("C", 2.0), ("D", 2.0), ("E", None), ("F", 4.0), ("G", 6.0), ("H", 2.0)]
