@@ -77,9 +77,10 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
     Rows whose key appears in ``changes`` are replaced by the change rows;
     other rows stay.  The table is partitioned by a hash bucket of the key,
     so only buckets that receive changes are rewritten.  ``buckets`` counts for
-    the first write; the store keeps that number for all later ones.  When the table exists, the merged buckets
-    are checkpointed before the overwrite so the write never reads the files
-    it replaces; a first write needs no checkpoint.
+    the first write; the store keeps that number for all later ones.  When the table exists, the changes are
+    computed once and checkpointed, and so are the stored rows that stay, so
+    the write never reads the files it replaces; a first write needs no
+    checkpoint.
     """
     known = exists(spark, path)
     if known:
@@ -90,6 +91,8 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
     columns = changes.columns
     if known:
         shared_dir(spark)
+        # Three steps below read the changes, each other columns of them, so their shuffles would not be shared.
+        incoming = incoming.checkpoint()
         current = spark.read.parquet(path).selectExpr(*[quote(c) for c in columns], "CAST(bucket AS INT) AS bucket")
         touched = incoming.select("bucket").distinct()
         cond = None
@@ -97,8 +100,8 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], b
             part = current[k].eqNullSafe(incoming[k])
             cond = part if cond is None else cond & part
         kept = current.join(touched, "bucket", "left_semi").join(incoming, cond & (current["bucket"] == incoming["bucket"]), "left_anti")
-        # The merge reads the files it is about to replace: materialise it first.
-        merged = kept.unionByName(incoming).checkpoint()
+        # These rows are read from files that the write replaces: materialise them first.
+        merged = kept.checkpoint().unionByName(incoming)
     else:
         merged = incoming
     write_partitioned(merged.selectExpr("*", f"{int(buckets)} AS buckets"), path,
