@@ -1,7 +1,7 @@
 """Benchmark items that occur in documents, also with a few words changed.
 
 An item within e word edits of a passage leaves one of its e + 1 unbroken
-parts intact, so every such passage shares runs of three words with it. Where
+parts intact, so every such passage shares runs of up to three words with it. Where
 a document shares enough of an item's runs, each of them places a window of
 the item's length. Windows and items are embedded by random walks (CGK: a step
 repeats or passes a word, as a shared random function of step and word says),
@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbowatch.llm.tokens import NOT_ALPHANUMERIC, mix, runs_of, words_of
+from arbowatch.llm.tokens import NOT_ALPHANUMERIC, Words, mix, runs_of, words_of
 
+#: Words of the runs that place windows; short items with edits have shorter runs.
 SEED_WORDS = 3
 EDIT_SHARE = 0.25
 RECALL = 0.999
@@ -41,12 +42,9 @@ ITEM_BYTES = 16 << 20
 _HITS = "doc_id long, item_id long, start_word long, item_words long, edits long"
 
 
-def edit_limit(words: int, share: float = EDIT_SHARE) -> int:
-    """The most edits, up to ``share`` of an item's words, that surely leave three words in a row intact."""
-    edits = int(words * share)
-    while edits and math.ceil((words - edits) / (edits + 1)) < SEED_WORDS:
-        edits -= 1
-    return edits
+def seed_words(words: int, edits: int) -> int:
+    """How many words in a row, up to three, surely stay intact in an item of ``words`` words with ``edits`` edits."""
+    return min(SEED_WORDS, math.ceil((words - edits) / (edits + 1)))
 
 
 def embed(windows: np.ndarray, repetitions: int) -> np.ndarray:
@@ -80,39 +78,48 @@ def least_edits(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np
 
 
 class Items:
-    """Benchmark items by length, with their three-word runs and embeddings."""
+    """Benchmark items by length, with their runs of words and embeddings."""
 
     def __init__(self, items: list[tuple[int, str]], share: float) -> None:
         self.repetitions = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLES))
-        self.ids, self.words, self.edits = [], [], []
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.ids, self.words, self.edits, self.seeds = [], [], [], []
+        #: For each length of runs, the items and offsets of every run.
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             for words in words_of(pa.array([text]), NOT_ALPHANUMERIC, lower=True):
-                if len(words.hashes) < SEED_WORDS:
+                length = len(words.hashes)
+                if not length:
                     continue
-                for offset, run in enumerate(runs_of(words.sums(), SEED_WORDS).tolist()):
-                    self.places[run].append((len(self.ids), offset))
+                edits = int(length * share)
+                seed = seed_words(length, edits)
+                for offset, run in enumerate(runs_of(words.sums(), seed).tolist()):
+                    self.places[seed][run].append((len(self.ids), offset))
                 self.ids.append(item_id)
                 self.words.append(words.hashes)
-                self.edits.append(edit_limit(len(words.hashes), share))
+                self.edits.append(edits)
+                self.seeds.append(seed)
         self.embedded = [embed(w[None, :], self.repetitions)[0] if len(w) <= EMBEDDED_WORDS else None for w in self.words]
         # Flags that rule out nearly all runs of a document by one look-up.
-        self.flags = np.zeros(1 << 22, dtype=bool)
-        self.flags[np.array(list(self.places), dtype=np.uint64) & np.uint64((1 << 22) - 1)] = True
+        self.flags = {seed: np.zeros(1 << 22, dtype=bool) for seed in self.places}
+        for seed, places in self.places.items():
+            self.flags[seed][np.array(list(places), dtype=np.uint64) & np.uint64((1 << 22) - 1)] = True
 
-    def search(self, runs: np.ndarray, hashes: np.ndarray, first: np.ndarray, owner: np.ndarray) -> list[tuple]:
+    def search(self, words: Words) -> list[tuple]:
         """(row, item number, start, edits) of the best place of each item in each text."""
+        sums, hashes, first, owner = words.sums(), words.hashes, words.first, words.owner()
         shared: dict[tuple[int, int], set[tuple[int, int]]] = defaultdict(set)
-        for at in np.flatnonzero(self.flags[runs & np.uint64(self.flags.size - 1)]).tolist():
-            row = int(owner[at])
-            if at + SEED_WORDS <= first[row + 1]:
-                for item, offset in self.places.get(int(runs[at]), ()):
-                    shared[row, item].add((offset, at - offset))
+        for seed, places in self.places.items():
+            runs, flags = runs_of(sums, seed), self.flags[seed]
+            for at in np.flatnonzero(flags[runs & np.uint64(flags.size - 1)]).tolist():
+                row = int(owner[at])
+                if at + seed <= first[row + 1]:
+                    for item, offset in places.get(int(runs[at]), ()):
+                        shared[row, item].add((offset, at - offset))
         by_length: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
         for (row, item), found in shared.items():
-            # An edit breaks three runs at most, so a passage within the limit keeps at least this many.
+            # An edit breaks as many runs as a run has words at most, so a passage within the limit keeps more than this.
             length = len(self.words[item])
-            if len({offset for offset, _ in found}) > length - SEED_WORDS * (self.edits[item] + 1):
+            if len({offset for offset, _ in found}) > length - self.seeds[item] * (self.edits[item] + 1):
                 by_length[length].update((row, item, start) for _, start in found)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for length, found in by_length.items():
@@ -148,7 +155,7 @@ def _scan(items: list[tuple[int, str]], share: float):
         for batch in batches:
             ids = batch.column(0)
             for words in words_of(batch.column(1), NOT_ALPHANUMERIC, lower=True):
-                hits = known.search(runs_of(words.sums(), SEED_WORDS), words.hashes, words.first, words.owner())
+                hits = known.search(words)
                 if hits:
                     rows, numbers, starts, edits = zip(*sorted(hits), strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -181,9 +188,11 @@ def find_benchmark_items(
     characters beyond ASCII. ``benchmark`` has ``item_id`` and ``text``.
 
     Each scan takes a bounded number of items to all tasks; a larger benchmark
-    is looked for in several scans. Null texts hold nothing. Items under three
-    words are not looked for. Rows that repeat an id each give their own rows.
-    Other columns are ignored.
+    is looked for in several scans. Null texts hold nothing, and items without
+    words are in no text. Items under four words count where they stand
+    unchanged, so one of a single common word is found in many documents;
+    ``item_words`` tells such finds apart. Rows that repeat an id each give
+    their own rows. Other columns are ignored.
     """
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()

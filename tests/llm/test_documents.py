@@ -175,7 +175,38 @@ def test_edited_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([*items, (99, None), (98, "of")], "item_id long, text string")
     for at_once in (1000, 7):
         found = find_benchmark_items(make(spark, docs), benchmark, items_at_once=at_once).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)}
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(30)} | {(900, 98)}
+
+
+def plain_edits_to_nearest_part(item, words):
+    row = [0] * (len(words) + 1)
+    for i, wanted in enumerate(item, 1):
+        above, row = row, [i]
+        for k, word in enumerate(words):
+            row.append(min(above[k] + (word != wanted), above[k + 1] + 1, row[k] + 1))
+    return min(row)
+
+
+def test_items_of_every_length_are_found_up_to_a_quarter_of_edits(spark):
+    # Few different words, so that unrelated texts come near short items too.
+    rng = random.Random(12)
+    items = [(i, [f"w{rng.randrange(60)}" for _ in range(1 + i % 16)]) for i in range(64)]
+    docs = []
+    for i, item in items:
+        for edits in range(len(item) // 4 + 2):
+            words = list(item)
+            for at in sorted(rng.sample(range(len(words)), min(edits, len(words))), reverse=True):
+                words[at : at + 1] = rng.choice((["changed"], [], [words[at], "added"]))
+            docs.append((10 * i + edits, [*(f"w{rng.randrange(60)}" for _ in range(5)), *words, "end"]))
+    want = {}
+    for d, words in docs:
+        for i, item in items:
+            edits = plain_edits_to_nearest_part(item, words)
+            if edits <= len(item) // 4:
+                want[d, i] = edits
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = find_benchmark_items(make(spark, [(d, " ".join(words)) for d, words in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == want
 
 
 def test_long_benchmarks_take_more_scans_with_the_same_result(spark, monkeypatch):
