@@ -22,6 +22,8 @@ from arbowatch.llm.packing import pack_documents
 from arbowatch.llm.quality import quality_scores, train_quality_model
 from arbowatch.sources.tables import read_table
 
+#: Benchmark items of fewer words are ordinary wording if a word of them differs.
+TELLING_WORDS = 8
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -54,10 +56,15 @@ def keep_one_of_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. Empty documents hold none, and repeated rows stay repeated."""
+    """Documents that hold no benchmark item. Empty documents hold none, and repeated rows stay repeated.
+
+    An item of under eight words counts only where it stands unchanged, and one
+    of one or two words, which any text may hold, does not count.
+    """
     # Told apart by id and text, so that rows without an id are judged too.
     marked = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
     leaks = find_benchmark_items(marked, read_table(spark, data_dir, "benchmark"), id_column="row_key")
+    leaks = leaks.where(f"item_words >= {TELLING_WORDS} OR item_words > 2 AND edits = 0")
     return marked.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*COLUMNS)
 
 
