@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbowatch.config import shared_dir
 from arbowatch.functions import literal
 from arbowatch.operators.components import smallest_reachable
 
@@ -24,6 +25,8 @@ FIELDS = (*NAMES, "cs_sexo", "id_municip")
 # Pairs are linked from this probability on.
 LINKED = 0.9
 
+# Columns that are equal in rows which share the same values.
+SHARED = ("hash", "second_hash", "subset")
 _SUBSETS = range(1 << len(FIELDS))
 # Latin letters with marks, and those marks written on their own.
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c)[0] < "\x80")
@@ -51,11 +54,16 @@ def comparable(patients: DataFrame) -> DataFrame:
 
 
 def _by_shared_values(rows: DataFrame, subsets: list[int]) -> DataFrame:
-    """Every row once for each subset of fields that it has filled: ``subset`` and ``shared``, the values of those fields."""
+    """Rows that share the values of some filled fields with another row, once for each such ``subset`` of the fields.
+
+    Two hashes in ``SHARED`` stand for the birth date and those values.
+    Most rows share them with no other and are dropped after one shuffle.
+    """
     listed = ", ".join(map(str, subsets))
-    shared = ", ".join(f"'f{k}', if(subset & {1 << k} != 0, f{k}, NULL)" for k in range(len(FIELDS)))
-    return rows.selectExpr("*", f"explode(filter(array({listed}), s -> filled & s = s)) AS subset").selectExpr(
-        "patient_no", "filled", "subset", f"named_struct('birth_date', birth_date, {shared}) AS shared")
+    values = ", ".join(["birth_date", *(f"if(subset & {1 << k} != 0, f{k}, NULL)" for k in range(len(FIELDS)))])
+    placed = rows.selectExpr("*", f"explode(filter(array({listed}), s -> filled & s = s)) AS subset").selectExpr(
+        "patient_no", "filled", "subset", f"xxhash64({values}) AS hash", f"xxhash64(subset, {values}) AS second_hash")
+    return placed.selectExpr("*", f"count(1) OVER (PARTITION BY {', '.join(SHARED)}) AS sharing").where("sharing > 1").drop("sharing")
 
 
 def pattern_counts(rows: DataFrame) -> np.ndarray:
@@ -66,8 +74,8 @@ def pattern_counts(rows: DataFrame) -> np.ndarray:
     counted from the sizes of groups; differences of these counts give the
     exact patterns.
     """
-    sizes = _by_shared_values(rows, list(_SUBSETS)).groupBy("subset", F.xxhash64("shared").alias("block"), "filled").count()
-    blocks = sizes.groupBy("subset", "block").agg(
+    sizes = _by_shared_values(rows, list(_SUBSETS)).groupBy(*SHARED, "filled").count()
+    blocks = sizes.groupBy(*SHARED).agg(
         *(F.expr(f"coalesce(sum(`count`) FILTER (WHERE filled & {t} = {t}), 0L) AS n{t}") for t in _SUBSETS))
     pairs = blocks.groupBy("subset").agg(*(F.expr(f"sum(CAST(n{t} AS DOUBLE) * (n{t} - 1) / 2) AS n{t}") for t in _SUBSETS))
     counts = np.zeros((3,) * len(FIELDS))
@@ -173,16 +181,19 @@ def linked_notifications(patients: DataFrame, linked: float = LINKED) -> DataFra
     rules = F.broadcast(spark.createDataFrame(
         sorted({(s, a, b) for agree, one, other in groups for s, a, b in ((agree, one, other), (agree, other, one))}),
         "subset int, filled int, other int"))
-    placed = _by_shared_values(rows, sorted({agree for agree, _, _ in groups}))
-    classes = placed.groupBy("subset", "shared", "filled").agg(F.min("patient_no").alias("first"), F.count(F.lit(1)).alias("n"))
-    partners = classes.selectExpr("subset", "shared", "filled AS other", "first AS other_first", "n AS other_n")
+    shared_dir(spark)
+    placed = _by_shared_values(rows, sorted({agree for agree, _, _ in groups})).checkpoint()
+    classes = placed.groupBy(*SHARED, "filled").agg(F.min("patient_no").alias("first"), F.count(F.lit(1)).alias("n"))
+    # These tables grow with the patients, so they are joined by sorting and never broadcast.
+    partners = classes.selectExpr(*SHARED, "filled AS other", "first AS other_first", "n AS other_n").hint("merge")
     # Rows of two linked classes are all linked with each other, so each only needs a link to its class's first.
-    joined = classes.join(rules, ["subset", "filled"]).join(partners, ["subset", "shared", "other"]).where(
-        "filled != other OR n > 1").select("subset", "shared", "filled", "first", "other_first")
+    joined = classes.join(rules, ["subset", "filled"]).join(partners, [*SHARED, "other"]).where(
+        "filled != other OR n > 1").select(*SHARED, "filled", "first", "other_first")
     between = joined.where("first > other_first").select("first", "other_first")
-    within = placed.join(joined.select("subset", "shared", "filled", "first").distinct(), ["subset", "shared", "filled"])
+    linking = joined.select(*SHARED, "filled", "first").distinct().hint("merge")
+    within = placed.join(linking, [*SHARED, "filled"])
     links = within.where("patient_no != first").select("patient_no", "first").union(between)
-    found = alone.join(smallest_reachable(links), F.expr("patient_no = node"), "left").selectExpr(
+    found = alone.join(smallest_reachable(links).hint("merge"), F.expr("patient_no = node"), "left").selectExpr(
         "patient_no", "coalesce(root, patient_no) AS person")
-    return found.join(found.groupBy("person").agg(F.count(F.lit(1)).alias("notifications")), "person").select(
+    return found.join(found.groupBy("person").agg(F.count(F.lit(1)).alias("notifications")).hint("merge"), "person").select(
         "patient_no", "person", "notifications")

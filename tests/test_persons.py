@@ -14,7 +14,7 @@ import pytest
 
 from arbowatch.operators.components import smallest_reachable
 from arbowatch.plans.persons import (
-    FIELDS, LINKED, chance_agreement, comparable, fit_matches, linked_notifications, pattern_counts)
+    FIELDS, LINKED, _by_shared_values, chance_agreement, comparable, fit_matches, linked_notifications, pattern_counts)
 
 SCHEMA = ("patient_no bigint, nu_notific string, id_municip string, given_name string, surname string,"
           " mother_name string, birth_date date, cs_sexo string")
@@ -113,3 +113,19 @@ def test_rows_that_cannot_be_compared_stay_alone(spark, people):
     table = spark.createDataFrame([(1, "1", "250", "Ana", "Sá", None, None, "F"), (2, "1", "250", "Ana", "Sá", None, None, "F")], SCHEMA)
     assert sorted(map(tuple, linked_notifications(table).collect())) == [(1, 1, 1), (2, 2, 1)]
     assert linked_notifications(table.limit(0)).count() == 0
+
+
+def test_tables_that_grow_with_the_patients_are_not_broadcast(spark, people):
+    found = linked_notifications(spark.createDataFrame(people, SCHEMA))
+    # Joins are only settled while the query runs.
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_rows_that_share_values_are_kept(spark):
+    born = dt.date(1990, 1, 1)
+    # Made-up patients: two share names, the third only the birth date.
+    rows = [(1, "1", "250", "Ana", "Sá", None, born, "F"), (2, "2", "251", "ANA", "Sa", None, born, "M"),
+            (3, "3", "252", "Rui", "Paz", None, born, None)]
+    found = _by_shared_values(comparable(spark.createDataFrame(rows, SCHEMA)), [0, 1, 3, 8])
+    assert sorted((r.subset, r.patient_no) for r in found.collect()) == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (3, 1), (3, 2)]
