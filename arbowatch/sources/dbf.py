@@ -126,7 +126,9 @@ def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted:
     columns = []
     for f in header.fields:
         raw = np.ascontiguousarray(rec[:, f.offset:f.offset + f.width]).view(f"S{f.width}").ravel()
-        decoded = pd.Series(raw, dtype=object).map(lambda b: b.decode(encoding, errors="replace"))
+        # Most fields hold few distinct values; each is decoded once.
+        places, values = pd.factorize(raw.astype(object))
+        decoded = pd.Series(values, dtype=object).map(lambda b: b.decode(encoding, errors="replace"))
         stripped = decoded.str.strip()
         blank = stripped == ""
         text = stripped.where(~blank, None)
@@ -144,6 +146,7 @@ def _decode_block(block: bytes, header: DbfHeader, encoding: str, skip_deleted:
             columns.append(pa.array(flag, type=pa.bool_()))
         else:
             columns.append(pa.array(decoded.str.rstrip().where(~blank, None), type=pa.string()))
+        columns[-1] = columns[-1].take(pa.array(places))
     names = [f.name.lower() for f in header.fields]
     return pa.RecordBatch.from_arrays(columns, names=names)
 
