@@ -47,6 +47,11 @@ def weekly_counts_stream_plan(legacy: DataFrame, recent: DataFrame, municipaliti
     return weekly_counts(case_plans.derive_fields(joined), years)
 
 
+def save_counts(counts: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by one file of counts, summed in many tasks and gathered only then."""
+    counts.repartition(1).write.mode("overwrite").parquet(path)
+
+
 def run_weekly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str,
                              max_files_per_trigger: int | None = None,
                              recent_delimited_dir: str | None = None) -> DataFrame:
@@ -71,13 +76,10 @@ def run_weekly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str
     )
     result_path = f"{output_dir.rstrip('/')}/counts"
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_path)
-
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{output_dir.rstrip('/')}/checkpoint")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, _epoch: save_counts(batch, result_path))
         .trigger(availableNow=True)
         .start()
     )

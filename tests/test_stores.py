@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arbowatch import jobs
 from arbowatch.plans import trends
 from arbowatch.sources import store
-from arbowatch.streaming.weekly import run_weekly_counts_stream
+from arbowatch.streaming.weekly import run_weekly_counts_stream, save_counts
 from tests.conftest import legacy_row, recent_row
 
 
@@ -203,3 +203,11 @@ def test_stream_counts_old_files_and_only_its_own(spark, raw_tables, write_input
                   if f.endswith(".parquet")), key=os.path.getmtime)
     os.utime(newest, (1_000_000_000, 1_000_000_000))
     assert run_weekly_counts_stream(spark, folder, out).agg(F.sum("cases")).first()[0] == 5
+
+
+def test_stream_counts_are_summed_in_many_tasks_and_saved_in_one_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="arbowatch-counts-"), "counts")
+    save_counts(spark.range(0, 8, 1, 4).selectExpr("id", "spark_partition_id() AS task"), path)
+    saved = spark.read.parquet(path)
+    assert len(saved.inputFiles()) == 1
+    assert {r.task for r in saved.collect()} == {0, 1, 2, 3}
