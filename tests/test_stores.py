@@ -211,3 +211,15 @@ def test_stream_counts_are_summed_in_many_tasks_and_saved_in_one_file(spark):
     saved = spark.read.parquet(path)
     assert len(saved.inputFiles()) == 1
     assert {r.task for r in saved.collect()} == {0, 1, 2, 3}
+
+
+def test_small_partitions_get_one_file_and_keep_their_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="arbowatch-small-"), "table")
+    rows = spark.range(0, 90, 1, 3).selectExpr("id", "CASE WHEN id % 10 = 1 THEN 1999 WHEN id % 10 > 1 THEN 2016 END AS year")
+    store.write_partitioned(rows, path, ["year"], replace_all=True, gather=False)
+    assert len(spark.read.parquet(path).inputFiles()) == 9
+    store.gather_small_partitions(spark, path, "year", max_rows=20)
+    saved = spark.read.parquet(path)
+    folders = [f.split("/")[-2] for f in saved.inputFiles()]
+    assert sorted(folders) == ["year=1999", *["year=2016"] * 3, "year=__HIVE_DEFAULT_PARTITION__"]
+    assert _multiset(saved.select("id", "year")) == _multiset(rows)
