@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 from arbowatch import jobs
+from tests.conftest import legacy_row, recent_row
 
 
 def plan_text(df) -> str:
@@ -76,3 +81,20 @@ def test_control_charts_scan_each_extract_table_once(spark, sf001):
         plan = plan_text(job(spark, sf001))
         scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "BatchScan" in line]
         assert sum("notif_legacy" in line for line in scans) == 1
+
+
+def test_code_of_the_case_table_is_small_enough_to_be_compiled(spark, raw_tables, write_inputs):
+    legacy, recent, municipalities, facilities = raw_tables([legacy_row()], [recent_row()])
+    folder = write_inputs({"notif_legacy": legacy, "notif_recent": recent, "municipalities": municipalities,
+                           "facilities": facilities})
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            jobs.build_case_table(spark, folder).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    # The JVM never compiles longer methods.
+    assert sizes and max(sizes) <= 8000
