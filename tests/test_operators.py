@@ -86,6 +86,18 @@ def test_sequential_ids_are_gap_free(spark, partitions):
     assert out.columns[0] == "case_id"
 
 
+def test_sequential_ids_shuffle_their_source_once_and_number_rows_without_one(spark):
+    rows = spark.range(0, 40, 1, 3).selectExpr("IF(id % 4 = 0, NULL, concat('f', id % 4)) AS file", "IF(id = 9, NULL, id) AS pos")
+    out = sequential_ids(rows, ["file"], "pos", block_rows=10)
+    assert "named_struct" not in out._jdf.queryExecution().executedPlan().toString()
+    numbered = [(r.file, r.pos) for r in sorted(out.collect(), key=lambda r: r.case_id)]
+    first = [(None, i) for i in range(0, 40, 4)]
+    # A row without position comes before the others of its file.
+    assert numbered == first + [("f1", None), *[("f1", i) for i in range(1, 40, 4) if i != 9]] + [
+        (f"f{k}", i) for k in (2, 3) for i in range(k, 40, 4)]
+    assert {r.case_id for r in out.collect()} == set(range(1, 41))
+
+
 def test_lookup_absent_and_repeated_keys(spark):
     facts = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     dim = spark.createDataFrame([("a", "A1"), ("a", "A2"), ("c", "C")], "code string, name string")
