revised_counts_stream: keep one value per column of a notification

Symptom: taking in 74 MB of extracts shuffled 937 MB and left 1.35 GB on disk.
Evidence: each notification carried bounds and a flag for every value, and its summaries were shuffled and checkpointed a second time to be merged, even with nothing stored yet.
Fix: a summary holds the value its rows agree on, or null. Stored summaries are merged by one join, and only if there are any. Stores with bounds are converted on the next run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1758 -> 995 s, shuffle 9.20 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 7515 -> 4963 s, shuffle 55.16 -> 26.57 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.51 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1626 -> 1176 s, shuffle 9.10 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -24,53 +24,61 @@ GROUP = ("id_mn_resi", "week_start", "classi_fin")
 _UNDATED = -(1 << 31)
 
 
-def _latest(summaries: DataFrame) -> DataFrame:
-    """One summary per notification: of its latest version, the least and greatest of each value and whether one is missing.
-
-    Merging summaries again, or in another order, gives the same.
-    """
-    versions = summaries.groupBy(*NOTIFICATION_KEY, "version").agg(
-        *(F.expr(f"{how}({kind}_{c}) AS {kind}_{c}") for c in GROUP for kind, how in (("low", "min"), ("high", "max"), ("no", "bool_or"))))
-    columns = [c for c in versions.columns if c not in NOTIFICATION_KEY]
-    newest = versions.groupBy(*NOTIFICATION_KEY).agg(F.expr(f"max_by(struct({', '.join(columns)}), version) AS newest"))
-    return newest.select(*NOTIFICATION_KEY, "newest.*")
-
-
 def summarise(state_rows: DataFrame) -> DataFrame:
-    """Summaries of the notifications that these rows belong to."""
+    """The latest version of each notification that these rows belong to; a value holds only if all rows of the version agree on it."""
     onset = parse_date("dt_sin_pri")
     rows = state_rows.selectExpr(
         *NOTIFICATION_KEY, f"coalesce(unix_date({parse_date('dt_digita')}), {_UNDATED}) AS version", "id_mn_resi",
         f"{onset} AS onset", "classi_fin",
     ).selectExpr("*", "date_sub(onset, dayofweek(onset) - 1) AS week_start")
-    return _latest(rows.selectExpr(
-        *NOTIFICATION_KEY, "version", *(f"{c} AS {kind}_{c}" for c in GROUP for kind in ("low", "high")),
-        *(f"{c} IS NULL AS no_{c}" for c in GROUP)))
+    versions = rows.groupBy(*NOTIFICATION_KEY, "version").agg(
+        *(F.expr(f"CASE WHEN min({c}) = max({c}) AND NOT bool_or({c} IS NULL) THEN min({c}) END AS {c}") for c in GROUP))
+    newest = versions.groupBy(*NOTIFICATION_KEY).agg(F.expr(f"max(struct(version, {', '.join(GROUP)})) AS newest"))
+    return newest.select(*NOTIFICATION_KEY, "newest.*")
+
+
+def merge_summaries(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The summaries in ``arrived`` merged with those stored before, which stand beside them as ``old_`` columns.
+
+    A value that a version's rows disagree on is null and stays so, whatever arrives later for that version.
+    """
+    old = stored.selectExpr(*(f"{c} AS old_{c}" for c in arrived.columns))
+    both = arrived.join(old, F.expr(" AND ".join(f"{k} <=> old_{k}" for k in NOTIFICATION_KEY)), "left")
+    return both.selectExpr(
+        *NOTIFICATION_KEY, "greatest(version, old_version) AS version",
+        *(f"CASE WHEN old_version > version THEN old_{c} WHEN old_version = version THEN IF(old_{c} = {c}, {c}, NULL) ELSE {c} END AS {c}"
+          for c in GROUP),
+        "old_version", *(f"old_{c}" for c in GROUP))
 
 
-def _counted_as(summaries: DataFrame, sign: int) -> DataFrame:
-    """The count each notification belongs to; a value holds only if all rows of the version agree on it."""
-    return summaries.selectExpr(
-        *(f"CASE WHEN low_{c} = high_{c} AND NOT no_{c} THEN low_{c} END AS {c}" for c in GROUP), f"{sign}L AS change")
+def _known_summaries(spark: SparkSession, folder: str) -> str:
+    """Where the latest versions are stored; a store that still has bounds of each value is first turned into one with values."""
+    known, bounds = f"{folder}/latest", f"{folder}/notifications"
+    if store.exists(spark, bounds) and not store.exists(spark, known):
+        values = spark.read.parquet(bounds).selectExpr(*NOTIFICATION_KEY, "version", *(
+            f"CASE WHEN low_{c} = high_{c} AND NOT no_{c} THEN low_{c} END AS {c}" for c in GROUP))
+        store.upsert(spark, values, known, list(NOTIFICATION_KEY))
+    return known
 
 
 def apply_batch(state_rows: DataFrame, number: int, folder: str) -> None:
     """Bring the stores in ``folder`` up to date with one batch; a batch that is repeated after a stop changes nothing more."""
     spark = state_rows.sparkSession
     shared_dir(spark)
-    known, counts, changes = (f"{folder}/{name}" for name in ("notifications", "counts", f"changes/batch={number}"))
-    arrived = summarise(state_rows).checkpoint()
-    before = arrived.limit(0)
-    if store.exists(spark, known):
-        stored = spark.read.parquet(known).select(*arrived.columns)
-        same = [stored[k].eqNullSafe(arrived[k]) for k in NOTIFICATION_KEY]
-        before = stored.join(arrived, same[0] & same[1] & same[2], "left_semi").checkpoint()
-    merged = _latest(arrived.unionByName(before)).checkpoint()
+    known, counts, changes = _known_summaries(spark, folder), f"{folder}/counts", f"{folder}/changes/batch={number}"
+    latest = summarise(state_rows)
+    columns, revising = latest.columns, store.exists(spark, known)
+    if revising:
+        latest = merge_summaries(latest, spark.read.parquet(known))
+    latest = latest.checkpoint()
     # Summaries are stored after the changes, so changes already there were made from the earlier summaries.
     if not store.exists(spark, changes):
-        moved = _counted_as(before, -1).unionByName(_counted_as(merged, 1))
+        moved = latest.selectExpr(*GROUP, "1L AS change")
+        if revising:
+            moved = moved.unionByName(latest.where("old_version IS NOT NULL").selectExpr(
+                *(f"old_{c} AS {c}" for c in GROUP), "-1L AS change"))
         moved.groupBy(*GROUP).agg(F.sum("change").alias("change")).where("change != 0").write.mode("overwrite").parquet(changes)
-    store.upsert(spark, merged, known, list(NOTIFICATION_KEY))
+    store.upsert(spark, latest.select(*columns), known, list(NOTIFICATION_KEY))
     changed = spark.read.parquet(changes).selectExpr(*GROUP, "change AS notifications", f"{number}L AS batch")
     if store.exists(spark, counts):
         old = spark.read.parquet(counts).selectExpr(*(f"{c} AS old_{c}" for c in GROUP), "notifications AS held", "batch AS applied")

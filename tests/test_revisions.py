@@ -8,7 +8,9 @@ import os
 import random
 import tempfile
 
-from arbowatch.streaming.revisions import apply_batch, run_revised_counts_stream
+from arbowatch.plans.audit import NOTIFICATION_KEY
+from arbowatch.sources import store
+from arbowatch.streaming.revisions import GROUP, apply_batch, merge_summaries, run_revised_counts_stream, summarise
 from tests.conftest import LEGACY_SCHEMA, RECENT_COLUMNS, RECENT_SCHEMA, legacy_row, recent_row
 
 
@@ -55,6 +57,35 @@ def test_batches_in_any_order_and_repeated_give_the_recount(spark):
         assert found(counts) == recount([r for p in parts[: number + 1] for r in p])
 
 
+def test_a_notification_is_kept_as_one_value_per_column_and_merged_by_one_join(spark):
+    rows = _rows()
+    first, second = (summarise(spark.createDataFrame(part, RECENT_SCHEMA)) for part in (rows[::2], rows[1::2]))
+    assert first.columns == [*NOTIFICATION_KEY, "version", *GROUP]
+    first, second = first.localCheckpoint(), second.localCheckpoint()
+    merged = merge_summaries(second, first)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+    once = {tuple(r) for r in summarise(spark.createDataFrame(rows, RECENT_SCHEMA)).collect()}
+    merged = {tuple(r)[:7] for r in merged.collect()}
+    only_first = {tuple(r) for r in first.collect() if tuple(r)[:3] not in {m[:3] for m in merged}}
+    assert merged | only_first == once
+
+
+def test_a_store_with_bounds_of_each_value_is_carried_on(spark):
+    rows, folder = _rows(), tempfile.mkdtemp(prefix="arbowatch-revisions-")
+    first = spark.createDataFrame(rows[:250], RECENT_SCHEMA)
+    summaries = summarise(first)
+    # A null stands here for values that differ or are missing.
+    bounds = summaries.selectExpr(*NOTIFICATION_KEY, "version", *(
+        f"{sql} AS {kind}_{c}" for c in GROUP for kind, sql in (("low", c), ("high", c), ("no", f"{c} IS NULL"))))
+    store.upsert(spark, bounds, f"{folder}/notifications", list(NOTIFICATION_KEY))
+    counts = summaries.groupBy(*GROUP).count().selectExpr(*GROUP, "`count` AS notifications", "0L AS batch")
+    store.upsert(spark, counts, f"{folder}/counts", list(GROUP), buckets=16)
+    apply_batch(spark.createDataFrame(rows[250:], RECENT_SCHEMA), 1, folder)
+    counts = spark.read.parquet(f"{folder}/counts").where("notifications != 0").select(*GROUP, "notifications")
+    assert found(counts) == recount(rows)
+
+
 def test_the_stream_takes_in_new_files_once(spark):
     rows, root = _rows(), tempfile.mkdtemp(prefix="arbowatch-revisions-")
     legacy = [legacy_row(nu_notific="9", dt_sin_pri=dt.date(2020, 3, 5)), legacy_row(nu_notific="9", sg_uf_not="26")]
