weekly_nowcast: count cases once, before choosing the years

Symptom: the nowcast took 807 JVM CPU seconds per GB of extracts, for a result of 458 weeks.
Evidence: three parts of the plan each read all cases (10.4 million rows for 3.45 million), and the filters on years and delays parsed every date again in each scan.
Fix: cases are counted once per pair of onset and notification week and year, and that small table is checkpointed. Filters, growth and estimates read it instead of the cases.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 254 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.23 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5164 -> 686 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.39 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1110 -> 224 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.23 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbowatch.config import shared_dir
 from arbowatch.functions.dates import in_years
 from arbowatch.plans.cases import CASES_SQL
 from arbowatch.plans.trends import STUDY_YEARS
@@ -64,10 +65,16 @@ def weekly_nowcast(cases: DataFrame, years=STUDY_YEARS) -> DataFrame:
     grow from k - 1 to k weeks after onset; a week's count is multiplied by
     the factors it has yet to see.  Cases notified before their onset are
     left out.  Beyond the first count, all rows are pairs of calendar weeks.
+    That count is checkpointed before its rows are chosen, so cases are read
+    once and their dates parsed once.
     """
-    pairs = cases.where(f"{in_years('onset_year', years)} AND {in_years('notified_year', years)}").selectExpr(
-        f"{week_number('onset_date')} AS onset", f"{week_number('notified_date')} AS notified"
-    ).where("notified >= onset").groupBy("onset", "notified").agg(F.expr("count(1) AS n"))
+    shared_dir(cases.sparkSession)
+    counts = cases.selectExpr(
+        "onset_year", "notified_year", f"{week_number('onset_date')} AS onset", f"{week_number('notified_date')} AS notified"
+    ).groupBy("onset_year", "notified_year", "onset", "notified").agg(F.expr("count(1) AS n")).checkpoint()
+    pairs = counts.where(
+        f"{in_years('onset_year', years)} AND {in_years('notified_year', years)} AND notified >= onset"
+    ).select("onset", "notified", "n")
     latest = pairs.selectExpr("max(notified) AS latest").scalar()
     aged = pairs.select("onset", "n", F.expr("notified - onset").alias("delay"), (latest - F.col("onset")).alias("age"))
 

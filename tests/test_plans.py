@@ -7,6 +7,7 @@ import io
 import re
 
 from arbowatch import jobs
+from arbowatch.plans.arrival import weekly_nowcast
 from tests.conftest import legacy_row, recent_row
 
 
@@ -83,6 +84,28 @@ def test_control_charts_scan_each_extract_table_once(spark, sf001):
         assert sum("notif_legacy" in line for line in scans) == 1
 
 
+def test_the_nowcast_counts_cases_once_and_reads_only_that_count(spark, sf001):
+    plan = jobs.weekly_nowcast(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan and "yyyyMMdd" not in plan
+
+
+def test_nowcast_of_missing_early_repeated_and_year_crossing_dates(spark):
+    dates = [
+        ("2023-12-31", "2024-01-01"), ("2024-01-01", "2024-01-02"),  # one week, two onset years
+        ("2024-01-07", "2024-01-08"), ("2024-01-07", "2024-01-08"), ("2024-01-09", "2024-01-15"),
+        ("2024-01-14", "2024-01-14"), ("2024-01-15", "2024-01-16"), ("2024-01-20", "2024-01-20"),
+        ("2024-01-20", "2024-01-10"), (None, "2024-01-28"), ("2024-01-21", None), (None, None),
+        ("2015-12-31", "2016-01-20"), ("2024-12-31", "2025-01-01"),
+    ]
+    cases = spark.createDataFrame(dates, "onset string, notified string").selectExpr(
+        "CAST(onset AS DATE) AS onset_date", "CAST(notified AS DATE) AS notified_date", "year(onset) AS onset_year",
+        "year(notified) AS notified_year")
+    # After a week, the first two weeks' four cases had grown to five.
+    assert sorted((str(r.week_start), r.cases, r.estimate) for r in weekly_nowcast(cases).collect()) == [
+        ("2023-12-31", 2, 2.0), ("2024-01-07", 3, 3.0), ("2024-01-14", 3, 3.75)]
+    assert weekly_nowcast(cases.limit(0)).collect() == []
+
+
 def test_code_of_the_case_table_is_small_enough_to_be_compiled(spark, raw_tables, write_inputs):
     legacy, recent, municipalities, facilities = raw_tables([legacy_row()], [recent_row()])
     folder = write_inputs({"notif_legacy": legacy, "notif_recent": recent, "municipalities": municipalities,
