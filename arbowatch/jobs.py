case_lookups: number cases before their lookup names are attached

Symptom: numbering the cases of 74 MB of extracts shuffled 335 MB.
Evidence: of the columns in that shuffle, the five that come from lookups took about two thirds; source paths and block numbers were shuffled and sorted too.
Fix: while cases are numbered they hold the place of each name in alphabetical order, and the names are attached afterwards by broadcast joins. Rows are dealt by their block's offset alone. Lookups too large to broadcast are still joined first. Numbers stay the same.
Effect: at 1 GB of input CPU 550 -> 590 s, shuffle 3.38 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 285 -> 269 MB; at 6 GB of input CPU 2256 -> 2078 s, shuffle 20.15 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 605 -> 369 MB; with hot keys, at 1 GB of input CPU 594 -> 543 s, shuffle 3.35 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 285 -> 269 MB.

@@ -89,15 +89,15 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared case table, numbered, with every derived field."""
     inp = Inputs(spark, data_dir)
-    joined = case_plans.joined_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities, with_position=True)
-    return case_plans.derive_fields(case_plans.number_cases(joined))
+    return case_plans.derive_fields(case_plans.joined_cases(
+        inp.legacy, inp.recent, inp.municipalities, inp.facilities, numbered=True))
 
 
 def case_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """State cases numbered 1..N with residence, notifying area and facility names."""
     inp = Inputs(spark, data_dir)
-    joined = case_plans.joined_cases(inp.legacy, inp.recent, inp.municipalities, inp.facilities, with_position=True)
-    return case_plans.case_lookups(case_plans.number_cases(joined))
+    return case_plans.case_lookups(case_plans.joined_cases(
+        inp.legacy, inp.recent, inp.municipalities, inp.facilities, numbered=True))
 
 
 def case_ages(spark: SparkSession, data_dir: str) -> DataFrame:

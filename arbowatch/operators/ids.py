@@ -35,17 +35,17 @@ def sequential_ids(
     by a lookup).  The new column comes first.
     """
     order = ", ".join(f"{quote(c)} ASC NULLS LAST" for c in [position_col] + list(tiebreak_cols or []))
-    # A block is known by its rows' own columns and a number, so that the shuffle carries no second copy of them.
-    block = ["__block", *[quote(c) for c in block_cols]]
+    block = [*[quote(c) for c in block_cols], "__block"]
     framed = df.selectExpr("*", f"floor({quote(position_col)} / {int(block_rows)}) AS __block")
     sizes = framed.groupBy("__block", *block_cols).count()
     # One row per block: a running sum over them gives each block's offset.
     offsets = sizes.selectExpr(
         "__block AS __of_block", *[f"{quote(c)} AS __of_{i}" for i, c in enumerate(block_cols)],
-        f"coalesce(sum(`count`) OVER (ORDER BY {', '.join(block[1:] + block[:1])}"
+        f"coalesce(sum(`count`) OVER (ORDER BY {', '.join(block)}"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset",
     )
-    numbered = framed.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY {order}) AS __rn")
     same_block = ["__block <=> __of_block", *[f"{quote(c)} <=> __of_{i}" for i, c in enumerate(block_cols)]]
-    out = numbered.join(F.broadcast(offsets), F.expr(" AND ".join(same_block)), "left")
-    return out.selectExpr(f"CAST(__offset + __rn AS BIGINT) AS {quote(id_col)}", *[quote(c) for c in df.columns])
+    placed = framed.join(F.broadcast(offsets), F.expr(" AND ".join(same_block)), "left")
+    # Every block has rows, so its offset tells it from all others, and rows are dealt and sorted by that number alone.
+    number = f"__offset + row_number() OVER (PARTITION BY __offset ORDER BY {order})"
+    return placed.selectExpr(f"CAST({number} AS BIGINT) AS {quote(id_col)}", *[quote(c) for c in df.columns])

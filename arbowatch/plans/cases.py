@@ -171,15 +171,41 @@ def joined_cases(
     state: str = DEFAULT_STATE,
     with_position: bool = False,
     facility_width: int | None = None,
+    numbered: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """State cases with their three lookups, before any field is derived."""
-    unified = landed_extracts(legacy_raw, recent_raw, with_position)
-    return attach_lookups(
-        state_cases(unified, state),
-        load_municipalities(municipalities_raw),
-        load_facilities(facilities_raw),
-        facility_width=facility_width,
-    )
+    """State cases with their three lookups, before any field is derived; ``numbered`` ones have a ``case_id`` too."""
+    cases = state_cases(landed_extracts(legacy_raw, recent_raw, with_position or numbered), state)
+    municipalities, facilities = load_municipalities(municipalities_raw), load_facilities(facilities_raw)
+    # Names are attached after the numbering only where that needs no shuffle.
+    if numbered and has_at_most(municipalities, max_broadcast_rows) and has_at_most(facilities, max_broadcast_rows):
+        return number_by_places(cases, municipalities, facilities, facility_width)
+    joined = attach_lookups(cases, municipalities, facilities, max_broadcast_rows, facility_width)
+    return number_cases(joined) if numbered else joined
+
+
+def number_by_places(cases: DataFrame, municipalities: DataFrame, facilities: DataFrame,
+                     facility_width: int | None = None) -> DataFrame:
+    """The same as ``number_cases`` of cases with their lookups, for lookups small enough to be broadcast.
+
+    While cases are shuffled and sorted, they hold the place of each name in
+    alphabetical order instead of the name.  Places order cases as names do.
+    """
+    attributes = ("facility_name", "facility_type", "municipality_code")
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in attributes)
+    areas = municipalities.selectExpr("code", "name", "IF(name IS NULL, NULL, dense_rank() OVER (ORDER BY name)) AS place")
+    units = facilities.selectExpr("facility_code", *attributes, f"dense_rank() OVER (ORDER BY {order}) AS place")
+    numbered = number_cases(attach_lookups(
+        cases, areas.selectExpr("code", "place AS name"),
+        units.selectExpr("facility_code", "place AS facility_name", *(f"CAST(NULL AS STRING) AS {c}" for c in attributes[1:])),
+        facility_width=facility_width))
+    out = numbered.selectExpr("case_id", *cases.columns, "residence AS __residence", "notifying_area AS __notifying_area",
+                              "facility_name AS __facility")
+    names = areas.where("place IS NOT NULL").select("place", "name").distinct()
+    for role in ("residence", "notifying_area"):
+        out = lookup(out, names.selectExpr("place AS __place", f"name AS {role}"), f"__{role}", "__place")
+    named_units = units.selectExpr("place AS __place", *attributes[:2], "municipality_code AS facility_municipality").distinct()
+    return lookup(out, named_units, "__facility", "__place").drop("__residence", "__notifying_area", "__facility")
 
 
 def number_cases(cases: DataFrame, id_col: str = "case_id") -> DataFrame:

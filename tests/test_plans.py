@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import tempfile
 
 from arbowatch import jobs
+from arbowatch.plans import cases as case_plans
 from arbowatch.plans.arrival import weekly_nowcast
-from tests.conftest import legacy_row, recent_row
+from tests.conftest import LEGACY_SCHEMA, RECENT_SCHEMA, legacy_row, recent_row
 
 
 def plan_text(df) -> str:
@@ -42,6 +44,37 @@ def test_numbering_never_uses_a_single_partition(spark, sf001):
     assert "hashpartitioning(__block" in plan
 
 
+def test_names_are_attached_after_cases_are_numbered(spark, sf001):
+    plan = plan_text(jobs.case_lookups(spark, sf001))
+    # Plans are listed from the last step down.
+    assert 0 < plan.index("__place") < plan.index("row_number()")
+    assert "__offset" in re.search(r"row_number\(\) windowspecdefinition\((\w+)", plan)[1]
+
+
+def test_cases_have_the_same_numbers_whether_names_are_attached_before_or_after(spark):
+    codes = ["250010", "250020", "250030", None]
+    # Of three rows with one number, two are the same.
+    legacy = [legacy_row(rec_no=k, id_mn_resi=code, id_municip=codes[k % 3], id_unidade=str(k % 4))
+              for k in range(12) for code in (codes[k % 4], codes[k % 4], "250010")]
+    recent = [recent_row(id_mn_resi=codes[k % 3], id_municip=codes[k % 4], id_unidade=str(k % 3)) for k in range(12)]
+    # Codes with several names, the same name twice, and none.
+    municipalities = [(250010, "B"), (250010, "A"), (250010, "A"), (250020, None), (250020, "C")]
+    facilities = [(1, "X", "t", 250010), (1, "X", None, 250010), (1, "X", None, 250010), (2, None, None, None), (2, "W", "t", None)]
+    folder = tempfile.mkdtemp(prefix="arbowatch-numbers-")
+    spark.createDataFrame(recent, RECENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/recent")
+    tables = (
+        spark.createDataFrame(legacy, LEGACY_SCHEMA), spark.read.parquet(f"{folder}/recent"),
+        spark.createDataFrame(municipalities, "id_mn_resi bigint, municipio string"),
+        spark.createDataFrame(facilities, "id_unidade bigint, no_unidade string, tp_unidade string, id_municip bigint"))
+    for width in (None, 7):
+        after = case_plans.joined_cases(*tables, numbered=True, facility_width=width)
+        before = case_plans.joined_cases(*tables, numbered=True, facility_width=width, max_broadcast_rows=0)
+        assert after.schema.simpleString() == before.schema.simpleString()
+        rows = sorted(after.collect(), key=lambda r: r.case_id)
+        assert rows == sorted(before.collect(), key=lambda r: r.case_id)
+        assert [r.case_id for r in rows] == list(range(1, len(rows) + 1)) and len(rows) > 48
+
+
 def test_lookups_past_the_broadcast_bound_join_by_shuffle_with_the_same_rows(spark, sf001):
     from arbowatch.plans import cases as case_plans
     from arbowatch.sources.lookups import load_facilities, load_municipalities
